@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as ops
 from presswatch.plans.sql_parts import (
-    DOMAINS_CTE, EVENT_COUNTRIES_CTE, FLAGGED_CTE, MENTIONS_CTE, TOPIC_URLS_CTE, sql_day,
-    strict_cte, with_ctes,
+    COV_ACTOR_CTE, COV_PUBLISHER_CTE, DOMAINS_CTE, EVENT_COUNTRIES_CTE, FLAGGED_CTE, MENTIONS_CTE,
+    TOPIC_URLS_CTE, sql_day, strict_cte, with_ctes,
 )
 from presswatch.sources.tables import Tables
 from presswatch.topic import ENVIRONMENT, Topic
@@ -77,21 +77,11 @@ LOCATE_MENTIONS_SQL = with_ctes(MENTIONS_CTE, DOMAINS_CTE) + (
 )
 
 COVERAGE_BY_ACTOR_COUNTRY_SQL = with_ctes(
-    strict_cte(), MENTIONS_CTE, TOPIC_URLS_CTE, FLAGGED_CTE, EVENT_COUNTRIES_CTE) + (
-    f"SELECT ec.fips, {sql_day('f.mention_time')} AS day, CAST(count(f.doc_url) AS BIGINT) AS total_mentions, "
-    "CAST(count(*) FILTER (WHERE f.is_topic) AS BIGINT) AS topic_mentions, "
-    "CAST(count(*) FILTER (WHERE f.is_topic) AS DOUBLE) / nullif(count(f.doc_url), 0) AS share "
-    "FROM flagged f JOIN ec ON f.event_id = ec.event_id GROUP BY ALL"
-)
+    strict_cte(), MENTIONS_CTE, TOPIC_URLS_CTE, FLAGGED_CTE, EVENT_COUNTRIES_CTE, COV_ACTOR_CTE) + "SELECT * FROM cov"
 
 COVERAGE_BY_PUBLISHER_COUNTRY_SQL = with_ctes(
-    strict_cte(), MENTIONS_CTE, TOPIC_URLS_CTE, FLAGGED_CTE, DOMAINS_CTE) + (
-    f"SELECT d.fips, d.country, {sql_day('f.mention_time')} AS day, "
-    "CAST(count(f.doc_url) AS BIGINT) AS total_mentions, "
-    "CAST(count(*) FILTER (WHERE f.is_topic) AS BIGINT) AS topic_mentions, "
-    "CAST(count(*) FILTER (WHERE f.is_topic) AS DOUBLE) / nullif(count(f.doc_url), 0) AS share "
-    "FROM flagged f LEFT JOIN dom d ON f.source = d.domain GROUP BY ALL"
-)
+    strict_cte(), MENTIONS_CTE, TOPIC_URLS_CTE, FLAGGED_CTE, DOMAINS_CTE, COV_PUBLISHER_CTE
+) + "SELECT fips, country, day, total_mentions, topic_mentions, share FROM covp"
 
 OVERALL_TOPIC_SHARE_SQL = with_ctes(strict_cte(), MENTIONS_CTE, TOPIC_URLS_CTE, FLAGGED_CTE) + (
     "SELECT CAST(count(doc_url) AS BIGINT) AS total_mentions, "
