@@ -13,6 +13,9 @@ per-round convergence count reaches the driver.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -343,3 +346,8 @@ def actor_graph_nodes(edges: DataFrame, vocabulary: DataFrame, communities: Data
     return (nodes.join(vocabulary, "actor", "left").join(communities.select("actor", "community"), "actor", "left")
             .select("actor", actor_label("actor").alias("label"), "kind", "n",
                     F.pow(F.col("n").cast("double"), F.lit(0.6)).alias("size"), "degree", "community"))
+
+
+# Ship this module's pandas functions with the task by value, so executors run
+# them without the package installed on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
