@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 LOOKUP_BROADCAST_ROWS = 2_000_000
 
 
+_ROW_COUNTS: dict[tuple[int, int], int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting it under ``max_rows``."""
-    if df.count() <= max_rows:
+    """Hint a broadcast of ``df`` only after counting it under ``max_rows``.
+
+    Counts are remembered per session and plan (semantic hash), so a lookup
+    used by several joins of a job is counted once.
+    """
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    if _ROW_COUNTS[key] <= max_rows:
         return F.broadcast(df)
     return df
 
