@@ -134,8 +134,7 @@ def event_role(type1: Column) -> Column:
 
 def event_actor_counts(events: DataFrame) -> DataFrame:
     """Appearances of named event actors as first or second actor, by role group."""
-    ev = events.select("event_id", "actor1_name", "actor1_type1", "actor2_name", "actor2_type1").dropDuplicates(
-        ["event_id"])
+    ev = events.select("event_id", "actor1_name", "actor1_type1", "actor2_name", "actor2_type1").distinct()
     pairs = F.array(
         F.struct(F.col("actor1_name").alias("actor"), F.col("actor1_type1").alias("t")),
         F.struct(F.col("actor2_name").alias("actor"), F.col("actor2_type1").alias("t")),

@@ -22,9 +22,20 @@ STRICT_COLUMNS = (
 )
 
 
+TONE_COLUMNS = ("record_id", "doc_url", "tone", "source")
+ACTOR_COLUMNS = ("record_id", "published_ts", "persons", "organizations", "locations")
+GRAPH_COLUMNS = ("record_id", "persons", "organizations")
+
+
 def distinct_records(gkg: DataFrame) -> DataFrame:
-    """One row per record_id; rows sharing a record_id are copies of one record."""
-    return gkg.dropDuplicates(["record_id"])
+    """One row per record_id.
+
+    Rows sharing a record_id are copies of one record, so a plain ``distinct``
+    over the projected columns is the same thing; it runs as a hash aggregate
+    with map-side combine (a keyed ``dropDuplicates`` keeps string buffers and
+    falls back to a sort-based aggregate).
+    """
+    return gkg.distinct()
 
 
 def with_theme_scores(gkg: DataFrame, topic: Topic) -> DataFrame:
@@ -60,15 +71,34 @@ def leading_filter(gkg: DataFrame, topic: Topic) -> DataFrame:
     return gkg.where(is_leading(topic))
 
 
-def strict_corpus(gkg: DataFrame, topic: Topic) -> DataFrame:
-    """Records whose leading themes hold an exact topic key, with scores, time and tone."""
-    scored = with_theme_scores(gkg, topic).where(F.col("topic_themes") > 0)
-    return (
-        distinct_records(scored)
-        .withColumn("published_ts", feed_time("published_at"))
-        .withColumn("tone", doc_tone("tone_raw"))
-        .select(*STRICT_COLUMNS)
-    )
+def strict_corpus(gkg: DataFrame, topic: Topic, columns=STRICT_COLUMNS) -> DataFrame:
+    """Records whose leading themes hold an exact topic key, with scores, time and tone.
+
+    Only the raw columns behind ``columns`` are read and de-duplicated, so a job
+    that needs a few fields never shuffles the long list columns.
+    """
+    derived = {"published_ts": "published_at", "tone": "tone_raw", "topic_themes": None, "lead_themes": None}
+    raw = ["record_id"] + [derived.get(c, c) for c in columns if c != "record_id" and derived.get(c, c)]
+    raw = list(dict.fromkeys(raw))
+    scored = with_theme_scores(gkg.select(*dict.fromkeys(raw + ["themes"])), topic).where(
+        F.col("topic_themes") > 0)
+    one = distinct_records(scored.select(*raw, "topic_themes", "lead_themes"))
+    if "published_ts" in columns:
+        one = one.withColumn("published_ts", feed_time("published_at"))
+    if "tone" in columns:
+        one = one.withColumn("tone", doc_tone("tone_raw"))
+    return one.select(*columns)
+
+
+def strict_topic_urls(gkg: DataFrame, topic: Topic) -> DataFrame:
+    """The distinct article URLs of the strict corpus, flagged ``is_topic``.
+
+    Distinct URLs need no record de-duplication first, so only (themes, doc_url)
+    are read and one aggregate on the URL does all the work.
+    """
+    keys = list(topic.keys)
+    hit = F.size(F.filter(lead_themes("themes", topic.lead), lambda t: t.isin(keys))) > 0
+    return strict_urls(gkg.select("doc_url", "themes").where(hit))
 
 
 def strict_urls(corpus: DataFrame) -> DataFrame:
@@ -166,6 +196,6 @@ def topic_events(events: DataFrame, topic_mention_rows: DataFrame) -> DataFrame:
     """Events with at least one topic mention, once each (a semi join: no fan-out)."""
     cols = ["event_id", "event_day", "actor1_name", "actor1_type1", "actor2_name",
             "actor2_type1", "actor1_geo_country", "actor2_geo_country", "event_code", "avg_tone"]
-    ev = events.select(*cols).dropDuplicates(["event_id"])
+    ev = events.select(*cols).distinct()
     ids = topic_mention_rows.select("event_id")
     return ev.join(ids, "event_id", "left_semi").withColumn("event_day", feed_day("event_day")).select(*cols)

@@ -34,11 +34,10 @@ def mention_day(col: str = "mention_time"):
 def event_countries(events: DataFrame) -> DataFrame:
     """(event_id, fips) for the distinct actor geo countries of each event; null is a value.
 
-    Events sharing an id are copies, so one row per id is kept first (the output
-    stays partitioned by event_id for the joins that follow), then the set of the
-    two codes is unnested row-locally.
+    Events sharing an id are copies, so the distinct projected rows are one per
+    event; the set of the two codes is then unnested row-locally.
     """
-    one = events.select("event_id", "actor1_geo_country", "actor2_geo_country").dropDuplicates(["event_id"])
+    one = events.select("event_id", "actor1_geo_country", "actor2_geo_country").distinct()
     return one.select(
         "event_id",
         F.explode(F.array_distinct(F.array("actor1_geo_country", "actor2_geo_country"))).alias("fips"),

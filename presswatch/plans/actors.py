@@ -12,12 +12,13 @@ from presswatch.plans.geo import world_topic_share
 from presswatch.plans.sql_parts import sql_items, strict_cte, with_ctes
 from presswatch.plans.tone import daily_mean_tone
 from presswatch.operators import tone as tone_ops
+from presswatch.operators.corpus import ACTOR_COLUMNS
 from presswatch.sources.tables import Tables
 from presswatch.topic import ENVIRONMENT, Topic
 
 
 def _corpus(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
-    return corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic)
+    return corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic, ACTOR_COLUMNS)
 
 
 def actor_counts(spark: SparkSession, tables_dir: str, kinds=("person", "organization", "location"),

@@ -15,7 +15,7 @@ from presswatch.topic import ENVIRONMENT, Topic
 
 
 def topic_urls(t: Tables, topic: Topic) -> DataFrame:
-    return corpus_ops.strict_urls(corpus_ops.strict_corpus(t.gkg, topic))
+    return corpus_ops.strict_topic_urls(t.gkg, topic)
 
 
 def event_countries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import graph as ops
 from presswatch.plans.sql_parts import sql_items, strict_cte, with_ctes
+from presswatch.operators.corpus import GRAPH_COLUMNS
 from presswatch.sources.tables import Tables
 from presswatch.topic import ENVIRONMENT, Topic
 
@@ -23,7 +24,7 @@ class ActorGraph:
 
 def build_graph_inputs(spark: SparkSession, tables_dir: str, k: int = 25, min_items: int = 2,
                        require_both: bool = True, topic: Topic = ENVIRONMENT) -> ActorGraph:
-    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic)
+    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic, GRAPH_COLUMNS)
     chosen = ops.chosen_keys(corpus, k)
     persons, orgs = ops._key_lists(chosen)
     baskets = ops.basket_items(corpus, persons, orgs, min_items, require_both)
@@ -37,7 +38,7 @@ def _edges(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
 
 def actor_vocabulary(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
     """The graph's nodes: top k persons and top k organizations by normalized key."""
-    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, ENVIRONMENT)
+    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, ENVIRONMENT, GRAPH_COLUMNS)
     return ops.actor_vocabulary(ops.chosen_keys(corpus, k))
 
 

@@ -57,7 +57,7 @@ def refresh_coverage_incremental(spark: SparkSession, tables_dir: str, topic: To
     base = scratch_path(spark, "refresh_coverage_incremental")
     ec_path, urls_path = f"{base}/_event_countries", f"{base}/_topic_urls"
     sinks.write_stage(cov_ops.event_countries(t.events), ec_path)
-    sinks.write_stage(corpus_ops.strict_urls(corpus_ops.strict_corpus(t.gkg, topic)), urls_path)
+    sinks.write_stage(corpus_ops.strict_topic_urls(t.gkg, topic), urls_path)
     ec, urls = spark.read.parquet(ec_path), spark.read.parquet(urls_path)
     label = F.date_format(feed_time("mention_time"), "yyyy")
     for i, b in enumerate(batch_labels(t.mentions, label)):

@@ -14,6 +14,7 @@ from presswatch.operators import tone as tone_ops
 from presswatch.plans.geo import crosswalk, viewpoint_country_days, viewpoint_rows
 from presswatch.plans.sql_parts import actor_ctes, with_ctes
 from presswatch.plans.tone import country_tone_rows
+from presswatch.operators.corpus import ACTOR_COLUMNS, TONE_COLUMNS
 from presswatch.sources.tables import Tables
 from presswatch.topic import ENVIRONMENT
 
@@ -80,14 +81,14 @@ def indicator_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_daily_median_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median tone per mention day (a value of the day within 1% of rank)."""
     t = Tables(spark, tables_dir)
-    rows = tone_ops.mention_tone(t.mentions, corpus_ops.strict_corpus(t.gkg, ENVIRONMENT)).where(
+    rows = tone_ops.mention_tone(t.mentions, corpus_ops.strict_corpus(t.gkg, ENVIRONMENT, TONE_COLUMNS)).where(
         F.col("day").isNotNull())
     return approx_ops.approx_median(rows, ["day"], "tone", "approx_median_tone")
 
 
 def approx_top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter actors per kind with bounded count error."""
-    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, ENVIRONMENT)
+    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, ENVIRONMENT, ACTOR_COLUMNS)
     return approx_ops.heavy_hitters(actor_ops.actor_mentions(corpus))
 
 

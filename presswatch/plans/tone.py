@@ -13,12 +13,13 @@ from presswatch.plans.sql_parts import (
     CROSSWALK_CTE, DOMAINS_CTE, EVENT_COUNTRIES_CTE, MENTIONS_CTE, actor_ctes, sql_day, strict_cte,
     with_ctes,
 )
+from presswatch.operators.corpus import TONE_COLUMNS
 from presswatch.sources.tables import Tables
 from presswatch.topic import ENVIRONMENT, Topic
 
 
 def _tone_rows(t: Tables, topic: Topic, with_source: bool = False) -> DataFrame:
-    return ops.mention_tone(t.mentions, corpus_ops.strict_corpus(t.gkg, topic), with_source)
+    return ops.mention_tone(t.mentions, corpus_ops.strict_corpus(t.gkg, topic, TONE_COLUMNS), with_source)
 
 
 def country_tone_rows(t: Tables, topic: Topic = ENVIRONMENT) -> DataFrame:

@@ -48,7 +48,7 @@ def _static_inputs(spark: SparkSession, t: Tables, out_dir: str, topic: Topic) -
     if sinks.read_if_exists(spark, ec_path) is None:
         sinks.write_stage(cov_ops.event_countries(t.events), ec_path)
     if sinks.read_if_exists(spark, urls_path) is None:
-        sinks.write_stage(corpus_ops.strict_urls(corpus_ops.strict_corpus(t.gkg, topic)), urls_path)
+        sinks.write_stage(corpus_ops.strict_topic_urls(t.gkg, topic), urls_path)
     return spark.read.parquet(ec_path), spark.read.parquet(urls_path)
 
 

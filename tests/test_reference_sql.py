@@ -16,7 +16,7 @@ def _cases():
     for m in MODULES:
         mod = importlib.import_module(f"presswatch.plans.{m}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
+            if attr.endswith("_SQL") and not attr.startswith("_") and hasattr(mod, attr[:-4].lower()):
                 out.append((m, attr[:-4].lower()))
     return out
 
