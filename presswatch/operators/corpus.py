@@ -23,7 +23,7 @@ STRICT_COLUMNS = (
 
 
 TONE_COLUMNS = ("record_id", "doc_url", "tone", "source")
-ACTOR_COLUMNS = ("record_id", "published_ts", "persons", "organizations", "locations")
+ACTOR_COLUMNS = ("record_id", "published_ts", "doc_url", "persons", "organizations", "locations")
 GRAPH_COLUMNS = ("record_id", "persons", "organizations")
 
 
