@@ -199,3 +199,20 @@ def topic_events(events: DataFrame, topic_mention_rows: DataFrame) -> DataFrame:
     ev = events.select(*cols).distinct()
     ids = topic_mention_rows.select("event_id")
     return ev.join(ids, "event_id", "left_semi").withColumn("event_day", feed_day("event_day")).select(*cols)
+
+
+def publisher_topic_share(gkg: DataFrame, domains: DataFrame, topic: Topic) -> DataFrame:
+    """Per publisher host: distinct articles, strict-topic articles, their share, and its country.
+
+    Counts are aggregated per host before the domain join, so the busiest host
+    is folded map-side; a host listed under two countries appears once per country.
+    """
+    keys = list(topic.keys)
+    hit = F.coalesce(F.size(F.filter(lead_themes("themes", topic.lead), lambda t: t.isin(keys))) > 0, F.lit(False))
+    recs = distinct_records(gkg.select("record_id", "source", hit.alias("is_topic")))
+    per = recs.groupBy("source").agg(F.count("*").alias("documents"),
+                                    F.count_if("is_topic").alias("topic_documents"))
+    located = locate_by_source(per, domains)
+    return located.select("source", "fips", "country", "documents", "topic_documents",
+                          F.try_divide(F.col("topic_documents").cast("double"),
+                                       F.col("documents").cast("double")).alias("share"))

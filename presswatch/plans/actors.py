@@ -9,7 +9,8 @@ from presswatch.operators import actors as ops
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as cov_ops
 from presswatch.plans.geo import world_topic_share
-from presswatch.plans.sql_parts import sql_items, strict_cte, with_ctes
+from presswatch.plans.sql_parts import MENTIONS_CTE, sql_items, strict_cte, with_ctes
+from presswatch.plans.tone import TONE_ROWS_CTE
 from presswatch.plans.tone import daily_mean_tone
 from presswatch.operators import tone as tone_ops
 from presswatch.operators.corpus import ACTOR_COLUMNS
@@ -151,3 +152,22 @@ wl AS (SELECT actor FROM (SELECT *, row_number() OVER (PARTITION BY kind ORDER B
        WHERE rank <= 50)
 SELECT record_id, doc_url, persons, organizations FROM strict s
 WHERE EXISTS (SELECT 1 FROM wl WHERE contains(s.persons, wl.actor) OR contains(s.organizations, wl.actor))"""
+
+PEAK_DAY_ACTORS_SQL = with_ctes(strict_cte(), _PAIRS, MENTIONS_CTE, TONE_ROWS_CTE) + """,
+daily AS (SELECT day, avg(tone) AS mean_tone FROM mt WHERE day IS NOT NULL GROUP BY day),
+peaks AS (SELECT day, CASE WHEN mean_tone > -1 AND mean_tone <> 0 THEN 'positive' ELSE 'negative' END AS label
+          FROM daily WHERE (mean_tone > -1 AND mean_tone <> 0) OR mean_tone < -3.5),
+dc AS (
+  SELECT kind, actor, day, count(*) AS n FROM pairs WHERE kind IN ('person', 'organization') AND day IS NOT NULL
+  GROUP BY ALL
+  UNION ALL
+  SELECT 'country', split_part(rec, '#', 2), day, count(*) FROM locs
+  WHERE split_part(rec, '#', 1) = '1' AND day IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'city', split_part(split_part(rec, '#', 2), ',', 1), day, count(*) FROM locs
+  WHERE split_part(rec, '#', 1) IN ('3', '4') AND day IS NOT NULL GROUP BY 2, 3
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day, kind ORDER BY n DESC, actor) AS rank
+           FROM dc WHERE day IN (SELECT day FROM peaks))
+SELECT r.day, p.label, r.kind, CAST(r.rank AS INTEGER) AS rank, r.actor, r.n
+FROM ranked r JOIN peaks p ON r.day = p.day WHERE r.rank <= 20"""

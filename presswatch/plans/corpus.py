@@ -68,6 +68,12 @@ def topic_events(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMEN
     return ops.topic_events(t.events, tm)
 
 
+def publisher_topic_share(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+    """Per publisher host: its articles, its strict-topic articles and their share, with its country."""
+    t = Tables(spark, tables_dir)
+    return ops.publisher_topic_share(t.gkg, t.domains, topic)
+
+
 STRICT_TOPIC_CORPUS_SQL = with_ctes(strict_cte()) + "SELECT * FROM strict"
 
 THEME_SCORES_SQL = with_ctes(strict_cte()) + "SELECT record_id, topic_themes, lead_themes FROM strict"
@@ -131,3 +137,12 @@ TOPIC_EVENTS_SQL = with_ctes(DOMAINS_CTE, _LOCATED_BROAD, MENTIONS_CTE, _TOPIC_M
     "actor2_name, actor2_type1, actor1_geo_country, actor2_geo_country, event_code, avg_tone "
     "FROM event_records WHERE event_id IN (SELECT event_id FROM tm)"
 )
+
+PUBLISHER_TOPIC_SHARE_SQL = with_ctes(DOMAINS_CTE) + (
+    "SELECT p.source, d.fips, d.country, p.documents, p.topic_documents, "
+    "CAST(p.topic_documents AS DOUBLE) / nullif(p.documents, 0) AS share FROM ("
+    "SELECT source, count(*) AS documents, count(*) FILTER (WHERE s) AS topic_documents FROM ("
+    "SELECT DISTINCT record_id, source, coalesce(len(list_filter(" + sql_lead('themes', 5)
+    + ", lambda t: list_contains(" + sql_list(ENVIRONMENT.keys) + ", t))) > 0, false) AS s FROM gkg_records) "
+    "GROUP BY source) p LEFT JOIN dom d ON p.source = d.domain"
+)

@@ -73,7 +73,7 @@ def country_timeline(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRO
     return ops.country_timeline(viewpoint_country_days(t, "actor", topic), country_tone_rows(t, topic))
 
 
-_TONE_ROWS_CTE = f"""
+TONE_ROWS_CTE = f"""
 mt AS (
   SELECT m.event_id, m.doc_url, m.source, {sql_day('m.mention_time')} AS day, s.record_id, s.tone,
          s.source AS record_source
@@ -89,7 +89,7 @@ ta AS (
 _COUNTRY_TONE_CTE = """
 ct AS (SELECT cw.iso2, ta.day, ta.mean_tone FROM ta JOIN cw ON ta.fips = cw.fips WHERE ta.day IS NOT NULL)"""
 
-_BASE = [strict_cte(), MENTIONS_CTE, _TONE_ROWS_CTE]
+_BASE = [strict_cte(), MENTIONS_CTE, TONE_ROWS_CTE]
 
 MENTION_TONE_SQL = with_ctes(*_BASE) + "SELECT event_id, doc_url, source, day, record_id, tone FROM mt"
 
@@ -115,7 +115,7 @@ TONE_PEAKS_SQL = with_ctes(*_BASE) + (
     "FROM (SELECT day, avg(tone) AS mean_tone FROM mt WHERE day IS NOT NULL GROUP BY day) "
     "WHERE (mean_tone > -1 AND mean_tone <> 0) OR mean_tone < -3.5")
 
-COUNTRY_TIMELINE_SQL = with_ctes(*actor_ctes(), _TONE_ROWS_CTE, _TONE_ACTOR_CTE, _COUNTRY_TONE_CTE) + """
+COUNTRY_TIMELINE_SQL = with_ctes(*actor_ctes(), TONE_ROWS_CTE, _TONE_ACTOR_CTE, _COUNTRY_TONE_CTE) + """
 SELECT coalesce(c.iso2, t.iso2) AS iso2, coalesce(c.month, t.month) AS month, c.total_mentions, c.topic_mentions,
        CAST(c.topic_mentions AS DOUBLE) / nullif(c.total_mentions, 0) AS share, t.median_tone
 FROM (SELECT iso2, CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(total_mentions) AS BIGINT) AS total_mentions,
