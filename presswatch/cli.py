@@ -4,7 +4,8 @@
         --input TABLES_DIR --output OUT_DIR [--topic environment|FILE.json|JSON] [--param key=value ...]
 
 Each job reads the feed tables in TABLES_DIR (one ``<table>.parquet`` each) and
-writes its result under OUT_DIR.  Small aggregated results that people open by
+writes its result under OUT_DIR.  Streaming jobs keep their tables and their
+progress under OUT_DIR and resume when run again.  Small aggregated results that people open by
 hand are exported as one CSV file with a header; row-level results are written
 as Parquet or multi-part CSV.
 """
@@ -21,6 +22,7 @@ from presswatch.plans import actors, corpus, coverage, feeds, geo, graph, increm
 from presswatch.session import build_session
 from presswatch.sources import sinks
 from presswatch.sources.tables import Tables
+from presswatch.streaming import jobs as stream_jobs
 from presswatch.topic import resolve_topic
 
 
@@ -73,6 +75,14 @@ def _quarantine(spark, tables_dir, out, params):
     sinks.export_single_csv(feed_ops.quarantine_summary(judged), f"{out}/summary", ["file_name", "reason"])
 
 
+def _stream(fn):
+    def run(spark, tables_dir, out, params):
+        accepted = inspect.signature(fn).parameters
+        extra = {k: v for k, v in params.items() if k in accepted}
+        fn(spark, tables_dir, f"{out}/tables", f"{out}/_checkpoint", **extra)
+    return run
+
+
 JOBS = {
     "strict_topic_corpus": _parquet(corpus.strict_topic_corpus),
     "build_topic_corpus": _build_corpus,
@@ -88,6 +98,12 @@ JOBS = {
     "feed_quarantine_summary": _quarantine,
 }
 
+# Streaming jobs keep their tables and progress under the output folder, so
+# running the same command again resumes after the last committed batch.
+for _name in ("ingest_feed_batches", "stream_coverage_by_actor_country", "stream_world_share",
+              "stream_corpus_upsert", "stream_daily_tone", "stream_daily_top_actors"):
+    JOBS[_name] = _stream(getattr(stream_jobs, _name))
+
 # Every other named job writes its result as Parquet.
 for _module in (corpus, coverage, geo, tone, actors, graph, stats, feeds, incremental, streams):
     for _name, _fn in inspect.getmembers(_module, inspect.isfunction):

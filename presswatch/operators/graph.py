@@ -39,7 +39,7 @@ def actor_vocabulary(chosen: DataFrame) -> DataFrame:
     return best.select("actor", "s.kind", "s.n")
 
 
-def _key_lists(chosen: DataFrame) -> tuple[list[str], list[str]]:
+def key_lists(chosen: DataFrame) -> tuple[list[str], list[str]]:
     """The chosen person and organization keys (at most k each) as driver-side lists."""
     rows = chosen.select("kind", "actor").collect()
     persons = sorted(r["actor"] for r in rows if r["kind"] == "person")

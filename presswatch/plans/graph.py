@@ -26,7 +26,7 @@ def build_graph_inputs(spark: SparkSession, tables_dir: str, k: int = 25, min_it
                        require_both: bool = True, topic: Topic = ENVIRONMENT) -> ActorGraph:
     corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic, GRAPH_COLUMNS)
     chosen = ops.chosen_keys(corpus, k)
-    persons, orgs = ops._key_lists(chosen)
+    persons, orgs = ops.key_lists(chosen)
     baskets = ops.basket_items(corpus, persons, orgs, min_items, require_both)
     return ActorGraph(chosen, ops.actor_vocabulary(chosen), baskets, sorted(set(persons) | set(orgs)))
 

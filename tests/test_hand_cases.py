@@ -98,7 +98,7 @@ def test_person_counts_keep_repeats(gkg):
 def test_edges_skip_records_missing_a_list(gkg):
     strict = corpus.strict_corpus(gkg, ENVIRONMENT)
     chosen = graph.chosen_keys(strict, 25)
-    persons, orgs = graph._key_lists(chosen)
+    persons, orgs = graph.key_lists(chosen)
     edges = graph.cooccurrence_edges(graph.basket_items(strict, persons, orgs))
     got = {(r["src"], r["dst"]): r["weight"] for r in edges.collect()}
     assert got == {("acme", "ann_lee"): 3, ("acme", "bo_kim"): 1, ("ann_lee", "bo_kim"): 1}
