@@ -161,7 +161,7 @@ def _band_group(resamples: int, grid: int, seed: int):
         idx = rng.integers(0, n, size=(resamples, n))
         xa, ya = x[idx], y[idx]
         ok = np.ptp(xa, axis=1) > 0
-        a, b = huber_fit(xa[ok], ya[ok])
+        a, b = huber_fit(xa[ok], ya[ok], iters=100, tol=1e-9)
         gx = np.linspace(x.min(), x.max(), grid)
         lines = a[:, None] + b[:, None] * gx[None, :]
         lines = lines[np.isfinite(lines).all(axis=1)]
