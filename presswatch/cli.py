@@ -68,6 +68,15 @@ def _load_feeds(spark, tables_dir, out, params):
     feeds.write_feed_tables(spark, tables_dir, out)
 
 
+def _load_feed_files(spark, tables_dir, out, params):
+    """Here --input is a folder (or glob) of raw feed files rather than a tables folder."""
+    from presswatch.sources import feeds as feed_ops
+    judged = feed_ops.judge_lines(feed_ops.read_feed_files(spark, tables_dir)).persist()
+    for kind in feed_ops.FEEDS:
+        feed_ops.load_feed(judged, kind, out)
+    feed_ops.quarantine(judged).write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
 def _quarantine(spark, tables_dir, out, params):
     from presswatch.sources import feeds as feed_ops
     judged = feed_ops.judge_lines(Tables(spark, tables_dir).feed_lines)
@@ -95,6 +104,7 @@ JOBS = {
     "tone_by_actor_country": _parquet(tone.tone_by_actor_country),
     "tone_by_publisher_country": _parquet(tone.tone_by_publisher_country),
     "load_feeds": _load_feeds,
+    "load_feed_files": _load_feed_files,
     "feed_quarantine_summary": _quarantine,
 }
 

@@ -147,3 +147,16 @@ def load_feed(judged: DataFrame, kind: str, out_dir: str, mode: str = "overwrite
     """Write the parsed table of one kind and its quarantine under ``out_dir``."""
     PARSERS[kind](judged).write.mode(mode).parquet(f"{out_dir}/{kind}")
     quarantine(judged, kind).write.mode(mode).parquet(f"{out_dir}/{kind}_quarantine")
+
+
+def read_feed_files(spark, paths) -> DataFrame:
+    """Raw feed files as (file_name, line_no, line) rows, the input of ``judge_lines``.
+
+    Each file is read whole (one 15-minute feed file per row, bounded by the
+    feed's slot size), so line numbers are exact; a final newline does not
+    make an extra blank line.
+    """
+    raw = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.regexp_replace("value", "\n$", "").alias("text"))
+    lines = raw.select("file_name", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -77,3 +77,29 @@ class Tables:
     @cached_property
     def epi(self) -> DataFrame:
         return self._read("epi_scores")
+
+
+# Declared schemas of the header CSV/TSV lookups, as distributed with the feeds.
+LOOKUP_SCHEMAS = {
+    "domain_lookup": ("domain string, fips string, country string", "\t"),
+    "country_list": ("country string, iso2 string, iso3 string, region string", ";"),
+    "fips_codes": ("fips string, iso2 string, name string", ","),
+    "hdi_scores": ("hdi_rank bigint, country string, iso3 string, hdi_2015 double, hdi_2016 double, "
+                   "hdi_2017 double", ","),
+    "epi_scores": ("iso3 string, country string, gdp_per_capita double, epi_score double", ","),
+}
+
+
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A lookup from a header CSV/TSV file with its declared schema (no inference).
+
+    Values such as 'NA' stay text; empty fields become null.
+    """
+    schema, sep = LOOKUP_SCHEMAS[name]
+    return (spark.read.schema(schema).option("header", True).option("sep", sep)
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an exported result CSV (with header) back with a declared schema."""
+    return spark.read.schema(schema).option("header", True).csv(path)

@@ -38,3 +38,27 @@ def test_reasons_and_projection(spark):
     assert row["source"] == '"quoted.example' and row["doc_tone"] == 1.5 and row["confidence"] == 90
     summary = {(r["reason"]): (r["n"], r["first_line"]) for r in feeds.quarantine_summary(judged).collect()}
     assert summary["field_count"] == (2, 2) and summary["bad_number"] == (2, 4)
+
+
+def test_read_feed_files_numbers_lines(spark, tmp_path):
+    # Two made-up feed files; the second ends without a final newline.
+    a = tmp_path / "20150301101500.mentions.CSV"
+    a.write_text(_mention_line() + "\n" + "\n" + _mention_line(n=3) + "\n")
+    b = tmp_path / "20150301103000.mentions.CSV"
+    b.write_text(_mention_line())
+    lines = feeds.read_feed_files(spark, str(tmp_path))
+    got = sorted((r["file_name"], r["line_no"], len(r["line"]) > 0) for r in lines.collect())
+    assert got == [("20150301101500.mentions.CSV", 1, True), ("20150301101500.mentions.CSV", 2, False),
+                   ("20150301101500.mentions.CSV", 3, True), ("20150301103000.mentions.CSV", 1, True)]
+    reasons = {(r["file_name"][:14], r["line_no"]): r["reason"] for r in feeds.judge_lines(lines).collect()}
+    assert reasons == {("20150301101500", 1): None, ("20150301101500", 2): "blank",
+                       ("20150301101500", 3): "field_count", ("20150301103000", 1): None}
+
+
+def test_lookup_csv_keeps_na_code(spark, tmp_path):
+    from presswatch.sources.tables import read_lookup_csv
+    p = tmp_path / "countries.csv"
+    # Made-up country rows; 'NA' is an ISO code, not a missing value.
+    p.write_text("country;iso2;iso3;region\nNamibia;NA;NAM;Africa\nNowhere;ZZ;ZZZ;\n")
+    rows = {r["iso2"]: r["region"] for r in read_lookup_csv(spark, str(p), "country_list").collect()}
+    assert rows == {"NA": "Africa", "ZZ": None}
