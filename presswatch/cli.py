@@ -74,7 +74,7 @@ def _load_feed_files(spark, tables_dir, out, params):
     judged = feed_ops.judge_lines(feed_ops.read_feed_files(spark, tables_dir)).persist()
     for kind in feed_ops.FEEDS:
         feed_ops.load_feed(judged, kind, out)
-    feed_ops.quarantine(judged).write.mode("overwrite").parquet(f"{out}/quarantine")
+    feed_ops.quarantine(judged).write.parquet(f"{out}/quarantine")
 
 
 def _quarantine(spark, tables_dir, out, params):

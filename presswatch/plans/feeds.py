@@ -37,7 +37,7 @@ def write_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
     judged = _judged(spark, tables_dir)
     for kind in ops.FEEDS:
         ops.load_feed(judged, kind, out_dir)
-    ops.quarantine(judged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    ops.quarantine(judged).write.parquet(f"{out_dir}/quarantine")
 
 
 _JUDGED_SQL = r"""

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day buckets, adaptive re-planning with skew
-# splitting, and dynamic partition overwrite for the keyed/partitioned sinks.
+# splitting, dynamic partition overwrite for the keyed/partitioned sinks, and
+# no web UI (batch jobs open no ports of their own).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 

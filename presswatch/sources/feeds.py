@@ -143,7 +143,7 @@ def file_summary(judged: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
 
 
-def load_feed(judged: DataFrame, kind: str, out_dir: str, mode: str = "overwrite") -> None:
+def load_feed(judged: DataFrame, kind: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Write the parsed table of one kind and its quarantine under ``out_dir``."""
     PARSERS[kind](judged).write.mode(mode).parquet(f"{out_dir}/{kind}")
     quarantine(judged, kind).write.mode(mode).parquet(f"{out_dir}/{kind}_quarantine")

@@ -18,21 +18,27 @@ from presswatch.session import work_root
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def export_single_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
+# Job outputs named by the caller are never replaced: writing to an existing
+# path fails instead.  Only partitions the library itself manages (per-batch
+# folders, keyed buckets, recomputed months) are overwritten in place.
+NEW_ONLY = "errorifexists"
+
+
+def export_single_csv(df: DataFrame, path: str, sort_by: list[str] | None = None, mode: str = NEW_ONLY) -> None:
     """Write a small (already aggregated) result as one CSV file with a header."""
     one = df.repartition(1)
     if sort_by:
         one = one.sortWithinPartitions(*sort_by)
-    one.write.mode("overwrite").option("header", True).csv(path)
+    one.write.mode(mode).option("header", True).csv(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, mode: str = NEW_ONLY) -> None:
     """Write a CSV dataset with a header, one file per partition (for row-level results)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode(mode).option("header", True).csv(path)
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = NEW_ONLY) -> None:
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,7 +66,7 @@ def upsert(updates: DataFrame, path: str, key: str, buckets: int = 64) -> None:
     upd = updates.dropDuplicates([key]).withColumn("bucket", bucket_of(key, buckets))
     current = read_if_exists(spark, path)
     if current is None:
-        upd.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        upd.write.partitionBy("bucket").parquet(path)
         return
     upd = upd.checkpoint()
     touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]

@@ -113,7 +113,8 @@ def maintain_mention_coverage(spark: SparkSession, batch: DataFrame, batch_id: i
 def stream_world_share(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str,
                        q: float = 0.05, topic: Topic = ENVIRONMENT, files_per_batch: int | None = None) -> DataFrame:
     """World daily topic share kept current: coverage by day is maintained incrementally and the
-    (small) country-day table is re-trimmed and summed after each batch."""
+    (small) country-day table is re-trimmed and summed after each batch into a per-batch
+    snapshot; the latest snapshot is the current series."""
     t = Tables(spark, tables_dir)
     ec, urls = _static_inputs(spark, t, out_dir, topic)
     store, cov, world = f"{out_dir}/mentions", f"{out_dir}/coverage", f"{out_dir}/world"
@@ -122,10 +123,14 @@ def stream_world_share(spark: SparkSession, tables_dir: str, out_dir: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         maintain_mention_coverage(spark, batch, batch_id, ec, urls, store, cov)
         enriched = geo_ops.enrich_country_days(spark.read.parquet(cov), cw)
-        cov_ops.world_share(geo_ops.trim_low_volume(enriched, q)).write.mode("overwrite").parquet(world)
+        world_rows = cov_ops.world_share(geo_ops.trim_low_volume(enriched, q))
+        world_rows.write.mode("overwrite").parquet(f"{world}/batch={batch_id}")
 
     run_available(table_stream(spark, tables_dir, "mention_records", files_per_batch), handle, checkpoint)
-    return spark.read.parquet(world).select("day", "total_mentions", "topic_mentions", "share", "share_sum")
+    snapshots = spark.read.parquet(world)
+    latest = snapshots.agg(F.max("batch").alias("batch"))
+    return snapshots.join(F.broadcast(latest), "batch").select(
+        "day", "total_mentions", "topic_mentions", "share", "share_sum")
 
 
 def stream_daily_tone(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str,
