@@ -44,9 +44,14 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when there is none.
+
+    With a schema, a dataset that holds no rows yet (no data files) reads as empty.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -64,7 +69,7 @@ def upsert(updates: DataFrame, path: str, key: str, buckets: int = 64) -> None:
     spark = updates.sparkSession
     work_root(spark)
     upd = updates.dropDuplicates([key]).withColumn("bucket", bucket_of(key, buckets))
-    current = read_if_exists(spark, path)
+    current = read_if_exists(spark, path, upd.schema)
     if current is None:
         upd.write.partitionBy("bucket").parquet(path)
         return
