@@ -61,14 +61,14 @@ def attributed_mentions(mentions: DataFrame, events: DataFrame) -> DataFrame:
     return m.join(event_countries(events), "event_id", "inner").select("event_id", "doc_url", "day", "fips")
 
 
-def _counts(df: DataFrame, keys: list[str]) -> DataFrame:
+def topic_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count("doc_url").alias("total_mentions"),
         F.count_if(F.col("is_topic") & F.col("doc_url").isNotNull()).alias("topic_mentions"),
     )
 
 
-def _with_share(df: DataFrame) -> DataFrame:
+def with_share(df: DataFrame) -> DataFrame:
     return df.withColumn("share", share("topic_mentions", "total_mentions"))
 
 
@@ -76,13 +76,13 @@ def coverage_by_actor_country(mentions: DataFrame, events: DataFrame, topic_urls
                               day_col: str = "mention_time") -> DataFrame:
     """Total and topic mentions per actor country and mention day, with the share."""
     m = distinct_mentions(mentions).select("event_id", "doc_url", mention_day(day_col).alias("day"))
-    per_event_day = _counts(flag_topic(m, topic_urls), ["event_id", "day"])
+    per_event_day = topic_counts(flag_topic(m, topic_urls), ["event_id", "day"])
     joined = per_event_day.join(event_countries(events), "event_id", "inner")
     cov = joined.groupBy("fips", "day").agg(
         F.sum("total_mentions").cast("bigint").alias("total_mentions"),
         F.sum("topic_mentions").cast("bigint").alias("topic_mentions"),
     )
-    return _with_share(cov).select("fips", "day", "total_mentions", "topic_mentions", "share")
+    return with_share(cov).select("fips", "day", "total_mentions", "topic_mentions", "share")
 
 
 def coverage_by_publisher_country(mentions: DataFrame, domains: DataFrame,
@@ -93,14 +93,14 @@ def coverage_by_publisher_country(mentions: DataFrame, domains: DataFrame,
     single hot publisher collapses map-side whichever join strategy is chosen.
     """
     m = distinct_mentions(mentions).select("source", "doc_url", mention_day().alias("day"))
-    per_source_day = _counts(flag_topic(m, topic_urls), ["source", "day"])
+    per_source_day = topic_counts(flag_topic(m, topic_urls), ["source", "day"])
     lookup = bounded_broadcast(distinct_domains(domains))
     located = per_source_day.join(lookup, per_source_day["source"] == lookup["domain"], "left")
     cov = located.groupBy("fips", "country", "day").agg(
         F.sum("total_mentions").cast("bigint").alias("total_mentions"),
         F.sum("topic_mentions").cast("bigint").alias("topic_mentions"),
     )
-    return _with_share(cov).select("fips", "country", "day", "total_mentions", "topic_mentions", "share")
+    return with_share(cov).select("fips", "country", "day", "total_mentions", "topic_mentions", "share")
 
 
 def locate_mentions(mentions: DataFrame, domains: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def locate_mentions(mentions: DataFrame, domains: DataFrame) -> DataFrame:
 
 def overall_topic_share(mentions: DataFrame, topic_urls: DataFrame) -> DataFrame:
     m = distinct_mentions(mentions).select("doc_url")
-    return _with_share(flag_topic(m, topic_urls).agg(
+    return with_share(flag_topic(m, topic_urls).agg(
         F.count("doc_url").alias("total_mentions"),
         F.count_if(F.col("is_topic")).alias("topic_mentions"),
     ))

@@ -62,11 +62,11 @@ def coverage_for(mentions: DataFrame, ec: DataFrame, urls: DataFrame, day_col: s
     """Actor-country coverage from stored event countries (one row per event and country)."""
     m = cov_ops.distinct_mentions(mentions).select(
         "event_id", "doc_url", cov_ops.mention_day(day_col).alias("day"))
-    per_event_day = cov_ops._counts(cov_ops.flag_topic(m, urls), ["event_id", "day"])
+    per_event_day = cov_ops.topic_counts(cov_ops.flag_topic(m, urls), ["event_id", "day"])
     cov = per_event_day.join(ec, "event_id").groupBy("fips", "day").agg(
         F.sum("total_mentions").cast("bigint").alias("total_mentions"),
         F.sum("topic_mentions").cast("bigint").alias("topic_mentions"))
-    return cov_ops._with_share(cov).select("fips", "day", "total_mentions", "topic_mentions", "share")
+    return cov_ops.with_share(cov).select("fips", "day", "total_mentions", "topic_mentions", "share")
 
 
 def stream_coverage_by_actor_country(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str,

@@ -6,7 +6,6 @@ All rows below are made up for the tests: hosts use .example, names are invented
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from presswatch.operators import actors, corpus, coverage, geo, graph, tone
 from presswatch.topic import ENVIRONMENT

@@ -10,7 +10,6 @@ from presswatch.functions import feed_time
 from presswatch.plans import corpus as corpus_plans
 from presswatch.sources import sinks
 from presswatch.streaming import jobs
-from presswatch.streaming.jobs import coverage_for
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as cov_ops
 from tests.compare import rows
@@ -93,4 +92,3 @@ def test_stream_coverage_matches_batch_over_counted_rows(spark):
     assert _same(got, want)
     late = spark.read.parquet(f"{base}/out/late")
     assert late.count() + counted.count() == m.count()
-    assert coverage_for is not None
