@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from presswatch.functions import feed_time
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as cov_ops
+from presswatch.plans.coverage import COVERAGE_BY_ACTOR_COUNTRY_SQL
 from presswatch.session import scratch_path
 from presswatch.sources import sinks
 from presswatch.sources.tables import Tables
@@ -64,3 +65,10 @@ def refresh_coverage_incremental(spark: SparkSession, tables_dir: str, topic: To
         batch = t.mentions.where(label.eqNullSafe(F.lit(b)))
         maintain_mention_coverage(spark, batch, i, ec, urls, f"{base}/mentions", f"{base}/coverage")
     return spark.read.parquet(f"{base}/coverage").select("fips", "day", "total_mentions", "topic_mentions", "share")
+
+
+# After the last batch the stored tables equal the batch results over all input.
+
+MERGE_GKG_RECORDS_SQL = "SELECT DISTINCT " + ", ".join(GKG_COLUMNS) + " FROM gkg_records"
+MERGE_EVENT_RECORDS_SQL = "SELECT DISTINCT " + ", ".join(EVENT_COLUMNS) + " FROM event_records"
+REFRESH_COVERAGE_INCREMENTAL_SQL = COVERAGE_BY_ACTOR_COUNTRY_SQL

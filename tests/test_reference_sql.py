@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = ["corpus", "coverage", "geo", "tone", "actors", "graph", "stats", "feeds"]
+MODULES = ["corpus", "coverage", "geo", "tone", "actors", "graph", "stats", "feeds", "incremental", "streams"]
 
 
 def _cases():
