@@ -100,17 +100,16 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = 1024, open_windows:
     pieces = stored(docs.select("doc_id", "text").mapInPandas(fill, PIECES_SCHEMA))
 
     def merge(left_over: pd.DataFrame) -> pd.DataFrame:
-        room: dict[int, int] = {}
+        by_room: list[list[int]] = [[] for _ in range(window + 1)]  # windows by the tokens still free in them
         numbers = iter(sorted(set(left_over["sequence_id"])))
-        rows = []
-        for row in left_over.sort_values(["length", "sequence_id", "offset"], ascending=[False, True, True]).itertuples(index=False):
-            chosen = best_fit(room, row.length)
-            if chosen is None:
-                chosen = next(numbers)
-                room[chosen] = window
-            rows.append(row._replace(sequence_id=chosen, offset=window - room[chosen]))
-            room[chosen] -= row.length
-        return pd.DataFrame(rows, columns=left_over.columns)
+        left_over = left_over.sort_values(["length", "sequence_id", "offset"], ascending=[False, True, True])
+        places = []
+        for length in left_over["length"]:
+            room = next((room for room in range(length, window + 1) if by_room[room]), window)
+            number = by_room[room].pop() if by_room[room] else next(numbers)
+            places.append((number, window - room))
+            by_room[room - length].append(number)
+        return left_over.assign(sequence_id=[number for number, _ in places], offset=[offset for _, offset in places])
 
     group = F.shiftright("sequence_id", 32) / MERGED_PARTITIONS
     merged = pieces.where("is_open").groupBy(F.floor(group)).applyInPandas(merge, PIECES_SCHEMA)
