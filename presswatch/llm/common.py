@@ -26,10 +26,28 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def in_blocks(members: DataFrame, key: list[str], spread: str, size: int) -> DataFrame:
-    """Deal the members of each ``key`` into pairs of blocks, so that any two of them meet in one.
+def only_with(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """``docs`` without most rows whose doc_id is not in ``ids``, by a bitmap of fixed size.
 
-    ``members`` has a column ``members_in_key``, the number of rows of its key.
+    This keeps texts that a join would drop from being shuffled for it.  The
+    bitmap has at most ``bits`` / 64 rows, whatever the data.
+    """
+    def word(slot: Column) -> Column:
+        return F.shiftright(slot, 6)
+
+    def bit(slot: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
+
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    bitmap = ids.groupBy(word(slot).alias("bitmap_word")).agg(F.bit_or(bit(slot)).alias("bitmap_bits"))
+    return (docs.join(F.broadcast(bitmap), word(slot) == F.col("bitmap_word"))
+            .where(F.col("bitmap_bits").bitwiseAND(bit(slot)) != 0).select(docs.columns))
+
+
+def in_blocks(members: DataFrame, spread: str, size: int) -> DataFrame:
+    """Deal the members of each key into pairs of blocks, so that any two of them meet in one.
+
+    ``members`` has a column ``members_in_key``, about the number of rows of its key.
     A key with up to ``size`` rows stays whole (block pair 0, 0).  A larger one is
     cut into blocks of about ``size`` rows by the hash of column ``spread``, and
     each row goes to the pairs that hold its block.  Adds ``own``, ``left`` and

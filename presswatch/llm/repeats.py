@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswatch.llm.common import stored, whole_groups
+from presswatch.llm.common import only_with, stored, whole_groups
 
 LENGTH = 100
 LEAD = 32  # bytes at the anchor that codes are made of; a power of two
@@ -217,24 +217,6 @@ def strings_alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame_of(*parts)
 
 
-def only_with(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
-    """``docs`` without most rows whose doc_id is not in ``ids``, by a bitmap of fixed size.
-
-    This keeps texts that a join would drop from being shuffled for it.  The
-    bitmap has at most ``bits`` / 64 rows, whatever the data.
-    """
-    def word(slot: Column) -> Column:
-        return F.shiftright(slot, 6)
-
-    def bit(slot: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
-
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
-    bitmap = ids.groupBy(word(slot).alias("bitmap_word")).agg(F.bit_or(bit(slot)).alias("bitmap_bits"))
-    return (docs.join(F.broadcast(bitmap), word(slot) == F.col("bitmap_word"))
-            .where(F.col("bitmap_bits").bitwiseAND(bit(slot)) != 0).select(docs.columns))
-
-
 def cut(text: str, first: np.ndarray, last: np.ndarray) -> tuple[int, int, str]:
     """(bytes removed, spans removed, digest of the rest) of a text whose repeated strings start in the given runs."""
     data = text.encode("utf-8", "surrogatepass")

@@ -2,10 +2,9 @@
 
 Two texts whose n-gram sets are alike enough must share one of the first few
 n-grams of each, in any order that all texts use.  Texts are brought together by
-those.  In each group that meets, the n-grams of a text are dealt into bins by hash, the bin
-counts form a point, and an R-tree over the points bounds the overlap with a
-whole branch by the sum of the smaller counts.  Only pairs under the surviving branches are
-compared set against set.
+those.  The n-grams of a text are dealt into bins by hash, the bin counts form a
+point, and an R-tree over the points of a group bounds the overlap with a whole branch by the sum of
+the smaller counts.  Only pairs under the surviving branches are compared set against set.
 """
 
 from __future__ import annotations
@@ -17,12 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.llm.common import by_group, connected, in_blocks, stored
+from presswatch.llm.common import by_group, connected, in_blocks, only_with, stored
 
 BINS = 32
 LEAF = 16
 # Texts of one group that are compared in one go.
 BLOCK = 2048
+GROUP = ["who", "members_in_key", "left", "right"]
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd
 BYTE_CODES = np.random.default_rng(7).integers(1, 2 ** 63, 256).astype(np.uint64)
 LOWER = np.arange(256, dtype=np.uint8)
@@ -96,19 +96,35 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
-def link_group(ids: np.ndarray, sets: np.ndarray, own: np.ndarray, percent: int, crossing: bool) -> list[tuple[int, int]]:
-    """(id, smallest id linked to it directly or through others) for the texts of one group."""
-    sizes = np.array([len(s) for s in sets])
-    label = np.arange(len(ids))  # texts with one label are linked
-    if len(ids) > 2:
-        points = np.stack([np.bincount(s & (BINS - 1), minlength=BINS) for s in sets])
-        tree = CountTree(points, sizes)
+def bin_counts(own: np.ndarray) -> np.ndarray:
+    return np.bincount(own & (BINS - 1), minlength=BINS)
+
+
+def has_candidate(points: np.ndarray, label: np.ndarray, percent: int) -> np.ndarray:
+    """Which texts of a group have one under another label that may be similar enough, going by the points."""
+    sizes, found = points.sum(axis=1), np.zeros(len(points), bool)
+    tree = CountTree(points, sizes)
+    for i in range(len(points)):
+        if not found[i]:
+            near = tree.search(points[i], sizes[i], percent / 100)
+            near = near[label[near] != label[i]]
+            found[near] = True
+            found[i] = len(near) > 0
+    return found
+
+
+def link_group(ids: np.ndarray, sets: np.ndarray, label: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """(id, smallest id linked to it directly or through others) for the texts of one group.
+
+    Texts with equal ``label`` count as linked from the start.  As only components are asked for, linked texts need
+    no second look.
+    """
+    sizes, label = np.array([len(s) for s in sets]), np.unique(label, return_inverse=True)[1]
+    points = np.stack([bin_counts(s) for s in sets])
+    tree = CountTree(points, sizes)
     for i in range(1, len(ids)):
-        near = tree.search(points[i], sizes[i], percent / 100) if len(ids) > 2 else np.arange(i)
+        near = tree.search(points[i], sizes[i], percent / 100)
         near = near[near < i]
-        if crossing:
-            near = near[own[near] != own[i]]
-        # Texts that are linked already need no second look: only components are asked for.
         while len(near := near[label[near] != label[i]]):
             shared = overlap(sets[i], sets[near[0]])
             if 100 * shared >= percent * (sizes[i] + sizes[near[0]] - shared):
@@ -142,7 +158,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n))
 
-    @F.pandas_udf("n_shingles long, digest_a long, digest_b long, first array<long>")
+    @F.pandas_udf("n_shingles long, digest_a long, digest_b long, first array<long>, point array<int>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         last = common.value
         for texts in batches:
@@ -155,34 +171,49 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 first = own[np.lexsort((own, held_back))][:len(own) - needed + 1] if len(own) else own
                 codes = own.view(np.uint64)
                 rows.append((len(own), *(int(scramble(codes + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64))
-                                         for salt in (1, 2)), first))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest_a", "digest_b", "first"])
+                                         for salt in (1, 2)), first, bin_counts(own)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest_a", "digest_b", "first", "point"])
 
     described = stored(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
     same = ["digest_a", "digest_b", "n_shingles"]
-    classes = stored(described.where("doc_id is not null and n_shingles > 0").groupBy(*same, "first")
+    classes = stored(described.where("doc_id is not null and n_shingles > 0").groupBy(*same, "first", "point")
                      .agg(F.min("doc_id").alias("id")))
 
     met = classes.select("id", F.explode("first").alias("shingle"))
     groups = (met.groupBy("shingle").agg(F.count("*").alias("members_in_key"), F.bit_xor(F.xxhash64("id")).alias("who"))
               .where("members_in_key > 1"))
     # N-grams that bring the same texts together count once.
-    groups = groups.join(met, "shingle").select("id", "members_in_key", "who").distinct()
-    blocks = in_blocks(groups, ["members_in_key", "who"], "id", BLOCK)
+    members = stored(groups.join(met, "shingle").select("id", "members_in_key", "who").distinct())
 
     @F.pandas_udf("array<long>")
     def sets(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingle_set(text, n))
 
-    needed = groups.select("id").distinct()
-    whole = (docs.select(F.col("doc_id").alias("id"), "text").join(needed, "id", "left_semi")
-             .select("id", sets("text").alias("shingles")))
-
     def link(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
-        return link_group(group["id"], group["shingles"], group["own"], percent, group["left"][0] != group["right"][0])
-
-    links = by_group(blocks.join(whole, "id"), ["members_in_key", "who", "left", "right"], link, "a long, b long")
-    components = connected(links)
+        return link_group(group["id"], group["shingles"], group["label"], percent)
+
+    def link_all(rows: DataFrame) -> DataFrame:
+        whole = (only_with(docs.select("doc_id", "text"), rows.select(F.col("id").alias("doc_id")))
+                 .select(F.col("doc_id").alias("id"), sets("text").alias("shingles")))
+        return stored(by_group(in_blocks(rows, "id", BLOCK).join(whole, "id"), GROUP, link, "a long, b long"))
+
+    # First every text takes part in one of its groups, which links most that are alike.  Then only groups that
+    # still hold several components are looked at, and of those only the texts whose points allow another link.
+    one_each = (members.groupBy("id").agg(F.min(F.struct("who", "members_in_key")).alias("g"))
+                .select("id", "g.*", F.col("id").alias("label")))
+    links = link_all(one_each)
+    labelled = members.join(connected(links), "id", "left").withColumn("label", F.coalesce("component_id", "id"))
+    mixed = (labelled.groupBy("who", "members_in_key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("low <> high").select("who", "members_in_key"))
+    unsettled = in_blocks(labelled.join(mixed, ["who", "members_in_key"]).select("id", "who", "members_in_key", "label"), "id", BLOCK)
+
+    def candidates(group: dict[str, np.ndarray]) -> list[tuple[int, ...]]:
+        found = has_candidate(np.stack(group["point"]), group["label"], percent)
+        return [tuple(map(int, row)) for row in zip(*(group[c][found] for c in ("id", "who", "members_in_key", "label")))]
+
+    possible = stored(by_group(unsettled.join(classes.select("id", "point"), "id"), GROUP, candidates,
+                               "id long, who long, members_in_key long, label long").distinct())
+    components = connected(links.union(link_all(possible)))
     roots = stored(classes.join(components, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id")))
     return (described.join(roots, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

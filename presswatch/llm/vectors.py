@@ -75,7 +75,7 @@ def near_vectors(rows: DataFrame, least_cosine: float = 0.98, tables: int = 32,
     members = (distinct.select("id", "label", F.size("embedding").alias("width"), F.posexplode("buckets").alias("table", "bucket"))
                .withColumn("place", F.xxhash64("label", "width", "table", "bucket")))
     shared = members.groupBy("place").agg(F.count("*").alias("members_in_key")).where("members_in_key > 1")
-    met = in_blocks(members.join(shared, "place").select("id", "place", "table", "members_in_key"), ["place"], "id", BLOCK)
+    met = in_blocks(members.join(shared, "place").select("id", "place", "table", "members_in_key"), "id", BLOCK)
     compared = met.join(distinct.select("id", "embedding", "copies", "buckets", F.xxhash64("label").alias("label_key")), "id")
 
     def compare(group: dict[str, np.ndarray]) -> list[tuple]:

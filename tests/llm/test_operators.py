@@ -75,7 +75,7 @@ def test_connected(spark):
 def test_blocks_bring_all_pairs_together(spark):
     rows = spark.range(50).selectExpr("id", "7 as k", "50L as members_in_key")
     groups: dict = {}
-    for r in common.in_blocks(rows, ["k"], "id", 12).collect():
+    for r in common.in_blocks(rows, "id", 12).collect():
         groups.setdefault((r.left, r.right), set()).add(r.id)
     assert all(any({a, b} <= group for group in groups.values()) for a in range(50) for b in range(a))
 
@@ -250,7 +250,7 @@ def test_count_tree_finds_all_near_points():
     rng = np.random.default_rng(6)
     sets = [np.unique(rng.integers(0, 5000, rng.integers(5, 80))) for _ in range(700)]
     sets += [np.unique(np.r_[s[2:], 9000]) for s in sets[:60]]
-    found = shingles.link_group(np.arange(len(sets)), sets, np.zeros(len(sets)), 80, False)
+    found = shingles.link_group(np.arange(len(sets)), sets, np.arange(len(sets)), 80)
     links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
     low = components(range(len(sets)), links)
     assert links and dict(found) == {i: k for i, k in low.items() if i != k}
