@@ -39,28 +39,33 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_codes(text: str) -> np.ndarray:
-    """A 64-bit code for every word, A-Z lower-cased."""
+def word_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for every word, A-Z lower-cased, and the words' lengths in bytes."""
     data = LOWER[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
     edges = np.flatnonzero(np.diff(np.r_[True, IS_SPACE[data], True].astype(np.int8)))
     begin, end = edges[::2], edges[1::2]
     if not len(begin):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), begin
     up, down = powers(MULTIPLIER, len(data)), powers(pow(MULTIPLIER, -1, 2 ** 64), len(data))
     sums = np.r_[np.uint64(0), np.cumsum(BYTE_CODES[data] * up, dtype=np.uint64)]
-    return scramble((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    return scramble((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64)), end - begin
 
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:
-    """Sorted codes of the distinct n-grams; a shorter text is one n-gram, a text without words has none."""
-    words = word_codes(text or "")
+    """Sorted codes of the distinct n-grams; a shorter text is one n-gram, a text without words has none.
+
+    Longer n-grams have lower codes.  They are rarer, so texts that differ seldom share the first ones.
+    """
+    words, lengths = word_codes(text or "")
     if not len(words):
         return words.view(np.int64)
     width = min(n, len(words))
-    grams = np.zeros(len(words) - width + 1, np.uint64)
+    grams, length = np.zeros(len(words) - width + 1, np.uint64), 0
     for place in range(width):
         grams = scramble(grams * np.uint64(MULTIPLIER) + words[place:place + len(grams)] + np.uint64(width))
-    return np.unique(grams.view(np.int64))
+        length = length + lengths[place:place + len(grams)]
+    rank = (255 - np.minimum(length, 255)).astype(np.uint64)
+    return np.unique(((rank << np.uint64(55)) | (grams >> np.uint64(9))).view(np.int64))
 
 
 class CountTree:
@@ -168,7 +173,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 needed = -(-percent * len(own) // 100)  # shared n-grams that any partner must have, at least
                 spots = np.searchsorted(last, own)
                 held_back = last[np.minimum(spots, len(last) - 1)] == own if len(last) else np.zeros(len(own), bool)
-                first = own[np.lexsort((own, held_back))][:len(own) - needed + 1] if len(own) else own
+                first = own[np.argsort(held_back, kind="stable")][:len(own) - needed + 1] if len(own) else own
                 codes = own.view(np.uint64)
                 rows.append((len(own), *(int(scramble(codes + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64))
                                          for salt in (1, 2)), first, bin_counts(own)))
@@ -192,28 +197,28 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def link(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
         return link_group(group["id"], group["shingles"], group["label"], percent)
 
+    def candidates(group: dict[str, np.ndarray]) -> list[tuple[int, ...]]:
+        found = has_candidate(np.stack(group["point"]), group["label"], percent)
+        return [tuple(map(int, row)) for row in zip(*(group[c][found] for c in ("id", "who", "members_in_key", "label")))]
+
     def link_all(rows: DataFrame) -> DataFrame:
-        whole = (only_with(docs.select("doc_id", "text"), rows.select(F.col("id").alias("doc_id")))
+        """Links within the groups of ``rows`` (id, who, members_in_key, label) between different labels."""
+        points = in_blocks(rows, "id", BLOCK).join(classes.select("id", "point"), "id")
+        possible = stored(by_group(points, GROUP, candidates, "id long, who long, members_in_key long, label long").distinct())
+        whole = (only_with(docs.select("doc_id", "text"), possible.select(F.col("id").alias("doc_id")))
                  .select(F.col("doc_id").alias("id"), sets("text").alias("shingles")))
-        return stored(by_group(in_blocks(rows, "id", BLOCK).join(whole, "id"), GROUP, link, "a long, b long"))
+        return stored(by_group(in_blocks(possible, "id", BLOCK).join(whole, "id"), GROUP, link, "a long, b long"))
 
     # First every text takes part in one of its groups, which links most that are alike.  Then only groups that
-    # still hold several components are looked at, and of those only the texts whose points allow another link.
+    # still hold several components are looked at.
     one_each = (members.groupBy("id").agg(F.min(F.struct("who", "members_in_key")).alias("g"))
                 .select("id", "g.*", F.col("id").alias("label")))
     links = link_all(one_each)
     labelled = members.join(connected(links), "id", "left").withColumn("label", F.coalesce("component_id", "id"))
     mixed = (labelled.groupBy("who", "members_in_key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low <> high").select("who", "members_in_key"))
-    unsettled = in_blocks(labelled.join(mixed, ["who", "members_in_key"]).select("id", "who", "members_in_key", "label"), "id", BLOCK)
-
-    def candidates(group: dict[str, np.ndarray]) -> list[tuple[int, ...]]:
-        found = has_candidate(np.stack(group["point"]), group["label"], percent)
-        return [tuple(map(int, row)) for row in zip(*(group[c][found] for c in ("id", "who", "members_in_key", "label")))]
-
-    possible = stored(by_group(unsettled.join(classes.select("id", "point"), "id"), GROUP, candidates,
-                               "id long, who long, members_in_key long, label long").distinct())
-    components = connected(links.union(link_all(possible)))
+    unsettled = labelled.join(mixed, ["who", "members_in_key"]).select("id", "who", "members_in_key", "label")
+    components = connected(links.union(link_all(unsettled)))
     roots = stored(classes.join(components, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id")))
     return (described.join(roots, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
