@@ -22,7 +22,6 @@ BINS = 32
 LEAF = 16
 # Texts of one group that are compared in one go.
 BLOCK = 2048
-GROUP = ["who", "members_in_key", "left", "right"]
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd
 BYTE_CODES = np.random.default_rng(7).integers(1, 2 ** 63, 256).astype(np.uint64)
 LOWER = np.arange(256, dtype=np.uint8)
@@ -105,26 +104,32 @@ def bin_counts(own: np.ndarray) -> np.ndarray:
     return np.bincount(own & (BINS - 1), minlength=BINS)
 
 
-def has_candidate(points: np.ndarray, label: np.ndarray, percent: int) -> np.ndarray:
-    """Which texts of a group have one under another label that may be similar enough, going by the points."""
-    sizes, found = points.sum(axis=1), np.zeros(len(points), bool)
+def lowest_ids(ids: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
+    """(id, smallest id under the same label) where they differ."""
+    low = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(low, label, ids)
+    return [(int(i), int(j)) for i, j in zip(ids, low[label]) if i != j]
+
+
+def join_candidates(ids: np.ndarray, points: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Texts of a group joined wherever their points allow enough overlap, as (id, smallest id)."""
+    sizes, label = points.sum(axis=1), np.arange(len(ids))
     tree = CountTree(points, sizes)
-    for i in range(len(points)):
-        if not found[i]:
-            near = tree.search(points[i], sizes[i], percent / 100)
-            near = near[label[near] != label[i]]
-            found[near] = True
-            found[i] = len(near) > 0
-    return found
+    for i in range(1, len(ids)):
+        near = tree.search(points[i], sizes[i], percent / 100)
+        joined = np.unique(label[near[near < i]])
+        if len(joined):
+            label[np.isin(label, joined)] = i
+            label[i] = i
+    return lowest_ids(ids, label)
 
 
-def link_group(ids: np.ndarray, sets: np.ndarray, label: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def link_texts(ids: np.ndarray, sets: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """(id, smallest id linked to it directly or through others) for the texts of one group.
 
-    Texts with equal ``label`` count as linked from the start.  As only components are asked for, linked texts need
-    no second look.
+    As only components are asked for, texts that are linked already need no second look.
     """
-    sizes, label = np.array([len(s) for s in sets]), np.unique(label, return_inverse=True)[1]
+    sizes, label = np.array([len(s) for s in sets]), np.arange(len(ids))
     points = np.stack([bin_counts(s) for s in sets])
     tree = CountTree(points, sizes)
     for i in range(1, len(ids)):
@@ -135,9 +140,7 @@ def link_group(ids: np.ndarray, sets: np.ndarray, label: np.ndarray, percent: in
             if 100 * shared >= percent * (sizes[i] + sizes[near[0]] - shared):
                 label[label == label[near[0]]] = label[i]
             near = near[1:]
-    low = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(low, label, ids)
-    return [(int(i), int(j)) for i, j in zip(ids, low[label]) if i != j]
+    return lowest_ids(ids, label)
 
 
 def common_shingles(docs: DataFrame, n: int, sampled: int = 2000, share: float = 0.002) -> np.ndarray:
@@ -188,37 +191,23 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     groups = (met.groupBy("shingle").agg(F.count("*").alias("members_in_key"), F.bit_xor(F.xxhash64("id")).alias("who"))
               .where("members_in_key > 1"))
     # N-grams that bring the same texts together count once.
-    members = stored(groups.join(met, "shingle").select("id", "members_in_key", "who").distinct())
+    members = groups.join(met, "shingle").select("id", "members_in_key", "who").distinct()
+    points = in_blocks(members, "id", BLOCK).join(classes.select("id", "point"), "id")
+    candidates = connected(by_group(points, ["who", "members_in_key", "left", "right"],
+                                    lambda group: join_candidates(group["id"], np.stack(group["point"]), percent), "a long, b long"))
+
+    # Each set travels once, to the texts that it may be linked with, directly or through others.
+    families = stored(candidates.union(candidates.select("component_id", "component_id")).distinct())
+    families = families.join(families.groupBy("component_id").agg(F.count("*").alias("members_in_key")), "component_id")
 
     @F.pandas_udf("array<long>")
     def sets(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingle_set(text, n))
 
-    def link(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
-        return link_group(group["id"], group["shingles"], group["label"], percent)
-
-    def candidates(group: dict[str, np.ndarray]) -> list[tuple[int, ...]]:
-        found = has_candidate(np.stack(group["point"]), group["label"], percent)
-        return [tuple(map(int, row)) for row in zip(*(group[c][found] for c in ("id", "who", "members_in_key", "label")))]
-
-    def link_all(rows: DataFrame) -> DataFrame:
-        """Links within the groups of ``rows`` (id, who, members_in_key, label) between different labels."""
-        points = in_blocks(rows, "id", BLOCK).join(classes.select("id", "point"), "id")
-        possible = stored(by_group(points, GROUP, candidates, "id long, who long, members_in_key long, label long").distinct())
-        whole = (only_with(docs.select("doc_id", "text"), possible.select(F.col("id").alias("doc_id")))
-                 .select(F.col("doc_id").alias("id"), sets("text").alias("shingles")))
-        return stored(by_group(in_blocks(possible, "id", BLOCK).join(whole, "id"), GROUP, link, "a long, b long"))
-
-    # First every text takes part in one of its groups, which links most that are alike.  Then only groups that
-    # still hold several components are looked at.
-    one_each = (members.groupBy("id").agg(F.min(F.struct("who", "members_in_key")).alias("g"))
-                .select("id", "g.*", F.col("id").alias("label")))
-    links = link_all(one_each)
-    labelled = members.join(connected(links), "id", "left").withColumn("label", F.coalesce("component_id", "id"))
-    mixed = (labelled.groupBy("who", "members_in_key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low <> high").select("who", "members_in_key"))
-    unsettled = labelled.join(mixed, ["who", "members_in_key"]).select("id", "who", "members_in_key", "label")
-    components = connected(links.union(link_all(unsettled)))
+    whole = (only_with(docs.select("doc_id", "text"), families.select(F.col("id").alias("doc_id")))
+             .select(F.col("doc_id").alias("id"), sets("text").alias("shingles")))
+    components = connected(by_group(in_blocks(families, "id", BLOCK).join(whole, "id"), ["component_id", "left", "right"],
+                                    lambda group: link_texts(group["id"], group["shingles"], percent), "a long, b long"))
     roots = stored(classes.join(components, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id")))
     return (described.join(roots, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
