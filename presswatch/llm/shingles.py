@@ -9,7 +9,7 @@ the smaller counts.  Only pairs under the surviving branches are compared set ag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from presswatch.llm.common import by_group, connected, in_blocks, only_with, stored
 
-BINS = 32
+BINS, MOST_BINS = 32, 4096
 LEAF = 16
 # Texts of one group that are compared in one go.
 BLOCK = 2048
@@ -100,8 +100,15 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
-def bin_counts(own: np.ndarray) -> np.ndarray:
-    return np.bincount(own & (BINS - 1), minlength=BINS)
+def fine_point(own: np.ndarray) -> np.ndarray:
+    """Bin counts of a set; the larger the set, the more bins, from ``BINS`` to ``MOST_BINS``."""
+    bins = min(max(BINS, 1 << (len(own) // 8).bit_length()), MOST_BINS)
+    return np.bincount(own & (bins - 1), minlength=bins)
+
+
+def fold(point: np.ndarray, bins: int) -> np.ndarray:
+    """The same counts in fewer bins."""
+    return point.reshape(-1, bins).sum(axis=0)
 
 
 def lowest_ids(ids: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
@@ -111,38 +118,40 @@ def lowest_ids(ids: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
     return [(int(i), int(j)) for i, j in zip(ids, low[label]) if i != j]
 
 
-def join_candidates(ids: np.ndarray, points: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Texts of a group joined wherever their points allow enough overlap, as (id, smallest id)."""
-    sizes, label = points.sum(axis=1), np.arange(len(ids))
-    tree = CountTree(points, sizes)
-    for i in range(1, len(ids)):
-        near = tree.search(points[i], sizes[i], percent / 100)
-        joined = np.unique(label[near[near < i]])
-        if len(joined):
-            label[np.isin(label, joined)] = i
-            label[i] = i
-    return lowest_ids(ids, label)
-
-
-def link_texts(ids: np.ndarray, sets: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """(id, smallest id linked to it directly or through others) for the texts of one group.
+def join_alike(ids: np.ndarray, points: list[np.ndarray], sizes: np.ndarray, percent: int,
+               shared: Callable[[int, int], int]) -> list[tuple[int, int]]:
+    """Texts of a group joined if ``shared`` gives a large enough overlap, as (id, smallest id joined to it).
 
-    As only components are asked for, texts that are linked already need no second look.
+    The tree of points picks the pairs to try.  As only components are asked for, texts joined already are not tried again.
     """
-    sizes, label = np.array([len(s) for s in sets]), np.arange(len(ids))
-    points = np.stack([bin_counts(s) for s in sets])
-    tree = CountTree(points, sizes)
+    label, coarse = np.arange(len(ids)), np.stack([fold(point, BINS) for point in points])
+    tree = CountTree(coarse, sizes)
     for i in range(1, len(ids)):
-        near = tree.search(points[i], sizes[i], percent / 100)
+        near = tree.search(coarse[i], sizes[i], percent / 100)
         near = near[near < i]
         while len(near := near[label[near] != label[i]]):
-            shared = overlap(sets[i], sets[near[0]])
-            if 100 * shared >= percent * (sizes[i] + sizes[near[0]] - shared):
-                label[label == label[near[0]]] = label[i]
-            near = near[1:]
+            j, near = near[0], near[1:]
+            both = shared(i, j)
+            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                label[label == label[j]] = label[i]
     return lowest_ids(ids, label)
 
 
+def join_by_points(ids: np.ndarray, points: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Texts joined wherever the sum of the smaller counts allows enough overlap."""
+    def most_shared(i: int, j: int) -> int:
+        bins = min(len(points[i]), len(points[j]))
+        return int(np.minimum(fold(points[i], bins), fold(points[j], bins)).sum())
+
+    return join_alike(ids, points, np.array([point.sum() for point in points]), percent, most_shared)
+
+
+def join_by_sets(ids: np.ndarray, sets: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Texts joined if their sets overlap enough."""
+    return join_alike(ids, [fine_point(s) for s in sets], np.array([len(s) for s in sets]), percent,
+                      lambda i, j: overlap(sets[i], sets[j]))
+
+
 def common_shingles(docs: DataFrame, n: int, sampled: int = 2000, share: float = 0.002) -> np.ndarray:
     """N-grams that many of a sample's texts hold.  They come last in the shared order, so that texts seldom
     meet by them; the order changes the cost, never the result."""
@@ -179,7 +188,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 first = own[np.argsort(held_back, kind="stable")][:len(own) - needed + 1] if len(own) else own
                 codes = own.view(np.uint64)
                 rows.append((len(own), *(int(scramble(codes + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64))
-                                         for salt in (1, 2)), first, bin_counts(own)))
+                                         for salt in (1, 2)), first, fine_point(own)))
             yield pd.DataFrame(rows, columns=["n_shingles", "digest_a", "digest_b", "first", "point"])
 
     described = stored(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
@@ -194,7 +203,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = groups.join(met, "shingle").select("id", "members_in_key", "who").distinct()
     points = in_blocks(members, "id", BLOCK).join(classes.select("id", "point"), "id")
     candidates = connected(by_group(points, ["who", "members_in_key", "left", "right"],
-                                    lambda group: join_candidates(group["id"], np.stack(group["point"]), percent), "a long, b long"))
+                                    lambda group: join_by_points(group["id"], group["point"], percent), "a long, b long"))
 
     # Each set travels once, to the texts that it may be linked with, directly or through others.
     families = stored(candidates.union(candidates.select("component_id", "component_id")).distinct())
@@ -207,7 +216,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     whole = (only_with(docs.select("doc_id", "text"), families.select(F.col("id").alias("doc_id")))
              .select(F.col("doc_id").alias("id"), sets("text").alias("shingles")))
     components = connected(by_group(in_blocks(families, "id", BLOCK).join(whole, "id"), ["component_id", "left", "right"],
-                                    lambda group: link_texts(group["id"], group["shingles"], percent), "a long, b long"))
+                                    lambda group: join_by_sets(group["id"], group["shingles"], percent), "a long, b long"))
     roots = stored(classes.join(components, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id")))
     return (described.join(roots, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

@@ -250,7 +250,7 @@ def test_count_tree_finds_all_near_points():
     rng = np.random.default_rng(6)
     sets = [np.unique(rng.integers(0, 5000, rng.integers(5, 80))) for _ in range(700)]
     sets += [np.unique(np.r_[s[2:], 9000]) for s in sets[:60]]
-    found = shingles.link_texts(np.arange(len(sets)), sets, 80)
+    found = shingles.join_by_sets(np.arange(len(sets)), sets, 80)
     links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
     low = components(range(len(sets)), links)
     assert links and dict(found) == {i: k for i, k in low.items() if i != k}
