@@ -26,9 +26,17 @@ from presswatch.streaming import jobs as stream_jobs
 from presswatch.topic import resolve_topic
 
 
+def _accepted(fn: Callable, params: dict) -> dict:
+    """The parameters for ``fn``; an error if it does not take one, rather than a result that ignores it."""
+    known = inspect.signature(fn).parameters
+    unknown = [k for k in params if k not in known and not (k == "topic" and params[k] == resolve_topic(None))]
+    if unknown:
+        raise ValueError(f"{fn.__name__} takes no parameter {', '.join(unknown)}")
+    return {k: v for k, v in params.items() if k in known}
+
+
 def _call(fn: Callable, spark: SparkSession, tables_dir: str, params: dict):
-    accepted = inspect.signature(fn).parameters
-    return fn(spark, tables_dir, **{k: v for k, v in params.items() if k in accepted})
+    return fn(spark, tables_dir, **_accepted(fn, params))
 
 
 def _csv_single(fn, sort_by=None):
@@ -86,9 +94,7 @@ def _quarantine(spark, tables_dir, out, params):
 
 def _stream(fn):
     def run(spark, tables_dir, out, params):
-        accepted = inspect.signature(fn).parameters
-        extra = {k: v for k, v in params.items() if k in accepted}
-        fn(spark, tables_dir, f"{out}/tables", f"{out}/_checkpoint", **extra)
+        fn(spark, tables_dir, f"{out}/tables", f"{out}/_checkpoint", **_accepted(fn, params))
     return run
 
 
@@ -122,10 +128,17 @@ for _module in (corpus, coverage, geo, tone, actors, graph, stats, feeds, increm
             JOBS[_name] = _parquet(_fn)
 
 
+# Parameters that take several values, separated by commas.
+LISTS = ("iso2",)
+
+
 def parse_params(items: list[str]) -> dict:
     out = {}
     for item in items:
         key, _, value = item.partition("=")
+        if "," in value or key in LISTS:
+            out[key] = [part for part in value.split(",") if part]
+            continue
         for cast in (int, float):
             try:
                 value = cast(value)

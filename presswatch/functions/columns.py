@@ -51,7 +51,8 @@ def matches_any(c: Column, patterns: tuple[str, ...] | list[str]) -> Column:
 
 def doc_tone(c: str | Column) -> Column:
     """The first comma field of a tone list as a double; null if absent or unparsable."""
-    return F.substring_index(_col(c), ",", 1).try_cast("double")
+    first = F.trim(F.substring_index(_col(c), ",", 1))
+    return F.when(first.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), first.try_cast("double"))
 
 
 def location_type(record: Column) -> Column:

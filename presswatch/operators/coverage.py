@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.functions import feed_time, share
-from presswatch.operators.joins import bounded_broadcast, distinct_domains
+from presswatch.operators.joins import distinct_domains
 
 
 def distinct_mentions(mentions: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def coverage_by_publisher_country(mentions: DataFrame, domains: DataFrame,
     """
     m = distinct_mentions(mentions).select("source", "doc_url", mention_day().alias("day"))
     per_source_day = topic_counts(flag_topic(m, topic_urls), ["source", "day"])
-    lookup = bounded_broadcast(distinct_domains(domains))
+    lookup = distinct_domains(domains)
     located = per_source_day.join(lookup, per_source_day["source"] == lookup["domain"], "left")
     cov = located.groupBy("fips", "country", "day").agg(
         F.sum("total_mentions").cast("bigint").alias("total_mentions"),
@@ -105,7 +105,7 @@ def coverage_by_publisher_country(mentions: DataFrame, domains: DataFrame,
 
 def locate_mentions(mentions: DataFrame, domains: DataFrame) -> DataFrame:
     m = distinct_mentions(mentions).select("event_id", "doc_url", "source", "mention_time")
-    lookup = bounded_broadcast(distinct_domains(domains))
+    lookup = distinct_domains(domains)
     return m.join(lookup, m["source"] == lookup["domain"], "left").select(
         "event_id", "doc_url", "source", "mention_time", "fips", "country")
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from presswatch.functions import share
-from presswatch.operators.joins import bounded_broadcast
 
 CROSSWALK_COLUMNS = ("fips", "iso2", "iso3", "country", "region")
 ENRICHED_COLUMNS = ("fips", "iso2", "country", "region", "day", "total_mentions", "topic_mentions", "share")
@@ -33,7 +32,7 @@ def country_crosswalk(country_list: DataFrame, fips_codes: DataFrame) -> DataFra
         .where(F.col("iso2").isNotNull())
         .distinct()
     )
-    pairs = codes.join(bounded_broadcast(countries), "iso2", "inner")
+    pairs = codes.join(countries, "iso2", "inner")
     best = pairs.groupBy("fips").agg(F.min(F.struct("iso2", "iso3", "country", "region")).alias("c"))
     return best.select("fips", "c.iso2", "c.iso3", "c.country", "c.region")
 
@@ -48,7 +47,7 @@ def country_indicators(crosswalk: DataFrame, hdi: DataFrame, epi: DataFrame) ->
     epi_k = (epi.select(F.upper(F.trim("iso3")).alias("k"), F.col("epi_score").alias("epi"), "gdp_per_capita")
              .groupBy("k").agg(F.max("epi").alias("epi"), F.max("gdp_per_capita").alias("gdp_per_capita")))
     keyed = per_iso2.withColumn("k", F.upper(F.trim("iso3")))
-    out = keyed.join(bounded_broadcast(hdi_k), "k", "left").join(bounded_broadcast(epi_k), "k", "left")
+    out = keyed.join(hdi_k, "k", "left").join(epi_k, "k", "left")
     return out.select("iso2", "iso3", "region", "hdi", "epi", "gdp_per_capita")
 
 
@@ -67,7 +66,7 @@ def enrich_country_days(coverage: DataFrame, crosswalk: DataFrame, iso2: list[st
 
     Excluding a region keeps the rows whose region is unknown.
     """
-    cw = bounded_broadcast(crosswalk.select("fips", "iso2", "country", "region"))
+    cw = crosswalk.select("fips", "iso2", "country", "region")
     rows = coverage.where(F.col("fips").isNotNull() & F.col("day").isNotNull()).select(
         "fips", "day", "total_mentions", "topic_mentions", "share")
     out = rows.join(cw, "fips", "inner")

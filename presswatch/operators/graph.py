@@ -13,6 +13,8 @@ per-round convergence count reaches the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 import sys
 
 from pyspark import cloudpickle
@@ -120,12 +122,12 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return _directed(edges).select(F.col("a").alias("actor")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(actor, component): component = smallest actor reachable, by min-label propagation."""
     work_root(edges.sparkSession)
     adj = _directed(edges).select("a", "b").checkpoint()
     labels = _nodes(edges).select("actor", F.col("actor").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = adj.join(labels.select(F.col("actor").alias("b"), F.col("component").alias("c")), "b").groupBy(
             F.col("a").alias("actor")).agg(F.min("c").alias("offer"))
         nxt = labels.join(offers, "actor", "left").select(
@@ -135,11 +137,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         changed = nxt.where("changed").count()
         labels = nxt.select("actor", "component")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
-def graph_diameter(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def graph_diameter(edges: DataFrame) -> DataFrame:
     """Longest shortest path (hops) over connected pairs, by multi-source breadth-first search.
 
     The visited set holds (source, node) pairs, bounded by the squared vocabulary size.
@@ -152,7 +153,7 @@ def graph_diameter(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     visited = frontier
     diameter = 0
     n_nodes = nodes.count()
-    for d in range(1, max_rounds + 1):
+    for d in count(1):
         step = frontier.join(adj, frontier["v"] == adj["a"]).select("s", F.col("b").alias("v")).distinct()
         step = step.join(visited, ["s", "v"], "left_anti").checkpoint()
         if step.count() == 0:
@@ -200,7 +201,7 @@ def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _local_moves(edges: DataFrame, adj: DataFrame, deg: DataFrame, assign: DataFrame, m: float,
-                 resolution: float, max_rounds: int) -> DataFrame:
+                 resolution: float) -> DataFrame:
     """Move actors to neighbouring communities while any single move raises modularity.
 
     Each round every actor proposes its best positive-gain move.  A hash-chosen
@@ -210,7 +211,7 @@ def _local_moves(edges: DataFrame, adj: DataFrame, deg: DataFrame, assign: DataF
     partition where no single move helps.
     """
     q = modularity(edges, assign, resolution, m)
-    for r in range(max_rounds):
+    for r in count():
         best = _best_moves(adj, deg, assign, m, resolution).checkpoint()
         if best.count() == 0:
             break
@@ -288,8 +289,7 @@ def _component_local_moves(m: float, resolution: float):
     return run
 
 
-def actor_communities(edges: DataFrame, resolution: float = 0.9, method: str = "components",
-                      max_rounds: int = 1000) -> DataFrame:
+def actor_communities(edges: DataFrame, resolution: float = 0.9, method: str = "components") -> DataFrame:
     """(actor, community, modularity): a connected, locally modularity-optimal partition.
 
     Local moving runs until no single actor can raise modularity; a community
@@ -309,7 +309,7 @@ def actor_communities(edges: DataFrame, resolution: float = 0.9, method: str = "
     if not m:
         return spark.createDataFrame([], "actor string, community string, modularity double")
     if method == "dataframe":
-        assign = _dataframe_communities(edges, resolution, m, max_rounds)
+        assign = _dataframe_communities(edges, resolution, m)
     else:
         comp = connected_components(edges)
         tagged = edges.join(comp.select(F.col("actor").alias("src"), "component"), "src")
@@ -321,12 +321,12 @@ def actor_communities(edges: DataFrame, resolution: float = 0.9, method: str = "
     return assign.join(names, "comm").select("actor", "community", F.lit(q).alias("modularity"))
 
 
-def _dataframe_communities(edges: DataFrame, resolution: float, m: float, max_rounds: int) -> DataFrame:
+def _dataframe_communities(edges: DataFrame, resolution: float, m: float) -> DataFrame:
     adj = _directed(edges).select("a", "b", F.col("weight").cast("double").alias("weight")).checkpoint()
     deg = adj.groupBy(F.col("a").alias("actor")).agg(F.sum("weight").alias("k")).checkpoint()
     assign = deg.select("actor", F.col("actor").alias("comm")).checkpoint()
-    for _ in range(max_rounds):
-        assign = _local_moves(edges, adj, deg, assign, m, resolution, max_rounds)
+    while True:
+        assign = _local_moves(edges, adj, deg, assign, m, resolution)
         a = assign.select(F.col("actor").alias("src"), F.col("comm").alias("cs"))
         b = assign.select(F.col("actor").alias("dst"), F.col("comm").alias("cd"))
         inner = edges.join(a, "src").join(b, "dst").where(F.col("cs") == F.col("cd")).select("src", "dst", "weight")
@@ -335,9 +335,8 @@ def _dataframe_communities(edges: DataFrame, resolution: float, m: float, max_ro
             "actor", "comm", F.coalesce("component", "actor").alias("part"))
         per = split.groupBy("comm").agg(F.count_distinct("part").alias("np"))
         if per.where("np > 1").count() == 0:
-            break
+            return assign
         assign = split.select("actor", F.col("part").alias("comm")).checkpoint()
-    return assign
 
 
 def actor_graph_nodes(edges: DataFrame, vocabulary: DataFrame, communities: DataFrame) -> DataFrame:

@@ -3,30 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup dimensions (publisher domains, country codes, indicators) are broadcast
-# only when a row count proves them small; beyond this bound the planner is left
-# to choose a shuffle join and adaptive execution re-plans with runtime sizes.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
-
-_ROW_COUNTS: dict[tuple[int, int], int] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting it under ``max_rows``.
-
-    Counts are remembered per session and plan (semantic hash), so a lookup
-    used by several joins of a job is counted once.
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    if _ROW_COUNTS[key] <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def distinct_domains(domains: DataFrame) -> DataFrame:
     """The distinct (domain, fips, country) rows of the publisher lookup."""
@@ -39,6 +15,6 @@ def locate_by_source(df: DataFrame, domains: DataFrame, source_col: str = "sourc
     Matching is exact and case-sensitive; unmatched rows stay once with null
     fips and country, and a host listed under two countries gives two rows.
     """
-    lookup = bounded_broadcast(distinct_domains(domains))
+    lookup = distinct_domains(domains)
     joined = df.join(lookup, df[source_col] == lookup["domain"], "left")
     return joined.drop(lookup["domain"])

@@ -57,7 +57,7 @@ def volume_histogram(rows: DataFrame, column: str = "total_mentions", bins: int
     j = vals.join(F.broadcast(rng), "_k")
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))
+        F.least(F.floor((F.col("v") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1, F.lit(bins)))
     per = j.select(b.alias("bin"), "lo", "hi").groupBy("bin", "lo", "hi").agg(F.count("*").alias("n"))
     w = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(width)
     return per.select(F.col("bin").cast("int"), (F.col("lo") + (F.col("bin") - 1) * w).alias("low"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.operators.coverage import distinct_mentions, event_countries, mention_day
-from presswatch.operators.joins import bounded_broadcast, distinct_domains
+from presswatch.operators.joins import distinct_domains
 
 
 def mention_tone(mentions: DataFrame, corpus: DataFrame, with_publisher_source: bool = False) -> DataFrame:
@@ -54,7 +54,7 @@ def tone_by_publisher_country(tone_rows_with_source: DataFrame, domains: DataFra
     """Mean tone per day and the article publisher's (fips, country), by the record's source."""
     per_source = tone_rows_with_source.groupBy("record_source", "day").agg(
         F.sum("tone").alias("s"), F.count("*").alias("c"))
-    lookup = bounded_broadcast(distinct_domains(domains))
+    lookup = distinct_domains(domains)
     located = per_source.join(lookup, per_source["record_source"] == lookup["domain"], "left")
     return located.groupBy("fips", "country", "day").agg(
         (F.sum("s") / F.sum("c")).alias("mean_tone"), F.sum("c").cast("bigint").alias("n"))

@@ -50,7 +50,7 @@ def metrics_table(t: Tables) -> DataFrame:
     publisher = pooled.select(F.lit("publisher").alias("viewpoint"), "iso2", F.col("pooled_share").alias("share"),
                               F.lit(None).cast("double").alias("median_tone"))
     ind = geo_ops.country_indicators(crosswalk(t), t.hdi, t.epi)
-    out = actor.unionByName(publisher).join(geo_ops.bounded_broadcast(ind.drop("iso3")), "iso2", "left")
+    out = actor.unionByName(publisher).join(ind.drop("iso3"), "iso2", "left")
     return out.select("viewpoint", "iso2", "region", "share", "median_tone", "hdi", "epi", "gdp_per_capita")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.operators import corpus as corpus_ops
-from presswatch.operators.joins import bounded_broadcast
 from presswatch.operators import tone as ops
 from presswatch.plans.geo import crosswalk, viewpoint_country_days
 from presswatch.plans.sql_parts import (
@@ -27,7 +26,7 @@ def country_tone_rows(t: Tables, topic: Topic = ENVIRONMENT) -> DataFrame:
     tone = ops.tone_by_actor_country(_tone_rows(t, topic), t.events)
     rows = tone.where(F.col("fips").isNotNull() & F.col("day").isNotNull())
     cw = crosswalk(t).select("fips", "iso2", "country", "region")
-    return rows.join(bounded_broadcast(cw), "fips", "inner")
+    return rows.join(cw, "fips", "inner")
 
 
 def mention_tone(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:

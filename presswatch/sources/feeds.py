@@ -37,7 +37,9 @@ DECIMAL_FIELDS = {
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-JUDGED_COLUMNS = ("file_name", "line_no", "kind", "fields", "reason")
+JUDGED_COLUMNS = ("file_name", "line_no", "line", "kind", "fields", "reason")
+# Integer fields that the parsed tables keep, which must fit 64 bits.
+KEPT_INTEGERS = {"gkg": (), "export": (0, 31, 59), "mentions": (0, 11)}
 
 
 def feed_kind(file_name: Column) -> Column:
@@ -55,7 +57,8 @@ def _numbers_ok(fields: Column, kind: str) -> Column:
     checks = [F.lit(True)]
     for p in INTEGER_FIELDS[kind]:
         v = _field(fields, p)
-        checks.append((v == "") | (v.rlike(INTEGER_RE) & v.try_cast("bigint").isNotNull()))
+        fits = v.try_cast("bigint").isNotNull() if p in KEPT_INTEGERS[kind] else F.lit(True)
+        checks.append((v == "") | (v.rlike(INTEGER_RE) & fits))
     for p in DECIMAL_FIELDS[kind]:
         v = _field(fields, p)
         checks.append((v == "") | (v.rlike(DECIMAL_RE) & v.try_cast("double").isNotNull()))
@@ -68,7 +71,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     One trailing carriage return is removed; then 'blank', 'field_count' and
     'bad_number' apply in that order, and files of another suffix get 'unknown_feed'.
     """
-    clean = F.regexp_replace(F.col("line"), "\r$", "")
+    clean = F.regexp_replace(F.col("line"), r"\r\z", "")
     kind = feed_kind(F.col("file_name"))
     fields = F.split(clean, "\t", -1)
     expected = F.lit(None).cast("int")
@@ -76,13 +79,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     for k, (_, n) in FEEDS.items():
         expected = F.when(kind == k, F.lit(n)).otherwise(expected)
         numbers = F.when(kind == k, _numbers_ok(F.col("fields"), k)).otherwise(numbers)
-    staged = lines.select("file_name", "line_no", kind.alias("kind"), clean.alias("clean"),
+    staged = lines.select("file_name", "line_no", "line", kind.alias("kind"), clean.alias("clean"),
                           fields.alias("fields"), expected.alias("expected"))
     reason = (F.when(F.col("kind").isNull(), F.lit("unknown_feed"))
               .when(F.col("clean") == "", F.lit("blank"))
               .when(F.size("fields") != F.col("expected"), F.lit("field_count"))
               .when(~numbers, F.lit("bad_number")))
-    return staged.select("file_name", "line_no", "kind", "fields", reason.alias("reason"))
+    return staged.select("file_name", "line_no", "line", "kind", "fields", reason.alias("reason"))
 
 
 def _text(pos: int) -> Column:
@@ -121,11 +124,11 @@ PARSERS = {"gkg": parse_gkg, "export": parse_events, "mentions": parse_mentions}
 
 
 def quarantine(judged: DataFrame, kind: str | None = None) -> DataFrame:
-    """Rejected lines with their reason (optionally of one kind)."""
+    """Rejected lines as they came, with their reason (optionally of one kind)."""
     bad = judged.where(F.col("reason").isNotNull())
     if kind is not None:
         bad = bad.where(F.col("kind") == kind)
-    return bad.select("file_name", "line_no", "kind", "reason")
+    return bad.select("file_name", "line_no", "kind", "reason", "line")
 
 
 def quarantine_summary(judged: DataFrame) -> DataFrame:
@@ -157,6 +160,6 @@ def read_feed_files(spark, paths) -> DataFrame:
     make an extra blank line.
     """
     raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.regexp_replace("value", "\n$", "").alias("text"))
+        F.col("_metadata.file_name").alias("file_name"), F.regexp_replace("value", r"\n\z", "").alias("text"))
     lines = raw.select("file_name", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "gkg_records",
@@ -91,13 +92,13 @@ LOOKUP_SCHEMAS = {
 
 
 def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A lookup from a header CSV/TSV file with its declared schema (no inference).
+    """A lookup from a header CSV/TSV file, its columns found by header name and cast to their declared types.
 
     Values such as 'NA' stay text; empty fields become null.
     """
     schema, sep = LOOKUP_SCHEMAS[name]
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("mode", "PERMISSIVE").csv(path))
+    rows = spark.read.option("header", True).option("sep", sep).csv(path)
+    return rows.select(*[F.col(column).try_cast(kind).alias(column) for column, kind in map(str.split, schema.split(", "))])
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
