@@ -43,13 +43,18 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of ``LEAD`` bytes, and of all runs of ``LENGTH`` bytes."""
+def lead_codes(data: np.ndarray) -> np.ndarray:
+    """Codes of all runs of ``LEAD`` bytes."""
     code, width = BYTE_CODES[data], 1
     while width < LEAD:
         code, width = combine(code[:-width], code[width:]), width * 2
-    wide = combine(code[:-LEAD], code[LEAD:])  # 64 bytes
-    return code, combine(wide[:len(data) - LENGTH + 1], wide[LENGTH - 2 * LEAD:])
+    return code
+
+
+def string_codes(code: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Codes of the strings of ``LENGTH`` bytes at the given starts, from the codes of their parts."""
+    end = start + LENGTH - 2 * LEAD
+    return combine(combine(code[start], code[start + LEAD]), combine(code[end], code[end + LEAD]))
 
 
 def suffixes(data: np.ndarray) -> np.ndarray:
@@ -58,18 +63,18 @@ def suffixes(data: np.ndarray) -> np.ndarray:
     The strings that start from ``first`` to ``last`` have their anchor at
     ``at``; ``around`` is a code of the text that they cover.
     """
-    code, strings = codes(data)
+    code, strings = lead_codes(data), len(data) - LENGTH + 1
     # The anchor is the place with the smallest code; of equals, the first.
     low = np.uint64(POSITION_BITS)
     least, width = (code >> low << low) | np.arange(len(code), dtype=np.uint64), 1
     while width * 2 <= PLACES:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
-    least = np.minimum(least[:len(strings)], least[PLACES - width:])
+    least = np.minimum(least[:strings], least[PLACES - width:])
     at = (least & np.uint64(2 ** POSITION_BITS - 1)).astype(np.int64)
     first = np.r_[0, 1 + np.flatnonzero(at[1:] != at[:-1])]
     last = np.r_[first[1:] - 1, len(at) - 1]
     place = (at[first] - first) * 128 + last - first
-    around = combine(combine(strings[first], strings[last]), place.astype(np.uint64))
+    around = combine(combine(string_codes(code, first), string_codes(code, last)), place.astype(np.uint64))
     return np.column_stack([code[at[first]].view(np.int64), around.view(np.int64), at[first], first, last])
 
 
@@ -211,8 +216,9 @@ def strings_alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [np.zeros((0, 7), np.int64)]
         for doc_id, first, piece in zip(batch["doc_id"], batch["first"], batch["piece"]):
             data = np.frombuffer(piece, np.uint8)
-            lead, around = (codes(form)[1].view(np.int64) for form in (data, data ^ 1))
-            start = first + np.arange(len(lead))
+            start = np.arange(len(data) - LENGTH + 1)
+            lead, around = (string_codes(lead_codes(form), start).view(np.int64) for form in (data, data ^ 1))
+            start += first
             parts.append(np.column_stack([lead, around, np.full(len(lead), doc_id), start, start, start, 0 * start]))
         yield frame_of(*parts)
 
