@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.session import work_root
+from presswatch.session import scratch_path, work_root
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +26,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a table in the shared work folder and read back.
+
+    Spark then knows its true size, and joins a small table without shuffling the other side.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def only_with(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
     """``docs`` without most rows whose doc_id is not in ``ids``, by a bitmap of fixed size.
 

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presswatch.llm.common import written
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn del em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
@@ -195,9 +197,14 @@ def extract(pages: DataFrame, share: float = 0.5, least_pages: int = 5) -> DataF
             yield pd.Series([main_text(h or "", m, frozenset(t if t is not None else ()))
                              for h, m, t in zip(html, model, template)], dtype=object)
 
-    model = (usable.groupBy("host").agg(F.count("*").alias("host_pages"), F.min_by("html", F.xxhash64("html")).alias("html"))
-             .where(F.col("host_pages") >= least_pages).select("host", "host_pages", models("html").alias("model")))
-    template = (usable.join(model, "host").select("host", "host_pages", "model", F.explode(same("html", "model")).alias("box"))
-                .groupBy("host", "host_pages", "model", "box").count().where(F.col("count") > share * F.col("host_pages"))
-                .groupBy("host", "model").agg(F.collect_list("box").alias("template")))
+    # Templates are small beside the pages; as tables of known size they reach the pages, not the other way round.
+    model = written(usable.groupBy("host")
+                    .agg(F.count("*").alias("host_pages"), F.min_by("html", F.xxhash64("html")).alias("html"))
+                    .where(F.col("host_pages") >= least_pages)
+                    .select("host", "host_pages", models("html").alias("model")))
+    template = written(usable.join(model, "host")
+                       .select("host", "host_pages", "model", F.explode(same("html", "model")).alias("box"))
+                       .groupBy("host", "host_pages", "model", "box").count()
+                       .where(F.col("count") > share * F.col("host_pages"))
+                       .groupBy("host", "model").agg(F.collect_list("box").alias("template")))
     return rows.join(template, "host", "left").select("page", texts("html", "model", "template").alias("text"))
