@@ -1,7 +1,7 @@
 """Command line for the batch jobs, for ``spark-submit``.
 
     spark-submit --py-files presswatch.zip bin/presswatch_job.py JOB \\
-        --input TABLES_DIR --output OUT_DIR [--topic environment|FILE.json|JSON] [--param key=value ...]
+        --input TABLES_DIR --output OUT_DIR [--topic environment|FILE.json|JSON] [--corpus DIR] [--param key=value ...]
 
 Each job reads the feed tables in TABLES_DIR (one ``<table>.parquet`` each) and
 writes its result under OUT_DIR.  Streaming jobs keep their tables and their
@@ -23,12 +23,14 @@ from presswatch.session import build_session
 from presswatch.sources import sinks
 from presswatch.sources.tables import Tables
 from presswatch.streaming import jobs as stream_jobs
-from presswatch.topic import resolve_topic
+from presswatch.topic import StoredCorpus, resolve_topic
 
 
 def _accepted(fn: Callable, params: dict) -> dict:
     """The parameters for ``fn``; an error if it does not take one, rather than a result that ignores it."""
     known = inspect.signature(fn).parameters
+    if isinstance(params.get("topic"), StoredCorpus) and ("topic" not in known or known["topic"].annotation == "Topic"):
+        raise ValueError(f"{fn.__name__} does not start from a stored corpus")
     unknown = [k for k in params if k not in known and not (k == "topic" and params[k] == resolve_topic(None))]
     if unknown:
         raise ValueError(f"{fn.__name__} takes no parameter {', '.join(unknown)}")
@@ -157,11 +159,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", required=True, help="folder to write the result under")
     parser.add_argument("--topic", default="environment", help="topic name, JSON object or JSON file")
+    parser.add_argument("--corpus", help="a stored strict corpus to start from, in place of a topic")
     parser.add_argument("--param", action="append", default=[], help="job parameter key=value")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"presswatch-{args.job}", args.master)
-    params = {"topic": resolve_topic(args.topic), **parse_params(args.param)}
+    params = {"topic": StoredCorpus(args.corpus) if args.corpus else resolve_topic(args.topic), **parse_params(args.param)}
     JOBS[args.job](spark, args.input, args.output, params)
 
 

@@ -2,8 +2,8 @@
 
 All three actor kinds are unnested in one pass as (kind, actor) pairs and
 counted in one aggregation, so the corpus is scanned once rather than per kind.
-Per-group top-k uses a rank filter next to the window, which Spark turns into a
-map-side group limit, so only k rows per kind and partition are shuffled.
+Long rankings are cut in two steps, within shares of a kind's names and then within the
+kind, so that no task sorts all names of a kind.
 """
 
 from __future__ import annotations
@@ -56,7 +56,10 @@ def top_per_group(counts: DataFrame, group: list[str], k: int, name_col: str = "
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def top_actors(counts: DataFrame, k: int = 10000) -> DataFrame:
+def top_actors(counts: DataFrame, k: int = 10000, shares: int = 64) -> DataFrame:
+    """The first k actors of each kind; each of ``shares`` parts of a kind gives at most k to the final ranking."""
+    part = F.pmod(F.xxhash64("actor"), F.lit(shares))
+    counts = top_per_group(counts.withColumn("part", part), ["kind", "part"], k).drop("part", "rank")
     return top_per_group(counts, ["kind"], k).select("kind", "rank", "actor", "n")
 
 

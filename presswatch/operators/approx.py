@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # percentile_approx keeps a mergeable quantile summary per group; a relative rank
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 
 
-def approx_median(rows: DataFrame, group: list[str], column: str, alias: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(*group).agg(
-        F.percentile_approx(column, 0.5, ACCURACY).alias(alias))
+def approx_median_of(column: str) -> Column:
+    """The approximate median of a column's values, nulls left out."""
+    return F.percentile_approx(column, 0.5, ACCURACY)
 
 
 def heavy_hitters(counts_input: DataFrame, support: float = 0.00075) -> DataFrame:

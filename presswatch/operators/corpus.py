@@ -103,14 +103,15 @@ def strict_topic_urls(gkg: DataFrame, topic: Topic) -> DataFrame:
 
 def strict_urls(corpus: DataFrame) -> DataFrame:
     """The distinct article URLs of a corpus, flagged ``is_topic``."""
+    # Grouped by the length too, the URLs are dealt anew for a join, where Spark can then split a hot URL.
     return (
-        corpus.select("doc_url").where(F.col("doc_url").isNotNull()).distinct()
-        .withColumn("is_topic", F.lit(True))
+        corpus.select("doc_url", F.length("doc_url").alias("_length")).where(F.col("doc_url").isNotNull()).distinct()
+        .select("doc_url", F.lit(True).alias("is_topic"))
     )
 
 
 def theme_scores(gkg: DataFrame, topic: Topic) -> DataFrame:
-    return strict_corpus(gkg, topic).select("record_id", "topic_themes", "lead_themes")
+    return strict_corpus(gkg, topic, ("record_id", "topic_themes", "lead_themes"))
 
 
 def _count_equal(arr: str, value: str):
@@ -179,6 +180,19 @@ def located_broad_corpus(gkg: DataFrame, domains: DataFrame, topic: Topic) -> Da
     )
 
 
+def located_broad_urls(gkg: DataFrame, domains: DataFrame, topic: Topic) -> DataFrame:
+    """(doc_url, fips, country) of the broad corpus; only sources, URLs and themes are read."""
+    urls = broad_filter(gkg.select("source", "doc_url", "themes"), topic).where(
+        F.col("doc_url").isNotNull()).select("source", "doc_url").distinct()
+    return locate_by_source(urls, domains).select("doc_url", "fips", "country")
+
+
+def topic_event_ids(mentions: DataFrame, gkg: DataFrame, topic: Topic) -> DataFrame:
+    """Event ids of the mentions whose article is in the broad corpus."""
+    urls = broad_filter(gkg.select("doc_url", "themes"), topic).select("doc_url")
+    return mentions.select("event_id", "doc_url").join(urls, "doc_url", "left_semi").select("event_id")
+
+
 def topic_mentions(mentions: DataFrame, located_corpus: DataFrame) -> DataFrame:
     """Distinct mentions whose article is in the corpus, once per publisher (fips, country)."""
     triples = located_corpus.select("doc_url", "fips", "country").where(

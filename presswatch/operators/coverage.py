@@ -5,8 +5,7 @@ Plan shape for the actor viewpoint (the largest job):
 1. ``distinct()`` over the full mention rows.  Partial aggregation runs before the
    shuffle, so a group of repeated rows collapses map-side however large it is.
 2. A left join to the distinct topic URLs flags each mention (one shuffle on the
-   URL; the URL side is already grouped on it).  Adaptive execution splits a hot
-   URL partition.
+   URL).  Adaptive execution splits a hot URL partition.
 3. Counts are pre-aggregated per (event_id, day) *before* the join to the event
    countries, so a heavily mentioned event becomes one row per day and the event
    join runs on aggregated data, not on mentions.
@@ -32,16 +31,11 @@ def mention_day(col: str = "mention_time"):
 
 
 def event_countries(events: DataFrame) -> DataFrame:
-    """(event_id, fips) for the distinct actor geo countries of each event; null is a value.
-
-    Events sharing an id are copies, so the distinct projected rows are one per
-    event; the set of the two codes is then unnested row-locally.
-    """
-    one = events.select("event_id", "actor1_geo_country", "actor2_geo_country").distinct()
-    return one.select(
+    """(event_id, fips) for the distinct actor geo countries of each event; null is a value."""
+    return events.select(
         "event_id",
         F.explode(F.array_distinct(F.array("actor1_geo_country", "actor2_geo_country"))).alias("fips"),
-    )
+    ).distinct()
 
 
 def flag_topic(mentions: DataFrame, topic_urls: DataFrame) -> DataFrame:

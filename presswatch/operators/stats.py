@@ -10,9 +10,9 @@ groups over tasks and no group grows with the feed size.
 from __future__ import annotations
 
 import sys
-
 import zlib
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -101,35 +101,90 @@ def long_fit_rows(metrics: DataFrame) -> DataFrame:
     return both.select("viewpoint", "metric", "indicator", F.explode("scopes").alias("scope"), "iso2", "x", "y")
 
 
-def huber_fit(x: np.ndarray, y: np.ndarray, iters: int = 200, tol: float = 1e-12):
-    """Huber M-estimate of y = a + b x by IRLS with scale median(|r|)/0.6745; vectorised over rows.
+def least_squares(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted least-squares line (a, b) of every row."""
+    total = w.sum(1)
+    mx, my = (w * x).sum(1) / total, (w * y).sum(1) / total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        b = (w * (x - mx[:, None]) * (y - my[:, None])).sum(1) / (w * (x - mx[:, None]) ** 2).sum(1)
+    return my - b * mx, b
+
+
+def residuals(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return y - a[:, None] - b[:, None] * x
+
 
-    x and y are (R, n) arrays (R resamples of n points); returns (a, b) arrays of length R.
+def solved_line(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line at which the Huber equations hold if every point keeps its side: outlying above, outlying below or near.
+
+    The scale is a middle residual, so with the sides fixed it is linear in a and b, as the equations are.
     """
-    x = np.atleast_2d(x).astype(float)
-    y = np.atleast_2d(y).astype(float)
-    w = np.ones_like(x)
-    a = b = None
-    for _ in range(iters):
-        sw = w.sum(1)
-        mx = (w * x).sum(1) / sw
-        my = (w * y).sum(1) / sw
-        sxx = (w * (x - mx[:, None]) ** 2).sum(1)
-        sxy = (w * (x - mx[:, None]) * (y - my[:, None])).sum(1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            nb = np.where(sxx > 0, sxy / sxx, np.nan)
-        na = my - nb * mx
-        r = y - (na[:, None] + nb[:, None] * x)
-        s = np.median(np.abs(r), axis=1) / MAD_SCALE
+    r = residuals(x, y, a, b)
+    middle = np.argsort(np.abs(r), axis=1)[:, [(x.shape[1] - 1) // 2, x.shape[1] // 2]]
+    side = np.sign(r)
+    of_y, of_a, of_b = (np.take_along_axis(side * v, middle, 1).mean(1) / MAD_SCALE for v in (y, -np.ones_like(x), -x))
+    outlying = np.abs(r) > HUBER_T * (of_y + of_a * a + of_b * b)[:, None]
+
+    def equation(weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        near, far = np.where(outlying, 0, weight), HUBER_T * np.where(outlying, side * weight, 0).sum(1)
+        return (near * y).sum(1) + far * of_y, far * of_a - near.sum(1), far * of_b - (near * x).sum(1)
+
+    (c1, a1, b1), (c2, a2, b2) = equation(np.ones_like(x)), equation(x)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        det = a1 * b2 - a2 * b1
+        return (c2 * b1 - c1 * b2) / det, (c1 * a2 - c2 * a1) / det
+
+
+def is_solution(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    r = residuals(x, y, a, b)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        pull = np.clip(r * MAD_SCALE / np.median(np.abs(r), axis=1)[:, None], -HUBER_T, HUBER_T)
+        return np.isfinite(a) & (np.maximum(np.abs(pull.sum(1)), np.abs((pull * x).sum(1))) < 1e-10 * x.shape[1])
+
+
+def line_of_half(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, exact): the line through the nearer half of the points, if they lie on one."""
+    half = np.argsort(np.abs(residuals(x, y, a, b)), axis=1)[:, :x.shape[1] // 2 + 1]
+    x, y = np.take_along_axis(x, half, 1), np.take_along_axis(y, half, 1)
+    a, b = least_squares(x, y, np.ones_like(x))
+    return a, b, np.abs(residuals(x, y, a, b)).max(1) < 1e-9
+
+
+def huber_fit(x: np.ndarray, y: np.ndarray, steps: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """Huber M-estimate (a, b) of y = a + b x for every row, with scale median(|r|)/0.6745 at the solution.
+
+    x and y have shape (fits, points), and x is not constant.  Reweighted least squares leads to the
+    neighbourhood of the solution; from ``steps`` steps on, the equations are also
+    solved outright, and a fit ends when they hold.  It ends too when more than half of its points lie on the line.
+    """
+    x, y = np.atleast_2d(x).astype(float), np.atleast_2d(y).astype(float)
+    x0, y0, x_size, y_size = x.mean(1), y.mean(1), x.std(1), y.std(1)
+    y_size = np.where(y_size > 0, y_size, 1.0)
+    x, y = (x - x0[:, None]) / x_size[:, None], (y - y0[:, None]) / y_size[:, None]
+    found = np.zeros((2, len(x)))
+    left, w = np.arange(len(x)), np.ones_like(x)
+    for step in count(1):
+        u, v = x[left], y[left]
+        a, b = least_squares(u, v, w)
+        if not np.isfinite(a).all():
+            raise ArithmeticError("a robust fit diverges")
+        scale = np.median(np.abs(residuals(u, v, a, b)), axis=1) / MAD_SCALE
         with np.errstate(divide="ignore", invalid="ignore"):
-            u = np.abs(r) / s[:, None]
-            nw = np.where(u <= HUBER_T, 1.0, HUBER_T / u)
-        nw = np.where((s > 0)[:, None], nw, 1.0)
-        done = a is not None and np.nanmax(np.abs(np.concatenate([na - a, nb - b]))) < tol
-        a, b, w = na, nb, nw
-        if done:
+            w = np.fmin(1.0, HUBER_T * scale[:, None] / np.abs(residuals(u, v, a, b)))
+        done = scale < 1e-9
+        if step >= steps:
+            half_a, half_b, exact = line_of_half(u, v, a, b)
+            exact &= ~done & (scale < 0.01)
+            solved_a, solved_b = solved_line(u, v, a, b)
+            solved = is_solution(u, v, solved_a, solved_b) & ~done & ~exact
+            a, b = np.select([exact, solved], [half_a, solved_a], a), np.select([exact, solved], [half_b, solved_b], b)
+            done |= exact | solved
+        found[:, left[done]] = a[done], b[done]
+        left, w = left[~done], w[~done]
+        if not len(left):
             break
-    return a, b
+    slope = found[1] * y_size / x_size
+    return y0 + found[0] * y_size - slope * x0, slope
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -161,7 +216,7 @@ def _band_group(resamples: int, grid: int, seed: int):
         idx = rng.integers(0, n, size=(resamples, n))
         xa, ya = x[idx], y[idx]
         ok = np.ptp(xa, axis=1) > 0
-        a, b = huber_fit(xa[ok], ya[ok], iters=100, tol=1e-9)
+        a, b = huber_fit(xa[ok], ya[ok])
         gx = np.linspace(x.min(), x.max(), grid)
         lines = a[:, None] + b[:, None] * gx[None, :]
         lines = lines[np.isfinite(lines).all(axis=1)]

@@ -7,7 +7,7 @@ twice.  Means are pre-aggregated as (sum, count) before any fan-out join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswatch.operators.coverage import distinct_mentions, event_countries, mention_day
@@ -27,9 +27,18 @@ def mention_tone(mentions: DataFrame, corpus: DataFrame, with_publisher_source:
 
 
 def daily_median_tone(tone_rows: DataFrame) -> DataFrame:
-    """Exact median tone per mention day, rounded to 2 places with ties to even."""
-    return tone_rows.where(F.col("day").isNotNull()).groupBy("day").agg(
-        F.bround(F.median("tone"), 2).alias("median_tone"))
+    """Exact median tone per mention day, rounded to 2 places with ties to even.
+
+    Equal tones are counted before the shuffle; the median is read off the running counts.
+    """
+    counts = tone_rows.where(F.col("day").isNotNull()).groupBy("day", "tone").agg(F.count("*").alias("n"))
+    day = Window.partitionBy("day")
+    running = counts.select("day", "tone", F.sum("n").over(day.orderBy("tone")).alias("up_to"),
+                            F.sum("n").over(day).alias("total"))
+    # The two middle places are the same for an odd total.
+    low, high = (F.min(F.when(F.col("up_to") >= place, F.col("tone")))
+                 for place in (F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1))
+    return running.groupBy("day").agg(F.bround(low * 0.5 + high * 0.5, 2).alias("median_tone"))
 
 
 def daily_mean_tone(tone_rows: DataFrame) -> DataFrame:

@@ -6,70 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.operators import actors as ops
-from presswatch.operators import corpus as corpus_ops
-from presswatch.operators import coverage as cov_ops
-from presswatch.plans.geo import world_topic_share
+from presswatch.plans.geo import share_peaks
+from presswatch.plans.inputs import strict_corpus
 from presswatch.plans.sql_parts import MENTIONS_CTE, sql_items, strict_cte, with_ctes
-from presswatch.plans.tone import TONE_ROWS_CTE
-from presswatch.plans.tone import daily_mean_tone
-from presswatch.operators import tone as tone_ops
+from presswatch.plans.tone import TONE_ROWS_CTE, tone_peaks
 from presswatch.operators.corpus import ACTOR_COLUMNS
 from presswatch.sources.tables import Tables
-from presswatch.topic import ENVIRONMENT, Topic
+from presswatch.topic import ENVIRONMENT, AnyCorpus
 
 
-def _corpus(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
-    return corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic, ACTOR_COLUMNS)
+def _corpus(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
+    return strict_corpus(Tables(spark, tables_dir), topic, ACTOR_COLUMNS)
 
 
 def actor_counts(spark: SparkSession, tables_dir: str, kinds=("person", "organization", "location"),
-                 topic: Topic = ENVIRONMENT) -> DataFrame:
+                 topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """How often each person, organization or raw location record is named."""
     return ops.actor_counts(_corpus(spark, tables_dir, topic), kinds)
 
 
-def top_actors(spark: SparkSession, tables_dir: str, k: int = 10000, topic: Topic = ENVIRONMENT) -> DataFrame:
+def top_actors(spark: SparkSession, tables_dir: str, k: int = 10000, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """The top k actors of each kind, ranked by count then name."""
     return ops.top_actors(ops.actor_counts(_corpus(spark, tables_dir, topic)), k)
 
 
-def daily_actor_counts(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def daily_actor_counts(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Actor occurrences per publication day."""
     return ops.daily_actor_counts(_corpus(spark, tables_dir, topic))
 
 
 def daily_top_actors(spark: SparkSession, tables_dir: str, max_rank: int = 99,
-                     topic: Topic = ENVIRONMENT) -> DataFrame:
+                     topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Per day and kind, the actors ranked at most max_rank, ties kept."""
     return ops.daily_top_actors(ops.daily_actor_counts(_corpus(spark, tables_dir, topic)), max_rank)
 
 
-def country_name_counts(spark: SparkSession, tables_dir: str, by_day: bool = False) -> DataFrame:
+def country_name_counts(spark: SparkSession, tables_dir: str, by_day: bool = False,
+                        topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Country-type location records counted by name."""
-    return ops.country_name_counts(_corpus(spark, tables_dir), by_day).select("name", "day", "n")
+    return ops.country_name_counts(_corpus(spark, tables_dir, topic), by_day).select("name", "day", "n")
 
 
-def city_counts(spark: SparkSession, tables_dir: str, by_day: bool = False) -> DataFrame:
+def city_counts(spark: SparkSession, tables_dir: str, by_day: bool = False,
+                        topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """City-type location records counted by city name."""
-    return ops.city_counts(_corpus(spark, tables_dir), by_day).select("city", "day", "n")
+    return ops.city_counts(_corpus(spark, tables_dir, topic), by_day).select("city", "day", "n")
 
 
-def actor_digest(spark: SparkSession, tables_dir: str, k: int = 20, day=None) -> DataFrame:
+def actor_digest(spark: SparkSession, tables_dir: str, k: int = 20, day=None,
+                 topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Top k persons, organizations, countries and cities (the word-cloud data)."""
-    return ops.actor_digest(_corpus(spark, tables_dir), k, day)
+    return ops.actor_digest(_corpus(spark, tables_dir, topic), k, day)
+
+
+def peak_days(spark: SparkSession, tables_dir: str, days_from: str = "tone", threshold: float = 0.3,
+              topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
+    """(day, label) of the days of unusual topic tone, or of those whose world topic share exceeds ``threshold``."""
+    if days_from == "tone":
+        return tone_peaks(spark, tables_dir, topic=topic).select("day", "label")
+    if days_from == "share":
+        return share_peaks(spark, tables_dir, threshold, topic).select("day", F.lit("share").alias("label"))
+    raise ValueError("days_from must be 'tone' or 'share'")
 
 
 def peak_day_actors(spark: SparkSession, tables_dir: str, k: int = 20, days_from: str = "tone",
-                    threshold: float = 0.3) -> DataFrame:
+                    threshold: float = 0.3, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """The top actors and places of each tone-peak (or share-peak) day."""
-    if days_from == "tone":
-        peaks = tone_ops.tone_peaks(daily_mean_tone(spark, tables_dir)).select("day", "label")
-    elif days_from == "share":
-        peaks = cov_ops.share_peaks(world_topic_share(spark, tables_dir), threshold).select(
-            "day", F.lit("share").alias("label"))
-    else:
-        raise ValueError("days_from must be 'tone' or 'share'")
-    return ops.peak_day_actors(_corpus(spark, tables_dir), peaks, k)
+    peaks = peak_days(spark, tables_dir, days_from, threshold, topic)
+    return ops.peak_day_actors(_corpus(spark, tables_dir, topic), peaks, k)
 
 
 def event_actor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +87,7 @@ def watchlist_names(top: DataFrame, k: int = 50) -> list[str]:
     return sorted({r["actor"] for r in rows})
 
 
-def watchlist_documents(spark: SparkSession, tables_dir: str, k: int = 50, topic: Topic = ENVIRONMENT) -> DataFrame:
+def watchlist_documents(spark: SparkSession, tables_dir: str, k: int = 50, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Strict records naming any top-k person or organization, matched by substring."""
     corpus = _corpus(spark, tables_dir, topic)
     names = watchlist_names(ops.top_actors(ops.actor_counts(corpus, ("person", "organization")), k), k)

@@ -58,14 +58,13 @@ def build_topic_corpus(spark: SparkSession, tables_dir: str, topic: Topic = ENVI
 def topic_mentions(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
     """Mentions whose article is in the broad corpus, with the article publisher's country."""
     t = Tables(spark, tables_dir)
-    return ops.topic_mentions(t.mentions, ops.located_broad_corpus(t.gkg, t.domains, topic))
+    return ops.topic_mentions(t.mentions, ops.located_broad_urls(t.gkg, t.domains, topic))
 
 
 def topic_events(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
     """Events with at least one topic mention."""
     t = Tables(spark, tables_dir)
-    tm = ops.topic_mentions(t.mentions, ops.located_broad_corpus(t.gkg, t.domains, topic))
-    return ops.topic_events(t.events, tm)
+    return ops.topic_events(t.events, ops.topic_event_ids(t.mentions, t.gkg, topic))
 
 
 def publisher_topic_share(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as ops
+from presswatch.plans.inputs import topic_urls
 from presswatch.plans.sql_parts import (
     COV_ACTOR_CTE, COV_PUBLISHER_CTE, DOMAINS_CTE, EVENT_COUNTRIES_CTE, FLAGGED_CTE, MENTIONS_CTE,
     TOPIC_URLS_CTE, sql_day, strict_cte, with_ctes,
 )
 from presswatch.sources.tables import Tables
-from presswatch.topic import ENVIRONMENT, Topic
-
-
-def topic_urls(t: Tables, topic: Topic) -> DataFrame:
-    return corpus_ops.strict_topic_urls(t.gkg, topic)
+from presswatch.topic import ENVIRONMENT, AnyCorpus
 
 
 def event_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +25,7 @@ def attributed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.attributed_mentions(t.mentions, t.events)
 
 
-def flag_topic_mentions(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def flag_topic_mentions(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Each distinct mention marked topic or not by its article URL."""
     t = Tables(spark, tables_dir)
     return ops.flag_topic_mentions(t.mentions, topic_urls(t, topic))
@@ -41,20 +37,20 @@ def locate_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.locate_mentions(t.mentions, t.domains)
 
 
-def coverage_by_actor_country(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def coverage_by_actor_country(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """All and topic mentions per actor country and mention day, with the share."""
     t = Tables(spark, tables_dir)
     return ops.coverage_by_actor_country(t.mentions, t.events, topic_urls(t, topic))
 
 
 def coverage_by_publisher_country(spark: SparkSession, tables_dir: str,
-                                  topic: Topic = ENVIRONMENT) -> DataFrame:
+                                  topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """All and topic mentions per publisher country and mention day, with the share."""
     t = Tables(spark, tables_dir)
     return ops.coverage_by_publisher_country(t.mentions, t.domains, topic_urls(t, topic))
 
 
-def overall_topic_share(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def overall_topic_share(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """The share of all mentions over the whole period whose article is in the strict corpus."""
     t = Tables(spark, tables_dir)
     return ops.overall_topic_share(t.mentions, topic_urls(t, topic))

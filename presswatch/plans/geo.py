@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presswatch.operators import coverage as cov_ops
 from presswatch.operators import geo as ops
-from presswatch.plans.coverage import topic_urls
+from presswatch.plans.inputs import topic_urls
 from presswatch.plans.sql_parts import (
     CROSSWALK_CTE, actor_ctes, both_ctes, publisher_ctes, trimmed_cte, with_ctes,
 )
 from presswatch.sources.tables import Tables
-from presswatch.topic import ENVIRONMENT, Topic
+from presswatch.topic import ENVIRONMENT, AnyCorpus
 
 
 def crosswalk(t: Tables) -> DataFrame:
     return ops.country_crosswalk(t.country_list, t.fips_codes)
 
 
-def viewpoint_country_days(t: Tables, viewpoint: str = "actor", topic: Topic = ENVIRONMENT,
+def viewpoint_country_days(t: Tables, viewpoint: str = "actor", topic: AnyCorpus = ENVIRONMENT,
                            iso2: list[str] | None = None, region: str | None = None,
                            exclude_region: str | None = None) -> DataFrame:
     """Coverage of one viewpoint ('actor': countries talked about; 'publisher': publishing)."""
@@ -33,7 +33,7 @@ def viewpoint_country_days(t: Tables, viewpoint: str = "actor", topic: Topic = E
 
 
 def viewpoint_rows(t: Tables, viewpoint: str = "actor", trimmed: bool = False, q: float = 0.05,
-                   region: str | None = None, topic: Topic = ENVIRONMENT) -> DataFrame:
+                   region: str | None = None, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     rows = viewpoint_country_days(t, viewpoint, topic)
     if trimmed:
         rows = ops.trim_low_volume(rows, q)
@@ -55,51 +55,57 @@ def country_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_country_days(spark: SparkSession, tables_dir: str, viewpoint: str = "actor",
                         iso2: list[str] | None = None, region: str | None = None,
-                        exclude_region: str | None = None) -> DataFrame:
+                        exclude_region: str | None = None,
+                        topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Country-day coverage with ISO2, name and region; unknown countries dropped."""
-    return viewpoint_country_days(Tables(spark, tables_dir), viewpoint, ENVIRONMENT, iso2, region, exclude_region)
+    return viewpoint_country_days(Tables(spark, tables_dir), viewpoint, topic, iso2, region, exclude_region)
 
 
-def trim_low_volume(spark: SparkSession, tables_dir: str, viewpoint: str = "actor", q: float = 0.05) -> DataFrame:
+def trim_low_volume(spark: SparkSession, tables_dir: str, viewpoint: str = "actor", q: float = 0.05,
+                    topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Enriched country-days above the global q-quantile of total mentions."""
-    return viewpoint_rows(Tables(spark, tables_dir), viewpoint, trimmed=True, q=q)
+    return viewpoint_rows(Tables(spark, tables_dir), viewpoint, trimmed=True, q=q, topic=topic)
 
 
 def country_median_share(spark: SparkSession, tables_dir: str, viewpoint: str = "actor",
-                         trimmed: bool = False, region: str | None = None) -> DataFrame:
+                         trimmed: bool = False, region: str | None = None,
+                         topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Per ISO2: median daily share and median daily counts (the coverage map's data)."""
-    rows = viewpoint_rows(Tables(spark, tables_dir), viewpoint, trimmed, region=region)
+    rows = viewpoint_rows(Tables(spark, tables_dir), viewpoint, trimmed, region=region, topic=topic)
     return ops.country_median_share(rows)
 
 
 def country_pooled_share(spark: SparkSession, tables_dir: str, viewpoint: str = "actor",
-                         trimmed: bool = False) -> DataFrame:
+                         trimmed: bool = False, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Per ISO2: summed topic mentions over summed total mentions."""
-    return ops.country_pooled_share(viewpoint_rows(Tables(spark, tables_dir), viewpoint, trimmed))
+    return ops.country_pooled_share(viewpoint_rows(Tables(spark, tables_dir), viewpoint, trimmed, topic=topic))
 
 
 def top_countries(spark: SparkSession, tables_dir: str, k: int = 10, viewpoint: str = "actor",
-                  trimmed: bool = False) -> DataFrame:
+                  trimmed: bool = False, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """The k countries with the most mentions and their pooled share."""
-    return ops.top_countries(country_pooled_share(spark, tables_dir, viewpoint, trimmed), k)
+    return ops.top_countries(country_pooled_share(spark, tables_dir, viewpoint, trimmed, topic), k)
 
 
-def compare_viewpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_viewpoints(spark: SparkSession, tables_dir: str,
+                       topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Each country's share as talked about beside its share as publisher."""
     t = Tables(spark, tables_dir)
-    about = ops.country_median_share(viewpoint_rows(t, "actor"))
-    published = ops.country_median_share(viewpoint_rows(t, "publisher"))
+    about = ops.country_median_share(viewpoint_rows(t, "actor", topic=topic))
+    published = ops.country_median_share(viewpoint_rows(t, "publisher", topic=topic))
     return ops.compare_viewpoints(about, published)
 
 
-def world_topic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def world_topic_share(spark: SparkSession, tables_dir: str,
+                      topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """World daily topic share from the trimmed actor-viewpoint country-days."""
-    return cov_ops.world_share(viewpoint_rows(Tables(spark, tables_dir), "actor", trimmed=True))
+    return cov_ops.world_share(viewpoint_rows(Tables(spark, tables_dir), "actor", trimmed=True, topic=topic))
 
 
-def share_peaks(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+def share_peaks(spark: SparkSession, tables_dir: str, threshold: float = 0.3,
+                topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Days whose world topic share exceeds ``threshold``, highest first."""
-    return cov_ops.share_peaks(world_topic_share(spark, tables_dir), threshold)
+    return cov_ops.share_peaks(world_topic_share(spark, tables_dir, topic), threshold)
 
 
 COUNTRY_CROSSWALK_SQL = with_ctes(CROSSWALK_CTE) + "SELECT * FROM cw"

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import graph as ops
+from presswatch.plans.inputs import strict_corpus
 from presswatch.plans.sql_parts import sql_items, strict_cte, with_ctes
 from presswatch.operators.corpus import GRAPH_COLUMNS
 from presswatch.sources.tables import Tables
-from presswatch.topic import ENVIRONMENT, Topic
+from presswatch.topic import ENVIRONMENT, AnyCorpus
 
 
 @dataclass
@@ -23,69 +23,71 @@ class ActorGraph:
 
 
 def build_graph_inputs(spark: SparkSession, tables_dir: str, k: int = 25, min_items: int = 2,
-                       require_both: bool = True, topic: Topic = ENVIRONMENT) -> ActorGraph:
-    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, topic, GRAPH_COLUMNS)
+                       require_both: bool = True, topic: AnyCorpus = ENVIRONMENT) -> ActorGraph:
+    corpus = strict_corpus(Tables(spark, tables_dir), topic, GRAPH_COLUMNS)
     chosen = ops.chosen_keys(corpus, k)
     persons, orgs = ops.key_lists(chosen)
     baskets = ops.basket_items(corpus, persons, orgs, min_items, require_both)
     return ActorGraph(chosen, ops.actor_vocabulary(chosen), baskets, sorted(set(persons) | set(orgs)))
 
 
-def _edges(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
-    g = build_graph_inputs(spark, tables_dir, k)
+def _edges(spark: SparkSession, tables_dir: str, k: int = 25, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
+    g = build_graph_inputs(spark, tables_dir, k, topic=topic)
     return ops.cooccurrence_edges(g.baskets)
 
 
-def actor_vocabulary(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+def actor_vocabulary(spark: SparkSession, tables_dir: str, k: int = 25, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """The graph's nodes: top k persons and top k organizations by normalized key."""
-    corpus = corpus_ops.strict_corpus(Tables(spark, tables_dir).gkg, ENVIRONMENT, GRAPH_COLUMNS)
+    corpus = strict_corpus(Tables(spark, tables_dir), topic, GRAPH_COLUMNS)
     return ops.actor_vocabulary(ops.chosen_keys(corpus, k))
 
 
 def actor_baskets(spark: SparkSession, tables_dir: str, k: int = 25, min_items: int = 2,
-                  require_both: bool = True) -> DataFrame:
+                  require_both: bool = True, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Per strict document, the vocabulary actors it names with their repeat counts."""
-    return ops.actor_baskets(build_graph_inputs(spark, tables_dir, k, min_items, require_both).baskets)
+    return ops.actor_baskets(build_graph_inputs(spark, tables_dir, k, min_items, require_both, topic).baskets)
 
 
-def cooccurrence_edges(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+def cooccurrence_edges(spark: SparkSession, tables_dir: str, k: int = 25, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Weighted co-occurrence edges between vocabulary actors."""
-    return _edges(spark, tables_dir, k)
+    return _edges(spark, tables_dir, k, topic)
 
 
-def weighted_degree(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+def weighted_degree(spark: SparkSession, tables_dir: str, k: int = 30, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Actors ranked by the summed weight of their edges."""
-    return ops.weighted_degree(_edges(spark, tables_dir), k)
+    return ops.weighted_degree(_edges(spark, tables_dir, topic=topic), k)
 
 
-def graph_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+def graph_density(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Density 2E / (V(V-1)) of the co-occurrence graph."""
-    return ops.graph_density(_edges(spark, tables_dir))
+    return ops.graph_density(_edges(spark, tables_dir, topic=topic))
 
 
-def _stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_edges(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Edges materialised once for the iterative measures (they re-read them every round)."""
-    return _edges(spark, tables_dir).checkpoint()
+    return _edges(spark, tables_dir, topic=topic).checkpoint()
 
 
-def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+def connected_components(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Each actor labelled with the smallest actor of its connected component."""
-    return ops.connected_components(_stored_edges(spark, tables_dir))
+    return ops.connected_components(_stored_edges(spark, tables_dir, topic))
 
 
-def graph_diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def graph_diameter(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Longest shortest path in hops, and the number of components."""
-    return ops.graph_diameter(_stored_edges(spark, tables_dir))
+    return ops.graph_diameter(_stored_edges(spark, tables_dir, topic))
 
 
-def actor_communities(spark: SparkSession, tables_dir: str, resolution: float = 0.9) -> DataFrame:
+def actor_communities(spark: SparkSession, tables_dir: str, resolution: float = 0.9,
+                      topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """A connected, locally modularity-optimal partition of the weighted actor graph."""
-    return ops.actor_communities(_stored_edges(spark, tables_dir), resolution)
+    return ops.actor_communities(_stored_edges(spark, tables_dir, topic), resolution)
 
 
-def actor_graph_nodes(spark: SparkSession, tables_dir: str, k: int = 25, resolution: float = 0.9) -> DataFrame:
+def actor_graph_nodes(spark: SparkSession, tables_dir: str, k: int = 25, resolution: float = 0.9,
+                      topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Node table for drawing: label, kind, count, size, degree and community."""
-    g = build_graph_inputs(spark, tables_dir, k)
+    g = build_graph_inputs(spark, tables_dir, k, topic=topic)
     edges = ops.cooccurrence_edges(g.baskets).checkpoint()
     return ops.actor_graph_nodes(edges, g.vocabulary, ops.actor_communities(edges, resolution))
 

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import tone as ops
 from presswatch.plans.geo import crosswalk, viewpoint_country_days
+from presswatch.plans.inputs import strict_corpus
 from presswatch.plans.sql_parts import (
     CROSSWALK_CTE, DOMAINS_CTE, EVENT_COUNTRIES_CTE, MENTIONS_CTE, actor_ctes, sql_day, strict_cte,
     with_ctes,
 )
 from presswatch.operators.corpus import TONE_COLUMNS
 from presswatch.sources.tables import Tables
-from presswatch.topic import ENVIRONMENT, Topic
+from presswatch.topic import ENVIRONMENT, AnyCorpus
 
 
-def _tone_rows(t: Tables, topic: Topic, with_source: bool = False) -> DataFrame:
-    return ops.mention_tone(t.mentions, corpus_ops.strict_corpus(t.gkg, topic, TONE_COLUMNS), with_source)
+def _tone_rows(t: Tables, topic: AnyCorpus, with_source: bool = False) -> DataFrame:
+    return ops.mention_tone(t.mentions, strict_corpus(t, topic, TONE_COLUMNS), with_source)
 
 
-def country_tone_rows(t: Tables, topic: Topic = ENVIRONMENT) -> DataFrame:
+def country_tone_rows(t: Tables, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Actor-country daily mean tone joined to the crosswalk as country-days are."""
     tone = ops.tone_by_actor_country(_tone_rows(t, topic), t.events)
     rows = tone.where(F.col("fips").isNotNull() & F.col("day").isNotNull())
@@ -29,44 +29,45 @@ def country_tone_rows(t: Tables, topic: Topic = ENVIRONMENT) -> DataFrame:
     return rows.join(cw, "fips", "inner")
 
 
-def mention_tone(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def mention_tone(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Each distinct mention with the tone of every strict record sharing its URL."""
     return _tone_rows(Tables(spark, tables_dir), topic)
 
 
-def daily_median_tone(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def daily_median_tone(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Exact mention-weighted median tone per mention day, rounded half-even to 2 places."""
     return ops.daily_median_tone(_tone_rows(Tables(spark, tables_dir), topic))
 
 
-def daily_mean_tone(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def daily_mean_tone(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Worldwide mean tone of strict-topic mentions per mention day."""
     return ops.daily_mean_tone(_tone_rows(Tables(spark, tables_dir), topic))
 
 
-def tone_by_actor_country(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def tone_by_actor_country(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Mean tone per actor country and mention day."""
     t = Tables(spark, tables_dir)
     return ops.tone_by_actor_country(_tone_rows(t, topic), t.events)
 
 
-def tone_by_publisher_country(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def tone_by_publisher_country(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Mean tone per mention day and the article publisher's country."""
     t = Tables(spark, tables_dir)
     return ops.tone_by_publisher_country(_tone_rows(t, topic, with_source=True), t.domains)
 
 
-def country_median_tone(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def country_median_tone(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Per ISO2: median of its daily mean tones."""
     return ops.country_median_tone(country_tone_rows(Tables(spark, tables_dir), topic))
 
 
-def tone_peaks(spark: SparkSession, tables_dir: str, high: float = -1.0, low: float = -3.5) -> DataFrame:
+def tone_peaks(spark: SparkSession, tables_dir: str, high: float = -1.0, low: float = -3.5,
+               topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Days of unusually positive or negative mean topic tone."""
-    return ops.tone_peaks(daily_mean_tone(spark, tables_dir), high, low)
+    return ops.tone_peaks(daily_mean_tone(spark, tables_dir, topic), high, low)
 
 
-def country_timeline(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+def country_timeline(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Pooled share and median daily tone per country and month."""
     t = Tables(spark, tables_dir)
     return ops.country_timeline(viewpoint_country_days(t, "actor", topic), country_tone_rows(t, topic))

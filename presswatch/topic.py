@@ -32,6 +32,17 @@ class Topic:
         )
 
 
+@dataclass(frozen=True)
+class StoredCorpus:
+    """A strict corpus written before (by ``strict_topic_corpus``), which jobs take in place of a topic."""
+
+    path: str
+
+
+# What the jobs take to know which articles are on the topic.
+AnyCorpus = Topic | StoredCorpus
+
+
 # The environment topic: the four broad theme patterns and the 24 exact theme keys
 # of the feed's environment taxonomy, judged on the first five themes.
 ENVIRONMENT = Topic(
