@@ -18,8 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from presswatch.plans import actors, corpus, coverage, feeds, geo, graph, incremental, stats, streams, tone
+from presswatch.plans import actors, comparisons, corpus, coverage, feeds, geo, graph, incremental, stats, streams, tone
 from presswatch.session import build_session
+from presswatch.sources import feeds as feed_ops
 from presswatch.sources import sinks
 from presswatch.sources.tables import Tables
 from presswatch.streaming import jobs as stream_jobs
@@ -75,20 +76,36 @@ def _build_corpus(spark, tables_dir, out, params):
 
 
 def _load_feeds(spark, tables_dir, out, params):
-    feeds.write_feed_tables(spark, tables_dir, out)
+    """The kept lines of table ``feed_lines`` become tables under ``tables``, a folder that every job can read."""
+    feed_ops.write_tables(feed_ops.judge_lines(Tables(spark, tables_dir).feed_lines), out)
 
 
 def _load_feed_files(spark, tables_dir, out, params):
     """Here --input is a folder (or glob) of raw feed files rather than a tables folder."""
-    from presswatch.sources import feeds as feed_ops
-    judged = feed_ops.judge_lines(feed_ops.read_feed_files(spark, tables_dir)).persist()
-    for kind in feed_ops.FEEDS:
-        feed_ops.load_feed(judged, kind, out)
-    feed_ops.quarantine(judged).write.parquet(f"{out}/quarantine")
+    feed_ops.write_tables(feed_ops.judge_lines(feed_ops.read_feed_files(spark, tables_dir)), out)
+
+
+def _raw_feeds_to_coverage(spark, tables_dir, out, params):
+    """From a folder of raw feed files to tables, rejected lines and the coverage by actor country."""
+    _load_feed_files(spark, tables_dir, out, params)
+    JOBS["coverage_by_actor_country"](spark, f"{out}/tables", f"{out}/coverage", params)
+
+
+def _merge(fn):
+    """The job merges its input into the tables under the output folder, which may hold earlier ones."""
+    def run(spark, tables_dir, out, params):
+        fn(spark, tables_dir, target=out, **_accepted(fn, params))
+    return run
+
+
+def _daily_feed_update(spark, tables_dir, out, params):
+    """Merge a folder of raw feed files into the tables under ``tables`` and add the report of each day."""
+    judged = feed_ops.judge_lines(feed_ops.read_feed_files(spark, tables_dir))
+    feed_ops.merge_feed_days(judged, f"{out}/tables").write.mode("append").parquet(f"{out}/report")
+    feed_ops.quarantine(judged).write.mode("append").parquet(f"{out}/quarantine")
 
 
 def _quarantine(spark, tables_dir, out, params):
-    from presswatch.sources import feeds as feed_ops
     judged = feed_ops.judge_lines(Tables(spark, tables_dir).feed_lines)
     sinks.write_stage(feed_ops.quarantine(judged), f"{out}/lines")
     sinks.export_single_csv(feed_ops.quarantine_summary(judged), f"{out}/summary", ["file_name", "reason"])
@@ -114,6 +131,11 @@ JOBS = {
     "load_feeds": _load_feeds,
     "load_feed_files": _load_feed_files,
     "feed_quarantine_summary": _quarantine,
+    "daily_feed_update": _daily_feed_update,
+    "raw_feeds_to_coverage": _raw_feeds_to_coverage,
+    "merge_gkg_records": _merge(incremental.merge_gkg_records),
+    "merge_event_records": _merge(incremental.merge_event_records),
+    "refresh_coverage_incremental": _merge(incremental.refresh_coverage_incremental),
 }
 
 # Streaming jobs keep their tables and progress under the output folder, so
@@ -123,7 +145,7 @@ for _name in ("ingest_feed_batches", "stream_coverage_by_actor_country", "stream
     JOBS[_name] = _stream(getattr(stream_jobs, _name))
 
 # Every other named job writes its result as Parquet.
-for _module in (corpus, coverage, geo, tone, actors, graph, stats, feeds, incremental, streams):
+for _module in (comparisons, corpus, coverage, geo, tone, actors, graph, stats, feeds, incremental, streams):
     for _name, _fn in inspect.getmembers(_module, inspect.isfunction):
         params_ = list(inspect.signature(_fn).parameters)
         if params_[:2] == ["spark", "tables_dir"] and not _name.startswith("_") and _name not in JOBS:

@@ -147,6 +147,16 @@ def event_actor_counts(events: DataFrame) -> DataFrame:
         F.count("*").alias("n"))
 
 
+def top_event_actors(events: DataFrame, k: int = 20) -> DataFrame:
+    """The k actors with most appearances in distinct events, per role and over all roles together."""
+    sides = F.explode(F.array(*[F.struct(F.col(f"{side}_name").alias("actor"), event_role(F.col(f"{side}_type1")).alias("role"))
+                                for side in ("actor1", "actor2")])).alias("side")
+    roles = F.explode(F.when(F.col("side.role") == "other", F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), "side.role")))
+    counts = (events.select(sides).where(F.col("side.actor").isNotNull()).select("side.actor", roles.alias("role"))
+              .groupBy("role", "actor").agg(F.count("*").alias("n")))
+    return top_per_group(counts, ["role"], k).select("role", "rank", "actor", "n")
+
+
 def watchlist_filter(corpus: DataFrame, names: list[str]) -> DataFrame:
     """Records whose persons or organizations text contains any watchlist name as a substring.
 

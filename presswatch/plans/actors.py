@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.operators import actors as ops
+from presswatch.plans.corpus import TOPIC_EVENTS_SQL, topic_events
 from presswatch.plans.geo import share_peaks
 from presswatch.plans.inputs import strict_corpus
 from presswatch.plans.sql_parts import MENTIONS_CTE, sql_items, strict_cte, with_ctes
 from presswatch.plans.tone import TONE_ROWS_CTE, tone_peaks
 from presswatch.operators.corpus import ACTOR_COLUMNS
 from presswatch.sources.tables import Tables
-from presswatch.topic import ENVIRONMENT, AnyCorpus
+from presswatch.topic import ENVIRONMENT, AnyCorpus, Topic
 
 
 def _corpus(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
@@ -81,6 +82,11 @@ def event_actor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.event_actor_counts(Tables(spark, tables_dir).events)
 
 
+def top_event_actors(spark: SparkSession, tables_dir: str, k: int = 20, topic: Topic = ENVIRONMENT) -> DataFrame:
+    """The main actors of topic-related events, overall and per role."""
+    return ops.top_event_actors(topic_events(spark, tables_dir, topic), k)
+
+
 def watchlist_names(top: DataFrame, k: int = 50) -> list[str]:
     """The first k persons and first k organizations of a top-actor ranking (a bounded list)."""
     rows = top.where(F.col("kind").isin("person", "organization") & (F.col("rank") <= k)).select("actor").collect()
@@ -150,6 +156,17 @@ SELECT actor, CASE WHEN t IS NULL THEN 'none' WHEN t = 'ELI' THEN 'elite' WHEN t
        ELSE 'other' END AS role, count(*) AS n
 FROM p WHERE actor IS NOT NULL GROUP BY ALL"""
 
+TOP_EVENT_ACTORS_SQL = f"""
+WITH ev AS ({TOPIC_EVENTS_SQL}),
+sides AS (SELECT actor1_name AS actor, actor1_type1 AS type FROM ev UNION ALL SELECT actor2_name, actor2_type1 FROM ev),
+roles AS (SELECT 'all' AS role, actor FROM sides
+          UNION ALL SELECT 'elite', actor FROM sides WHERE type = 'ELI'
+          UNION ALL SELECT 'business', actor FROM sides WHERE type = 'BUS'
+          UNION ALL SELECT 'none', actor FROM sides WHERE type IS NULL),
+ranked AS (SELECT role, actor, count(*) AS n, row_number() OVER (PARTITION BY role ORDER BY count(*) DESC, actor) AS rank
+           FROM roles WHERE actor IS NOT NULL GROUP BY role, actor)
+SELECT role, CAST(rank AS INTEGER) AS rank, actor, n FROM ranked WHERE rank <= 20"""
+
 WATCHLIST_DOCUMENTS_SQL = with_ctes(strict_cte(), _PAIRS) + """,
 wl AS (SELECT actor FROM (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY n DESC, actor) AS rank
        FROM (SELECT kind, actor, count(*) AS n FROM pairs WHERE kind IN ('person', 'organization') GROUP BY ALL))

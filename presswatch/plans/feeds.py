@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presswatch.plans.coverage import coverage_by_actor_country
+from presswatch.session import scratch_path
 from presswatch.sources import feeds as ops
 from presswatch.sources.tables import Tables
+from presswatch.topic import ENVIRONMENT, Topic
 
 
 def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,12 +35,15 @@ def feed_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quarantine_summary(_judged(spark, tables_dir))
 
 
-def write_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write every parsed feed table and its quarantine (the batch loader job)."""
-    judged = _judged(spark, tables_dir)
-    for kind in ops.FEEDS:
-        ops.load_feed(judged, kind, out_dir)
-    ops.quarantine(judged).write.parquet(f"{out_dir}/quarantine")
+def raw_feeds_to_coverage(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+    """From raw feed lines straight to the topic's share of mentions per actor country and day."""
+    written = ops.write_tables(_judged(spark, tables_dir), scratch_path(spark, "raw_feeds_to_coverage"))
+    return coverage_by_actor_country(spark, written, topic)
+
+
+def daily_feed_update(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge delivered feed lines into the tables in folder ``target`` (new if not given); what each day brought."""
+    return ops.merge_feed_days(_judged(spark, tables_dir), target or scratch_path(spark, "daily_feed_update"))
 
 
 _JUDGED_SQL = r"""
@@ -108,3 +114,16 @@ LOAD_MENTION_FEED_SQL = JUDGED_SQL + (
 FEED_QUARANTINE_SUMMARY_SQL = JUDGED_SQL + (
     "SELECT file_name, any_value(kind) AS feed, reason, count(*) AS n, min(line_no) AS first_line "
     "FROM judged WHERE reason IS NOT NULL GROUP BY file_name, reason")
+
+_DAYS = ("days AS (SELECT *, CAST(try_strptime(regexp_extract(file_name, '^[0-9]{14}'), '%Y%m%d%H%M%S') AS DATE) AS day "
+         "FROM judged WHERE reason IS NULL)")
+
+DAILY_FEED_UPDATE_SQL = JUDGED_SQL.rstrip().rstrip(",") + f""", {_DAYS},
+keyed AS (SELECT day, kind, CASE WHEN kind <> 'mentions' AND f[1] <> ''
+                 THEN CASE WHEN kind = 'gkg' THEN f[1] ELSE CAST(CAST(f[1] AS BIGINT) AS VARCHAR) END
+                 ELSE array_to_string(f, chr(9)) END AS key
+          FROM days WHERE day IS NOT NULL),
+firsts AS (SELECT kind, key, min(day) AS day FROM keyed GROUP BY ALL),
+kept AS (SELECT day, kind AS feed, count(*) AS kept FROM keyed GROUP BY ALL)
+SELECT day, feed, kept, (SELECT count(*) FROM firsts f WHERE f.kind = feed AND f.day = kept.day) AS added,
+       (SELECT count(*) FROM firsts f WHERE f.kind = feed AND f.day <= kept.day) AS stored FROM kept"""

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswatch.functions import feed_day, feed_time
+from presswatch.sources import sinks
 
 # Feed kinds: file-name suffix and field count.
 FEEDS = {
@@ -123,6 +124,67 @@ def parse_mentions(judged: DataFrame) -> DataFrame:
 PARSERS = {"gkg": parse_gkg, "export": parse_events, "mentions": parse_mentions}
 
 
+# Field positions of the stored tables' columns.
+STORED_FIELDS = {
+    "gkg": ("gkg_records", {
+        "record_id": 0, "published_at": 1, "source_collection": 2, "source": 3, "doc_url": 4, "counts": 5, "themes": 7,
+        "locations": 9, "persons": 11, "organizations": 13, "tone_raw": 15, "gcam": 17, "translation_info": 25}),
+    "export": ("event_records", {
+        "event_id": 0, "event_day": 1,
+        "actor1_code": 5, "actor1_name": 6, "actor1_country_code": 7, "actor1_type1": 12, "actor1_type2": 13,
+        "actor1_type3": 14, "actor2_code": 15, "actor2_name": 16, "actor2_country_code": 17, "actor2_type1": 22,
+        "actor2_type2": 23, "actor2_type3": 24, "event_code": 26, "goldstein": 30, "num_mentions": 31, "num_sources": 32,
+        "num_articles": 33, "avg_tone": 34, "actor1_geo_type": 35, "actor1_geo_fullname": 36, "actor1_geo_country": 37,
+        "actor2_geo_type": 43, "actor2_geo_fullname": 44, "actor2_geo_country": 45, "action_geo_type": 51,
+        "action_geo_fullname": 52, "action_geo_country": 53, "date_added": 59, "source_url": 60}),
+    "mentions": ("mention_records", {
+        "event_id": 0, "event_time": 1, "mention_time": 2, "mention_type": 3, "source": 4, "doc_url": 5, "sentence_id": 6,
+        "confidence": 11, "doc_len": 12, "doc_tone": 13}),
+}
+
+
+def stored_columns(kind: str) -> list[Column]:
+    """The columns of a kind's stored table, read from the fields of its lines."""
+    types = {**dict.fromkeys(INTEGER_FIELDS[kind], "bigint"), **dict.fromkeys(DECIMAL_FIELDS[kind], "double")}
+    return [_text(pos).try_cast(types.get(pos, "string")).alias(name) for name, pos in STORED_FIELDS[kind][1].items()]
+
+
+def kept_lines(judged: DataFrame, kind: str) -> DataFrame:
+    return judged.where((F.col("kind") == kind) & F.col("reason").isNull())
+
+
+def write_tables(judged: DataFrame, out_dir: str) -> str:
+    """Write the kept lines as tables that the jobs read, and the rejected ones; return the folder of tables."""
+    for kind, (table, _) in STORED_FIELDS.items():
+        kept_lines(judged, kind).select(*stored_columns(kind)).write.parquet(f"{out_dir}/tables/{table}.parquet")
+    quarantine(judged).write.parquet(f"{out_dir}/quarantine")
+    return f"{out_dir}/tables"
+
+
+def merge_feed_days(judged: DataFrame, target: str) -> DataFrame:
+    """Merge delivered lines into the tables in folder ``target``; report what each day brought.
+
+    A document or event is known by its id, a mention or a line without an id by its whole text.  The tables keep
+    each in its latest delivered version.  Returns a row per day and feed of ``judged``: ``kept`` lines, keys
+    ``added`` that day and keys ``stored`` up to then.  Files without a valid time in their name are left out.
+    """
+    day = F.to_date(feed_time(F.substring("file_name", 1, 14)))
+    reports = []
+    for kind, (table, _) in STORED_FIELDS.items():
+        lines = kept_lines(judged, kind).withColumn("day", day).where(F.col("day").isNotNull())
+        text = F.sha2(F.regexp_replace("line", r"\r\z", ""), 256)
+        key = text if kind == "mentions" else F.coalesce(stored_columns(kind)[0].cast("string"), text)
+        sinks.merge_newest(lines.select(key.alias("key"), "file_name", "line_no", "day", *stored_columns(kind)),
+                           f"{target}/{table}.parquet", "key", ["file_name", "line_no"], "day")
+        stored = judged.sparkSession.read.parquet(f"{target}/{table}.parquet")
+        kept = lines.groupBy("day").agg(F.count("*").alias("kept"))
+        added = stored.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("added"))
+        so_far = F.coalesce(F.sum("added").over(Window.orderBy("day")), F.lit(0))  # a row per calendar day
+        reports.append(kept.join(added, "day", "full").withColumn("stored", so_far).where("kept is not null").select(
+            "day", F.lit(kind).alias("feed"), "kept", F.coalesce("added", F.lit(0)).cast("long").alias("added"), "stored"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def quarantine(judged: DataFrame, kind: str | None = None) -> DataFrame:
     """Rejected lines as they came, with their reason (optionally of one kind)."""
     bad = judged.where(F.col("reason").isNotNull())
@@ -146,12 +208,6 @@ def file_summary(judged: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
 
 
-def load_feed(judged: DataFrame, kind: str, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write the parsed table of one kind and its quarantine under ``out_dir``."""
-    PARSERS[kind](judged).write.mode(mode).parquet(f"{out_dir}/{kind}")
-    quarantine(judged, kind).write.mode(mode).parquet(f"{out_dir}/{kind}_quarantine")
-
-
 def read_feed_files(spark, paths) -> DataFrame:
     """Raw feed files as (file_name, line_no, line) rows, the input of ``judge_lines``.
 

@@ -1,14 +1,16 @@
 """Sinks: single-file exports, stage tables, keyed upserts and month-partitioned stores.
 
-Keyed tables are Parquet datasets partitioned by a hash bucket of the key.  An
-upsert rewrites only the buckets its rows touch (dynamic partition overwrite),
-after materialising the merged buckets with a reliable checkpoint so the write
-never reads the files it replaces.  Day-keyed stores are written per
+Keyed tables are Parquet datasets partitioned by month.  Merging a batch appends
+new keys, or rewrites only the months whose keys change, after a reliable
+checkpoint of the merged rows, so the write never reads the files it replaces.  Day-keyed stores are written per
 (day, batch) partition, so writing a batch again replaces exactly its own files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -20,7 +22,7 @@ DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 # Job outputs named by the caller are never replaced: writing to an existing
 # path fails instead.  Only partitions the library itself manages (per-batch
-# folders, keyed buckets, recomputed months) are overwritten in place.
+# folders, keyed months, recomputed months) are overwritten in place.
 NEW_ONLY = "errorifexists"
 
 
@@ -44,6 +46,26 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def stored_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table that ``build`` gives, written on the first run and read back on later ones.
+
+    A table whose writing was cut short lacks its mark of success; it is left alone and another is written beside it.
+    """
+    def there(name: str) -> bool:
+        try:
+            spark.read.format("binaryFile").load(name)
+            return True
+        except AnalysisException:
+            return False
+
+    for attempt in count():
+        table = f"{path}/{attempt}"
+        if not there(table):
+            write_stage(build(), table)
+        if there(f"{table}/_SUCCESS"):
+            return spark.read.parquet(table)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when there is none.
 
@@ -56,34 +78,51 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def add_new(rows: DataFrame, path: str, key: str, period: Column) -> None:
+    """Append the rows whose key is not in the table at ``path`` yet, one per key.
 
+    For records that are delivered again as copies.  ``period`` follows from the record (say, its
+    delivery month) and partitions the table, so only the batch's own periods are
+    read, and stored files never change.  Merging a batch again adds nothing.
+    """
+    new = rows.withColumn("period", F.coalesce(period.cast("string"), F.lit("none"))).dropDuplicates([key])
+    stored = read_if_exists(rows.sparkSession, path, new.schema)
+    if stored is not None:
+        periods = [r["period"] for r in new.select("period").distinct().collect()]
+        new = new.join(stored.where(F.col("period").isin(periods)).select(key), key, "left_anti").select(new.columns)
+    new.write.mode("append").partitionBy("period").parquet(path)
 
-def upsert(updates: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Merge ``updates`` into the keyed table at ``path``; a delivered key replaces its earlier row.
 
-    Re-running the same updates leaves the table unchanged, and batches merged
-    in any order give the same table when rows sharing a key are identical.
+def merge_newest(rows: DataFrame, path: str, key: str, version: list[str], day: str) -> None:
+    """Merge rows into the table at ``path``, which holds each key once, in its newest ``version``.
+
+    The table also keeps ``first_day``, the earliest ``day`` that brought the key.  A key stays in
+    the month partition that it was first stored in.  Only partitions with keys that
+    change are rewritten; merging rows again rewrites nothing.
     """
-    spark = updates.sparkSession
-    work_root(spark)
-    upd = updates.dropDuplicates([key]).withColumn("bucket", bucket_of(key, buckets))
-    current = read_if_exists(spark, path, upd.schema)
-    if current is None:
-        upd.write.partitionBy("bucket").parquet(path)
-        return
-    upd = upd.checkpoint()
-    touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-    if not touched:
+    def newest(versions: DataFrame) -> DataFrame:
+        kept = [c for c in rows.columns if c != day]
+        return versions.groupBy(key).agg(
+            F.max_by(F.struct(*kept), F.struct(*version)).alias("row"), F.min("first_day").alias("first_day"),
+            F.min("period").alias("period")).select("row.*", "first_day", "period")
+
+    work_root(rows.sparkSession)
+    month = F.date_format(day, "yyyy-MM")
+    fresh = newest(rows.withColumn("first_day", F.col(day)).withColumn("period", month))
+    stored = read_if_exists(rows.sparkSession, path, fresh.schema)
+    if stored is None:
+        fresh.write.partitionBy("period").parquet(path)
         return
-    kept = current.where(F.col("bucket").isin(touched)).join(upd.select(key), key, "left_anti")
-    merged = kept.unionByName(upd.select(*kept.columns)).checkpoint()
-    merged.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(path)
-
-
-def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    known = stored.select(key, F.struct(*version).alias("known_version"), F.col("first_day").alias("known_day"),
+                          F.col("period").alias("known_period"))
+    changed = (fresh.join(known, key, "left")
+               .where(F.col("known_day").isNull() | (F.struct(*version) > F.col("known_version"))
+                      | (F.col("first_day") < F.col("known_day")))
+               .withColumn("period", F.coalesce("known_period", "period")).select(fresh.columns).checkpoint())
+    periods = [r["period"] for r in changed.select("period").distinct().collect()]
+    if periods:
+        merged = newest(stored.where(F.col("period").isin(periods)).unionByName(changed)).checkpoint()
+        merged.write.mode("overwrite").options(**DYNAMIC).partitionBy("period").parquet(path)
 
 
 def _period(rows: DataFrame) -> DataFrame:
@@ -122,3 +161,16 @@ def read_days(spark: SparkSession, path: str, periods: list) -> DataFrame:
 def replace_days(result: DataFrame, path: str) -> None:
     """Replace, in the result table at ``path``, the months present in ``result``."""
     _period(result).write.mode("overwrite").options(**DYNAMIC).partitionBy("period").parquet(path)
+
+
+def replace_rows_of_days(result: DataFrame, days: DataFrame, path: str) -> None:
+    """Put ``result`` in place of the rows of ``days`` in the table at ``path``; months without such a day stay untouched."""
+    work_root(result.sparkSession)
+    new = _period(result)
+    stored = read_if_exists(result.sparkSession, path, new.schema)
+    if stored is not None:
+        touched = _period(days)
+        others = stored.where(period_filter([r["period"] for r in touched.select("period").distinct().collect()]))
+        gone = F.broadcast(days.select(F.col("day").alias("gone")))
+        new = new.unionByName(others.join(gone, F.col("day").eqNullSafe(F.col("gone")), "left_anti"))
+    new.checkpoint().write.mode("overwrite").options(**DYNAMIC).partitionBy("period").parquet(path)

@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswatch.sources.feeds import STORED_FIELDS
+
 TABLE_NAMES = (
     "gkg_records",
     "mention_records",
@@ -49,7 +51,8 @@ class Tables:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return self._read("mention_records")
+        # Mentions have no key: rows equal in these columns are one mention, whatever else a stored table holds.
+        return self._read("mention_records").select(*STORED_FIELDS["mentions"][1])
 
     @cached_property
     def events(self) -> DataFrame:

@@ -44,18 +44,8 @@ def ingest_feed_batches(spark: SparkSession, tables_dir: str, out_dir: str, chec
 
 def _static_inputs(spark: SparkSession, t: Tables, out_dir: str, topic: Topic) -> tuple[DataFrame, DataFrame]:
     """Event countries and strict topic URLs, written once and read back as stage tables."""
-    ec_path, urls_path = f"{out_dir}/_event_countries", f"{out_dir}/_topic_urls"
-    if sinks.read_if_exists(spark, ec_path) is None:
-        sinks.write_stage(cov_ops.event_countries(t.events), ec_path)
-    if sinks.read_if_exists(spark, urls_path) is None:
-        sinks.write_stage(corpus_ops.strict_topic_urls(t.gkg, topic), urls_path)
-    return spark.read.parquet(ec_path), spark.read.parquet(urls_path)
-
-
-def _events_from_countries(ec: DataFrame) -> DataFrame:
-    """Event rows shaped for ``event_countries`` from a stored (event_id, fips) table."""
-    return ec.select("event_id", F.col("fips").alias("actor1_geo_country"),
-                     F.col("fips").alias("actor2_geo_country"))
+    return (sinks.stored_once(spark, lambda: cov_ops.event_countries(t.events), f"{out_dir}/_event_countries"),
+            sinks.stored_once(spark, lambda: corpus_ops.strict_topic_urls(t.gkg, topic), f"{out_dir}/_topic_urls"))
 
 
 def coverage_for(mentions: DataFrame, ec: DataFrame, urls: DataFrame, day_col: str) -> DataFrame:
@@ -75,7 +65,7 @@ def stream_coverage_by_actor_country(spark: SparkSession, tables_dir: str, out_d
     """Actor-country coverage by event day over streamed mentions seen within the lateness.
 
     Mentions later than ``lateness_days`` after their event go to a late-rows
-    table; counted rows are stored by event day, and each batch recomputes the
+    table, those with an invalid time nowhere; counted rows are stored by event day, and each batch recomputes the
     event days it touched from everything stored so far.
     """
     t = Tables(spark, tables_dir)
@@ -86,7 +76,7 @@ def stream_coverage_by_actor_country(spark: SparkSession, tables_dir: str, out_d
         ev, mt = feed_time("event_time"), feed_time("mention_time")
         on_time = ev.isNotNull() & mt.isNotNull() & (mt <= ev + F.expr(f"INTERVAL {int(lateness_days)} DAYS"))
         flagged = batch.withColumn("_ok", F.coalesce(on_time, F.lit(False))).persist()
-        flagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
+        flagged.where(~F.col("_ok") & ev.isNotNull() & mt.isNotNull()).drop("_ok").write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
         rows = flagged.where("_ok").drop("_ok").withColumn("day", F.to_date(ev))
         sinks.append_day_batch(rows, store, batch_id)
         days = sinks.touched_days(rows)
@@ -137,11 +127,8 @@ def stream_daily_tone(spark: SparkSession, tables_dir: str, out_dir: str, checkp
                       topic: Topic = ENVIRONMENT, files_per_batch: int | None = None) -> DataFrame:
     """Daily mean topic tone kept current as mentions stream in (strict corpus static)."""
     t = Tables(spark, tables_dir)
-    corpus_path = f"{out_dir}/_corpus"
-    if sinks.read_if_exists(spark, corpus_path) is None:
-        sinks.write_stage(corpus_ops.strict_corpus(t.gkg, topic).select("doc_url", "record_id", "tone", "source"),
-                          corpus_path)
-    corpus = spark.read.parquet(corpus_path)
+    corpus = sinks.stored_once(spark, lambda: corpus_ops.strict_corpus(t.gkg, topic, corpus_ops.TONE_COLUMNS),
+                               f"{out_dir}/_corpus")
     store, result = f"{out_dir}/mentions", f"{out_dir}/tone"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -157,7 +144,12 @@ def stream_daily_tone(spark: SparkSession, tables_dir: str, out_dir: str, checkp
     return spark.read.parquet(result).select("day", "mean_tone", "n")
 
 
-CORPUS_UPSERT_COLUMNS = ["record_id", "published_ts", "source", "doc_url", "tone", "topic_themes", "lead_themes"]
+CORPUS_COLUMNS = ["record_id", "published_ts", "source", "doc_url", "tone", "topic_themes", "lead_themes"]
+
+
+def merge_corpus(rows: DataFrame, table: str) -> None:
+    """Add corpus rows that the table lacks; it is partitioned by the month of their record id."""
+    sinks.add_new(rows, table, "record_id", F.substring("record_id", 1, 6))
 
 
 def stream_corpus_upsert(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str,
@@ -166,10 +158,10 @@ def stream_corpus_upsert(spark: SparkSession, tables_dir: str, out_dir: str, che
     table = f"{out_dir}/corpus"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(corpus_ops.strict_corpus(batch, topic).select(*CORPUS_UPSERT_COLUMNS), table, "record_id")
+        merge_corpus(corpus_ops.strict_corpus(batch, topic, CORPUS_COLUMNS), table)
 
     run_available(table_stream(spark, tables_dir, "gkg_records", files_per_batch), handle, checkpoint)
-    return sinks.read_keyed(spark, table, CORPUS_UPSERT_COLUMNS)
+    return spark.read.parquet(table).select(*CORPUS_COLUMNS)
 
 
 def stream_daily_top_actors(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str,
@@ -180,7 +172,7 @@ def stream_daily_top_actors(spark: SparkSession, tables_dir: str, out_dir: str,
     cols = ["record_id", "published_ts", "persons", "organizations", "locations"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = corpus_ops.strict_corpus(batch, topic).select(*cols).withColumn("day", F.to_date("published_ts"))
+        rows = corpus_ops.strict_corpus(batch, topic, cols).withColumn("day", F.to_date("published_ts"))
         rows = rows.where(F.col("day").isNotNull())
         sinks.append_day_batch(rows, store, batch_id)
         days = sinks.touched_days(rows)

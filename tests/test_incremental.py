@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from presswatch.functions import feed_time
 from presswatch.plans import corpus as corpus_plans
+from presswatch.plans.incremental import merge_records
 from presswatch.sources import sinks
 from presswatch.streaming import jobs
 from presswatch.operators import corpus as corpus_ops
@@ -29,11 +30,11 @@ def test_upsert_twice_and_any_order(spark):
     out1 = tempfile.mkdtemp(prefix="up1-", dir="/tmp") + "/t"
     out2 = tempfile.mkdtemp(prefix="up2-", dir="/tmp") + "/t"
     for p in parts + [rest, parts[0]]:
-        sinks.upsert(p, out1, "record_id", buckets=8)
+        merge_records(p, out1)
     for p in [rest] + parts[::-1]:
-        sinks.upsert(p, out2, "record_id", buckets=8)
+        merge_records(p, out2)
     cols = gkg.columns
-    a, b = sinks.read_keyed(spark, out1, cols), sinks.read_keyed(spark, out2, cols)
+    a, b = spark.read.parquet(out1).select(*cols), spark.read.parquet(out2).select(*cols)
     assert a.count() == gkg.select("record_id").distinct().count()
     assert _same(a, b) and _same(a, gkg.distinct())
 
@@ -60,12 +61,11 @@ def test_stream_restart_gives_same_corpus(spark):
         table = f"{base}/out/corpus"
 
         def handle(batch, batch_id):
-            sinks.upsert(corpus_ops.strict_corpus(batch, corpus_plans.ENVIRONMENT)
-                         .select(*jobs.CORPUS_UPSERT_COLUMNS), table, "record_id")
+            jobs.merge_corpus(corpus_ops.strict_corpus(batch, corpus_plans.ENVIRONMENT, jobs.CORPUS_COLUMNS), table)
 
         from presswatch.streaming.runner import run_available
         run_available(stream, handle, f"{base}/checkpoint")
-        return sinks.read_keyed(spark, table, jobs.CORPUS_UPSERT_COLUMNS)
+        return spark.read.parquet(table).select(*jobs.CORPUS_COLUMNS)
 
     for f in files[:2]:
         os.link(f"{folder}/{f}", f"{staging}/{f}")
@@ -74,7 +74,7 @@ def test_stream_restart_gives_same_corpus(spark):
         os.link(f"{folder}/{f}", f"{staging}/{f}")
     got = run()
     again = run()
-    want = corpus_plans.strict_topic_corpus(spark, src).select(*jobs.CORPUS_UPSERT_COLUMNS)
+    want = corpus_plans.strict_topic_corpus(spark, src).select(*jobs.CORPUS_COLUMNS)
     assert _same(got, want) and _same(again, want)
 
 
@@ -91,4 +91,4 @@ def test_stream_coverage_matches_batch_over_counted_rows(spark):
     want = cov_ops.coverage_by_actor_country(counted, events, urls, day_col="event_time")
     assert _same(got, want)
     late = spark.read.parquet(f"{base}/out/late")
-    assert late.count() + counted.count() == m.count()
+    assert late.count() + counted.count() == m.where(ev.isNotNull() & mt.isNotNull()).count()

@@ -8,7 +8,8 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = ["corpus", "coverage", "geo", "tone", "actors", "graph", "stats", "feeds", "incremental", "streams"]
+MODULES = ["corpus", "coverage", "geo", "tone", "actors", "graph", "stats", "feeds", "incremental", "streams",
+           "comparisons"]
 
 
 def _cases():
