@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from presswatch.plans import actors, comparisons, corpus, coverage, feeds, geo, graph, incremental, stats, streams, tone
+from presswatch.plans import actors, comparisons, corpus, coverage, feeds, geo, graph, incremental, stats, streams, study, tone
 from presswatch.session import build_session
 from presswatch.sources import feeds as feed_ops
 from presswatch.sources import sinks
@@ -92,7 +92,7 @@ def _raw_feeds_to_coverage(spark, tables_dir, out, params):
 
 
 def _merge(fn):
-    """The job merges its input into the tables under the output folder, which may hold earlier ones."""
+    """A job that writes its tables under the output folder itself, merging them into earlier ones if it can."""
     def run(spark, tables_dir, out, params):
         fn(spark, tables_dir, target=out, **_accepted(fn, params))
     return run
@@ -135,6 +135,7 @@ JOBS = {
     "raw_feeds_to_coverage": _raw_feeds_to_coverage,
     "merge_gkg_records": _merge(incremental.merge_gkg_records),
     "merge_event_records": _merge(incremental.merge_event_records),
+    "topic_study": _merge(study.topic_study),
     "refresh_coverage_incremental": _merge(incremental.refresh_coverage_incremental),
 }
 

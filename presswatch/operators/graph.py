@@ -50,8 +50,8 @@ def key_lists(chosen: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def basket_items(corpus: DataFrame, person_keys: list[str], org_keys: list[str], min_items: int = 2,
-                 require_both: bool = True) -> DataFrame:
-    """(record_id, items): each record's vocabulary keys, repeats kept; small baskets dropped."""
+                 require_both: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(record_id, items) and the columns ``keep``: each record's vocabulary keys, repeats kept; small baskets dropped."""
     p = F.filter(F.transform(items("persons"), lambda x: actor_key(x)), lambda x: x.isin(person_keys))
     o = F.filter(F.transform(items("organizations"), lambda x: actor_key(x)), lambda x: x.isin(org_keys))
     none = F.array().cast("array<string>")
@@ -59,7 +59,7 @@ def basket_items(corpus: DataFrame, person_keys: list[str], org_keys: list[str],
     if require_both:
         rows = rows.where(F.col("persons").isNotNull() & F.col("organizations").isNotNull())
     basket = F.concat(F.coalesce(p, none), F.coalesce(o, none))
-    return rows.select("record_id", basket.alias("items")).where(F.size("items") >= min_items)
+    return rows.select("record_id", *keep, basket.alias("items")).where(F.size("items") >= min_items)
 
 
 def actor_baskets(baskets: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ def actor_baskets(baskets: DataFrame) -> DataFrame:
     return baskets.select("record_id", F.explode(per).alias("b")).select("record_id", "b.actor", "b.n")
 
 
-def cooccurrence_edges(baskets: DataFrame) -> DataFrame:
-    """(src, dst, weight) with src < dst: weight = sum over records of n(src) * n(dst).
+def cooccurrence_edges(baskets: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """(src, dst, weight), per value of the columns ``by``, with src < dst: weight = sum over records of n(src) * n(dst).
 
     Each basket lists its distinct vocabulary actors with their counts and emits
     the products for its own actor pairs row-locally; a basket holds at most the
@@ -88,8 +88,8 @@ def cooccurrence_edges(baskets: DataFrame) -> DataFrame:
         per, lambda x: F.transform(
             F.filter(per, lambda y: y["a"] > x["a"]),
             lambda y: F.struct(x["a"].alias("src"), y["a"].alias("dst"), (x["n"] * y["n"]).alias("w")))))
-    cells = baskets.select(F.explode(pairs).alias("e"))
-    return cells.groupBy(F.col("e.src").alias("src"), F.col("e.dst").alias("dst")).agg(
+    cells = baskets.select(*by, F.explode(pairs).alias("e"))
+    return cells.groupBy(*by, F.col("e.src").alias("src"), F.col("e.dst").alias("dst")).agg(
         F.sum("e.w").cast("bigint").alias("weight"))
 
 
@@ -339,6 +339,25 @@ def _dataframe_communities(edges: DataFrame, resolution: float, m: float) -> Dat
         assign = split.select("actor", F.col("part").alias("comm")).checkpoint()
 
 
+def graph_snapshots(edges: DataFrame, resolution: float = 0.9) -> DataFrame:
+    """Edges (month, src, dst, weight) with the communities of their ends in the month's own graph.
+
+    Months are spread over tasks; a month's graph is bounded by the vocabulary.
+    """
+    def partition(month):
+        total = float(month["weight"].sum())
+        found = _component_local_moves(total, resolution)(month).set_index("actor")["community"]
+        month = month.assign(src_community=month["src"].map(found), dst_community=month["dst"].map(found))
+        degree = month.groupby("src_community")["weight"].sum().add(
+            month.groupby("dst_community")["weight"].sum(), fill_value=0)
+        inside = month.loc[month["src_community"] == month["dst_community"], "weight"].sum()
+        return month.assign(modularity=inside / total - resolution * ((degree / (2 * total)) ** 2).sum())
+
+    return edges.select("month", "src", "dst", "weight").groupBy("month").applyInPandas(
+        partition, "month date, src string, dst string, weight bigint, src_community string, dst_community string, "
+                   "modularity double")
+
+
 def actor_graph_nodes(edges: DataFrame, vocabulary: DataFrame, communities: DataFrame) -> DataFrame:
     """Drawing table: label, kind, count, display size n^0.6, weighted degree, community."""
     nodes = degrees(edges)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presswatch.operators import graph as ops
 from presswatch.plans.inputs import strict_corpus
@@ -92,6 +93,16 @@ def actor_graph_nodes(spark: SparkSession, tables_dir: str, k: int = 25, resolut
     return ops.actor_graph_nodes(edges, g.vocabulary, ops.actor_communities(edges, resolution))
 
 
+def actor_graph_snapshot(spark: SparkSession, tables_dir: str, k: int = 25, resolution: float = 0.9,
+                         topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
+    """Per month, the co-occurrence edges between the actors of the whole period, and their communities."""
+    corpus = strict_corpus(Tables(spark, tables_dir), topic, (*GRAPH_COLUMNS, "published_ts"))
+    persons, orgs = ops.key_lists(ops.chosen_keys(corpus, k))
+    dated = corpus.withColumn("month", F.to_date(F.trunc("published_ts", "month"))).where(F.col("month").isNotNull())
+    baskets = ops.basket_items(dated, persons, orgs, keep=("month",))
+    return ops.graph_snapshots(ops.cooccurrence_edges(baskets, ("month",)), resolution)
+
+
 _KEY = "lower(translate({x}, ' -', '__'))"
 
 _GRAPH_CTES = [strict_cte(), f"""

@@ -176,7 +176,7 @@ def merge_feed_days(judged: DataFrame, target: str) -> DataFrame:
         key = text if kind == "mentions" else F.coalesce(stored_columns(kind)[0].cast("string"), text)
         sinks.merge_newest(lines.select(key.alias("key"), "file_name", "line_no", "day", *stored_columns(kind)),
                            f"{target}/{table}.parquet", "key", ["file_name", "line_no"], "day")
-        stored = judged.sparkSession.read.parquet(f"{target}/{table}.parquet")
+        stored = judged.sparkSession.read.schema("first_day date").parquet(f"{target}/{table}.parquet")
         kept = lines.groupBy("day").agg(F.count("*").alias("kept"))
         added = stored.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("added"))
         so_far = F.coalesce(F.sum("added").over(Window.orderBy("day")), F.lit(0))  # a row per calendar day

@@ -76,3 +76,22 @@ def test_communities_are_local_optimum(spark):
             seen.add(u)
             todo += [b for (a, b) in adj if a == u and b in members]
         assert seen == members
+
+
+def test_each_month_has_its_own_communities(spark, two_triangles):
+    months = two_triangles.withColumn("month", F.explode(F.array(*[F.lit(m).cast("date") for m in ("2016-01-01", "2016-02-01")])))
+    later = months.where((F.col("month") == "2016-01-01") | (F.col("src") < "d") & (F.col("dst") < "d"))
+    rows = graph.graph_snapshots(later).collect()
+    assert len(rows) == 10
+    for r in rows:
+        assert (r.src_community, r.dst_community) == ("a" if r.src < "d" else "d", "a" if r.dst < "d" else "d")
+        assert r.modularity == pytest.approx(6 / 7 - 0.45 if r.month.month == 1 else 0.1)
+
+
+def test_months_add_up_to_the_whole_graph(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    summed = graph_plans.actor_graph_snapshot(spark, tables).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    whole = graph_plans.cooccurrence_edges(spark, tables)
+    assert {tuple(r)[:2] for r in summed.collect()} <= {tuple(r)[:2] for r in whole.collect()}
+    weights = {(r.src, r.dst): r.weight for r in whole.collect()}
+    assert all(r.weight <= weights[r.src, r.dst] for r in summed.collect())  # records without a valid time are in no month
