@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from presswatch.functions import feed_time
 from presswatch.plans import corpus as corpus_plans
 from presswatch.plans.incremental import merge_records
-from presswatch.sources import sinks
 from presswatch.streaming import jobs
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as cov_ops
