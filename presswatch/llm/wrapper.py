@@ -15,6 +15,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -29,9 +30,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn del em font i ins kb
 # Elements that never hold main text, and words in a class, id or role that say the same.
 SKIPPED = frozenset("script style template noscript head title nav footer aside form button select option textarea "
                     "iframe svg canvas object dialog menu".split())
-NOTICE = re.compile(r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|cookies?|"
-                    r"disqus|footer|form|masthead|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|respond|"
-                    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)([\s_-]|\d*$)", re.I)
+NOTICES = frozenset("ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs "
+                    "comment comments contentinfo complementary cookie cookies disqus footer form masthead menu nav "
+                    "navbar navigation newsletter notice notices popup promo promos promotion related respond share "
+                    "sharing sidebar social sponsor sponsored sponsors subscribe toolbar widget widgets".split())
+# What may stand beside such a word in a name, as in site-footer or comments-area.
+PLACES = frozenset("area bar block bottom box container inner item items link links list section site top wrap "
+                   "wrapper".split())
+# Elements that frame the page or its text; their classes tell of the page, not of the element.
+FRAMES = frozenset("html body main article".split())
+# A notice of fewer characters may be longer than the article beside it.
+SHORT_NOTICE = 200
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
                              "hr main menu nav ol p pre section table ul".split())
 
@@ -39,14 +48,21 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset f
 class Box:
     """An element with its own text blocks and inner boxes."""
 
-    __slots__ = ("name", "skipped", "article", "texts", "boxes")
+    __slots__ = ("name", "skipped", "notice", "article", "texts", "boxes")
 
-    def __init__(self, name: str, skipped: bool = False, article: bool = False) -> None:
-        self.name, self.skipped, self.article = name, skipped, article
+    def __init__(self, name: str, skipped: bool = False, notice: bool = False, article: bool = False) -> None:
+        self.name, self.skipped, self.notice, self.article = name, skipped, notice, article
         self.texts: list[tuple[int, str]] = []
         self.boxes: list[Box] = []
 
 
+@lru_cache(maxsize=10_000)
+def is_notice(name: str) -> bool:
+    """Whether a class, id or role as a whole names a notice: sidebar or sidebar-2, but not has-sidebar."""
+    parts = [part for part in re.split("[-_]+", name.lower().rstrip("0123456789")) if part]
+    return not NOTICES.isdisjoint(parts) and all(part in NOTICES or part in PLACES for part in parts)
+
+
 class PageParser(HTMLParser):
     """Builds the boxes of a page; copes with tags left open and pages cut short."""
 
@@ -56,7 +72,6 @@ class PageParser(HTMLParser):
         self.open = [self.root]
         self.text: list[str] = []
         self.blocks = 0
-        self.has_article = False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -75,10 +90,9 @@ class PageParser(HTMLParser):
         outer, named = self.open[-1], {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         article = outer.article or tag in ("article", "main")
         # A header within an article holds its headline.
-        skipped = (outer.skipped or tag in SKIPPED or tag == "header" and not outer.article
-                   or any(map(NOTICE.search, named.values())))
-        self.has_article |= article and not skipped
-        box = Box(".".join([tag, *named.get("class", "").split()]), skipped, article)
+        skipped = outer.skipped or tag in SKIPPED or tag == "header" and not outer.article
+        notice = tag not in FRAMES and any(is_notice(name) for names in named.values() for name in names.split())
+        box = Box(".".join([tag, *named.get("class", "").split()]), skipped, notice, article)
         outer.boxes.append(box)
         self.open.append(box)
 
@@ -154,6 +168,31 @@ def same_boxes(html: str, model: str) -> list[int]:
     return [b[3] for a, b in match_trees(fold(parse_page(html).root.boxes), json.loads(model))[1] if a[1] and a[1] == b[1]]
 
 
+def without_notices(root: Box) -> list[Box]:
+    """The boxes that neither their element nor their names rule out.
+
+    A name never rules out a box that holds most of the page's text, unless that is a line beside a marked article.
+    """
+    boxes = [root]
+    for box in boxes:
+        boxes += [inner for inner in box.boxes if not inner.skipped]
+    size = {}  # characters in a box, and those of them in articles
+    for box in reversed(boxes):
+        own = sum(len(text) for _, text in box.texts)
+        inner = [size[id(b)] for b in box.boxes if not b.skipped]
+        size[id(box)] = own + sum(s for s, _ in inner), own * box.article + sum(a for _, a in inner)
+    whole, marked = size[id(root)]
+
+    def ruled_out(box: Box) -> bool:
+        held, held_marked = size[id(box)]
+        return box.notice and (2 * held <= whole or held < SHORT_NOTICE and marked > held_marked)
+
+    kept = [root]
+    for box in kept:
+        kept += [inner for inner in box.boxes if not inner.skipped and not ruled_out(inner)]
+    return kept
+
+
 def main_text(html: str, model: str | None = None, template: frozenset[int] = frozenset()) -> str:
     """The page's content blocks in page order, joined by one space."""
     page = parse_page(html)
@@ -162,12 +201,9 @@ def main_text(html: str, model: str | None = None, template: frozenset[int] = fr
         for a, b in match_trees(fold(page.root.boxes), json.loads(model))[1]:
             if b[3] in template and a[1] == b[1]:
                 dropped.update(id(box) for box in a[3] if not box.article)
-    blocks, boxes = [], [page.root]
-    while boxes:
-        box = boxes.pop()
-        boxes += box.boxes
-        if not box.skipped and id(box) not in dropped and (box.article or not page.has_article):
-            blocks += box.texts
+    boxes = without_notices(page.root)
+    has_article = any(box.article for box in boxes)
+    blocks = [block for box in boxes if id(box) not in dropped and (box.article or not has_article) for block in box.texts]
     return " ".join(text for _, text in sorted(blocks))
 
 

@@ -119,6 +119,19 @@ def test_pages(spark):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("html", [
+    "<body class='has-sidebar'><div>{}</div>", "<body class='home sidebar'><div>{}</div>",
+    "<div class='no-sidebar'>{}</div>", "<article class='post category-social'><p>{}</p></article>",
+    "<main id=social><p>{}</p></main>", "<div class=widget><p>{}</p></div><div class=widget>Other</div>"])
+def test_class_words_never_hide_the_main_text(html):
+    story = "What the page is about. " * 10
+    assert wrapper.main_text(html.format(story) + "<div class='site-footer'>Us</div><div id=comments-2>No!</div>") == story.strip()
+
+
+def test_short_notice_beside_shorter_article():
+    assert wrapper.main_text("<div class=ad>Buy one, get another one</div><article><p>Brief.</p></article>") == "Brief."
+
+
 def test_language(spark, nothing):
     rng = random.Random(2)
     parts = {"xa": ["ka", "to", "mi", "ru"], "xb": ["schl", "ung", "ei", "ver"]}
