@@ -102,14 +102,16 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = 1024, open_windows:
     def merge(left_over: pd.DataFrame) -> pd.DataFrame:
         by_room: list[list[int]] = [[] for _ in range(window + 1)]  # windows by the tokens still free in them
         numbers = iter(sorted(set(left_over["sequence_id"])))
-        left_over = left_over.sort_values(["length", "sequence_id", "offset"], ascending=[False, True, True])
+        by_length = left_over.sort_values(["length", "sequence_id", "offset"], ascending=[False, True, True])
         places = []
-        for length in left_over["length"]:
+        for length in by_length["length"]:
             room = next((room for room in range(length, window + 1) if by_room[room]), window)
-            number = by_room[room].pop() if by_room[room] else next(numbers)
+            number = by_room[room].pop() if by_room[room] else next(numbers, None)
+            if number is None:  # the pieces already lie in fewer windows than this order needs
+                return left_over
             places.append((number, window - room))
             by_room[room - length].append(number)
-        return left_over.assign(sequence_id=[number for number, _ in places], offset=[offset for _, offset in places])
+        return by_length.assign(sequence_id=[number for number, _ in places], offset=[offset for _, offset in places])
 
     group = F.shiftright("sequence_id", 32) / MERGED_PARTITIONS
     merged = pieces.where("is_open").groupBy(F.floor(group)).applyInPandas(merge, PIECES_SCHEMA)

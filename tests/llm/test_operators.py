@@ -217,6 +217,18 @@ def test_packing(docs, nothing):
     assert packing.pack(nothing, folder).count() == 0
 
 
+def test_packing_keeps_windows_that_repacking_would_add_to(spark):
+    tokens = [400, 310, 310, 400, 310, 310]  # by falling length these need three windows, as they come two
+    rows = [(i, " ".join("a" * (n - 1)), None, None, 0) for i, n in enumerate(tokens)]
+    pieces = packing.pack(spark.createDataFrame(rows, DOCS).coalesce(1), os.environ["TOKENIZER_DIR"]).collect()
+    assert sorted((p.doc_id, p.start, p.length) for p in pieces) == [(i, 0, n) for i, n in enumerate(tokens)]
+    ends: dict = {}
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == ends.get(p.sequence_id, 0)
+        ends[p.sequence_id] = p.offset + p.length
+    assert list(ends.values()) == [1020, 1020]
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))
