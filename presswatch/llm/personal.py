@@ -28,8 +28,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # An address that carries a user name: scheme://user@host or scheme://user:password@host.
 LOGIN = re.compile(r"://[^\s/@<>\"']+@[^\s<>\"']+")
-# What follows a cue word: up to four separators, then a value.
-VALUE = re.compile(r"[\s:=\"'#]{1,4}([A-Za-z0-9_-]{8,})")
+# What follows a cue word: linking words as in "account number is", up to four separators, then a value.
+VALUE = re.compile(r"(?:[\s_:=\"'#-]{0,4}(?:(?:number|num|code|id|is|was)\b|(?:no|nr)\b\.?)){0,3}"
+                   r"[\s:=\"'#]{1,4}([A-Za-z0-9_-]{8,})", re.I)
+# A bank account number with its country and check digits, whole or in groups.
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ \xa0-]?[A-Z0-9]){11,30}")
 CUES = ("account", "iban", "passport", "password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "ssn")
 
 SPANS_SCHEMA = ("n_email long, n_ip long, n_card long, n_phone long, n_other long, "
@@ -57,6 +60,21 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban_end(text: str, begin: int) -> int | None:
+    """Where the IBAN that begins at ``begin`` ends; None if there is none.
+
+    Words in capitals may follow it, so the longest run of whole groups with a right checksum counts.
+    """
+    if begin and text[begin - 1].isalnum() or not (item := IBAN.match(text, begin)):
+        return None
+    for end in range(item.end(), begin + 14, -1):
+        if text[end - 1].isalnum() and not text[end:end + 1].isalnum():
+            code = re.sub("[^A-Z0-9]", "", text[begin:end])
+            if len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                return end
+    return None
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every item, in code points, sorted; kind is a place in ``KINDS``.
 
@@ -80,6 +98,9 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
                 digits = re.sub("[ -]", "", item[0])
                 if 14 <= len(digits) <= 19 and passes_luhn(digits):
                     found.append((at, 2, item.end()))
+            if at - 2 >= free[5] and "A" <= text[at - 1] <= "Z" and (end := iban_end(text, at - 2)):
+                free[5] = end
+                found.append((at - 2, 5, end))
         elif anchor == "@":
             begin = at
             while begin > free[0] and text[begin - 1] in LOCAL_CHARACTERS:
@@ -101,8 +122,8 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
                 found.append((begin, 4, item.end()))
         elif last + 1 >= free[5] and (item := VALUE.match(text, last + 1)):
             if any(c.isdigit() for c in item[1]):
-                free[5] = item.end(1)
-                found.append((item.start(1), 5, item.end(1)))
+                free[5] = iban_end(text, item.start(1)) or item.end(1)
+                found.append((item.start(1), 5, free[5]))
     return sorted(found)
 
 

@@ -172,6 +172,21 @@ def test_personal_data(spark, nothing):
     assert personal.without_personal_data(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text, masked", [
+    # Invented numbers, and the sample IBANs that banks print.
+    ("Account number: 12345678.", "Account number: <account>."),
+    ("account no. 12345678", "account no. <account>"),
+    ("my account number is 12345678", "my account number is <account>"),
+    ("account_id=12345678", "account_id=<account>"),
+    ("IBAN: DE89 3704 0044 0532 0130 00, thanks", "IBAN: <account>, thanks"),
+    ("Pay to GB29 NWBK 6016 1331 9268 19 TODAY", "Pay to <account> TODAY"),
+    ("IBAN DE89370400440532013000", "IBAN <account>"),
+    ("Part DE88 3704 0044 0532 0130 00", "Part DE88 3704 0044 0532 0130 00"),
+    ("no account is complete without 12345678", "no account is complete without 12345678")])
+def test_account_numbers(text, masked):
+    assert personal.mask(text, personal.find_spans(text, personal.build_automaton())) == masked
+
+
 def test_quality_measures(docs):
     for text in odd_texts():
         words = WORD.findall(text or "")
