@@ -2,9 +2,9 @@
 
 Pages of one host share a template.  Each page becomes a small tree of boxes; runs
 of like siblings (list items, paragraphs) fold into one box.  The tree of every
-page is aligned with its host's model page by simple tree matching, and boxes
-that hold the same text on most pages are template.  The other boxes are
-content, unless their element or class names them as a menu, advert, form,
+page is aligned with its host's model page by simple tree matching, and each text
+that stands in the same place on most pages is template.  The other texts are
+content, unless the element or class around them names them as a menu, advert, form,
 comment or the like.  A page that marks its article is trusted: only the article counts there,
 and text repeated within articles is never taken for template.
 """
@@ -92,7 +92,9 @@ class PageParser(HTMLParser):
         # A header within an article holds its headline.
         skipped = outer.skipped or tag in SKIPPED or tag == "header" and not outer.article
         notice = tag not in FRAMES and any(is_notice(name) for names in named.values() for name in names.split())
-        box = Box(".".join([tag, *named.get("class", "").split()]), skipped, notice, article)
+        # Classes of a frame and those with a number differ from page to page.
+        classes = [] if tag in FRAMES else [c for c in named.get("class", "").split() if not re.search("[0-9]", c)]
+        box = Box(".".join([tag, *classes]), skipped, notice, article)
         outer.boxes.append(box)
         self.open.append(box)
 
@@ -117,17 +119,20 @@ def parse_page(html: str) -> PageParser:
 
 
 def fold(boxes: list[Box]) -> list:
-    """The tree of boxes as [name, digest of the texts, inner trees, members], runs of like siblings folded."""
+    """The tree of boxes as [name, {digest: numbers of the texts}, inner trees], runs of like siblings folded.
+
+    Every text of a run keeps its own digest, so that a menu is known beside a story in the same markup.
+    """
     folded: list = []
     for box in boxes:
-        if folded and folded[-1][0] == box.name:
-            folded[-1][3].append(box)
-        else:
-            folded.append([box.name, "", [], [box]])
+        if not folded or folded[-1][0] != box.name:
+            folded.append([box.name, {}, []])
+        for number, text in box.texts:
+            digest = hashlib.md5(text.encode("utf-8", "replace")).hexdigest()[:12]
+            folded[-1][1].setdefault(digest, []).append(number)
+        folded[-1][2] += [inner for inner in box.boxes if not inner.skipped]
     for tree in folded:
-        texts = [text for box in tree[3] for _, text in box.texts]
-        tree[1] = hashlib.md5("\n".join(texts).encode("utf-8", "replace")).hexdigest()[:12] if texts else ""
-        tree[2] = fold([inner for box in tree[3] for inner in box.boxes])
+        tree[2] = fold(tree[2])
     return folded
 
 
@@ -154,18 +159,22 @@ def match_trees(own: list, model: list) -> tuple[int, list[tuple[list, list]]]:
 
 
 def model_of(html: str) -> str:
-    """A page's folded tree as JSON: [name, digest, inner trees, number]."""
+    """A page's folded tree as JSON: [name, {digest: number}, inner trees]."""
     count = iter(range(10 ** 9))
 
     def plain(trees: list) -> list:
-        return [[name, digest, plain(inner), next(count)] for name, digest, inner, _ in trees]
+        return [[name, {digest: next(count) for digest in texts}, plain(inner)] for name, texts, inner in trees]
 
-    return json.dumps(plain(fold(parse_page(html).root.boxes)))
+    return json.dumps(plain(fold([parse_page(html).root])))
 
 
-def same_boxes(html: str, model: str) -> list[int]:
-    """Numbers of the model's boxes that hold the same text on this page."""
-    return [b[3] for a, b in match_trees(fold(parse_page(html).root.boxes), json.loads(model))[1] if a[1] and a[1] == b[1]]
+def same_texts(page: PageParser, model: str) -> dict[int, list[int]]:
+    """The model's texts that stand in the same place on this page, by number, and their numbers here."""
+    found: dict[int, list[int]] = {}
+    for own, other in match_trees(fold([page.root]), json.loads(model))[1]:
+        for digest in own[1].keys() & other[1].keys():
+            found[other[1][digest]] = own[1][digest]
+    return found
 
 
 def without_notices(root: Box) -> list[Box]:
@@ -196,21 +205,18 @@ def without_notices(root: Box) -> list[Box]:
 def main_text(html: str, model: str | None = None, template: frozenset[int] = frozenset()) -> str:
     """The page's content blocks in page order, joined by one space."""
     page = parse_page(html)
-    dropped = set()
-    if template:
-        for a, b in match_trees(fold(page.root.boxes), json.loads(model))[1]:
-            if b[3] in template and a[1] == b[1]:
-                dropped.update(id(box) for box in a[3] if not box.article)
+    constant = {own for number, texts in same_texts(page, model).items() if number in template for own in texts} if template else set()
     boxes = without_notices(page.root)
     has_article = any(box.article for box in boxes)
-    blocks = [block for box in boxes if id(box) not in dropped and (box.article or not has_article) for block in box.texts]
+    blocks = [block for box in boxes if box.article or not has_article for block in box.texts
+              if box.article or block[0] not in constant]
     return " ".join(text for _, text in sorted(blocks))
 
 
 def extract(pages: DataFrame, share: float = 0.5, least_pages: int = 5) -> DataFrame:
     """The main text of every page.
 
-    ``pages`` needs ``url`` and ``html``.  A box is template if its text is the same on over ``share``
+    ``pages`` needs ``url`` and ``html``.  A text is template if it stands in the same place on over ``share``
     of the host's pages; hosts with fewer than ``least_pages`` pages, and pages
     without a URL, have no template.  Returns ``page`` (the row as it came) and ``text``.  Null or empty html
     gives an empty text; pages that repeat are treated one by one.
@@ -225,7 +231,7 @@ def extract(pages: DataFrame, share: float = 0.5, least_pages: int = 5) -> DataF
 
     @F.pandas_udf("array<int>")
     def same(html: pd.Series, model: pd.Series) -> pd.Series:
-        return pd.Series([same_boxes(*pair) for pair in zip(html, model)])
+        return pd.Series([list(same_texts(parse_page(h), m)) for h, m in zip(html, model)])
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -238,9 +244,8 @@ def extract(pages: DataFrame, share: float = 0.5, least_pages: int = 5) -> DataF
                     .agg(F.count("*").alias("host_pages"), F.min_by("html", F.xxhash64("html")).alias("html"))
                     .where(F.col("host_pages") >= least_pages)
                     .select("host", "host_pages", models("html").alias("model")))
-    template = written(usable.join(model, "host")
-                       .select("host", "host_pages", "model", F.explode(same("html", "model")).alias("box"))
-                       .groupBy("host", "host_pages", "model", "box").count()
-                       .where(F.col("count") > share * F.col("host_pages"))
-                       .groupBy("host", "model").agg(F.collect_list("box").alias("template")))
+    constant = (usable.join(model, "host").select("host", F.explode(same("html", "model")).alias("number"))
+                .groupBy("host", "number").count())
+    template = written(constant.join(model, "host").where(F.col("count") > share * F.col("host_pages"))
+                       .groupBy("host").agg(F.first("model").alias("model"), F.collect_list("number").alias("template")))
     return rows.join(template, "host", "left").select("page", texts("html", "model", "template").alias("text"))

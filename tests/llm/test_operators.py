@@ -128,6 +128,18 @@ def test_class_words_never_hide_the_main_text(html):
     assert wrapper.main_text(html.format(story) + "<div class='site-footer'>Us</div><div id=comments-2>No!</div>") == story.strip()
 
 
+def texts_of_host(spark, bodies: list[str]) -> list[str]:
+    rows = [(i, f"http://a.example/{i}", f"<html><body class='page-{i}'>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = wrapper.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page.page_id").select("text").collect()]
+
+
+def test_template_among_like_siblings(spark):
+    bodies = [f"<div>Home News Sport</div><div>Story {i}</div><div><p>More of {i}</p><p>Write to us</p></div><div>All rights reserved</div>"
+              for i in range(6)]
+    assert texts_of_host(spark, bodies) == [f"Story {i} More of {i}" for i in range(6)]
+
+
 def test_short_notice_beside_shorter_article():
     assert wrapper.main_text("<div class=ad>Buy one, get another one</div><article><p>Brief.</p></article>") == "Brief."
 
