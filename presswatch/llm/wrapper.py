@@ -5,8 +5,9 @@ of like siblings (list items, paragraphs) fold into one box.  The tree of every
 page is aligned with its host's model page by simple tree matching, and each text
 that stands in the same place on most pages is template.  The other texts are
 content, unless the element or class around them names them as a menu, advert, form,
-comment or the like.  A page that marks its article is trusted: only the article counts there,
-and text repeated within articles is never taken for template.
+comment or the like.  An article mark is a hint: if the marked part holds
+most of what is left, only that counts.  An article that mostly consists of template is a copy of
+others on its host, and stays whole.
 """
 
 from __future__ import annotations
@@ -177,6 +178,26 @@ def same_texts(page: PageParser, model: str) -> dict[int, list[int]]:
     return found
 
 
+def constant_texts(page: PageParser, model: str, template: frozenset[int]) -> set[int]:
+    """Numbers of the page's texts that are template."""
+    constant = {own for number, texts in same_texts(page, model).items() if number in template for own in texts}
+    marked, headlines, boxes = {}, set(), [page.root]
+    for box in boxes:
+        boxes += [inner for inner in box.boxes if not inner.skipped]
+        if box.article:
+            marked.update({number: len(text) for number, text in box.texts})
+            if box.name.split(".")[0] == "h1":
+                headlines.update(number for number, _ in box.texts)
+    shared = marked.keys() & constant
+    if 2 * len(shared) > len(marked) and 2 * sum(marked[number] for number in shared) > sum(marked.values()):
+        constant -= shared
+    return constant - headlines
+
+
+def size_of(texts: list[tuple[int, str]]) -> int:
+    return sum(len(text) for _, text in texts)
+
+
 def without_notices(root: Box) -> list[Box]:
     """The boxes that neither their element nor their names rule out.
 
@@ -187,7 +208,7 @@ def without_notices(root: Box) -> list[Box]:
         boxes += [inner for inner in box.boxes if not inner.skipped]
     size = {}  # characters in a box, and those of them in articles
     for box in reversed(boxes):
-        own = sum(len(text) for _, text in box.texts)
+        own = size_of(box.texts)
         inner = [size[id(b)] for b in box.boxes if not b.skipped]
         size[id(box)] = own + sum(s for s, _ in inner), own * box.article + sum(a for _, a in inner)
     whole, marked = size[id(root)]
@@ -205,12 +226,15 @@ def without_notices(root: Box) -> list[Box]:
 def main_text(html: str, model: str | None = None, template: frozenset[int] = frozenset()) -> str:
     """The page's content blocks in page order, joined by one space."""
     page = parse_page(html)
-    constant = {own for number, texts in same_texts(page, model).items() if number in template for own in texts} if template else set()
+    if template:
+        constant, boxes = constant_texts(page, model, template), [page.root]
+        for box in boxes:
+            boxes += box.boxes
+            box.texts = [block for block in box.texts if block[0] not in constant]
     boxes = without_notices(page.root)
-    has_article = any(box.article for box in boxes)
-    blocks = [block for box in boxes if box.article or not has_article for block in box.texts
-              if box.article or block[0] not in constant]
-    return " ".join(text for _, text in sorted(blocks))
+    blocks = [block for box in boxes for block in box.texts]
+    marked = [block for box in boxes if box.article for block in box.texts]
+    return " ".join(text for _, text in sorted(marked if 2 * size_of(marked) >= size_of(blocks) else blocks))
 
 
 def extract(pages: DataFrame, share: float = 0.5, least_pages: int = 5) -> DataFrame:

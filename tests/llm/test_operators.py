@@ -140,6 +140,22 @@ def test_template_among_like_siblings(spark):
     assert texts_of_host(spark, bodies) == [f"Story {i} More of {i}" for i in range(6)]
 
 
+def test_template_within_articles(spark):
+    bodies = [f"<article class='post-{i}'><h1>Head {i}</h1><p>Story {i}</p><p>Get our letter</p></article>" for i in range(6)]
+    assert texts_of_host(spark, bodies) == [f"Head {i} Story {i}" for i in range(6)]
+
+
+def test_near_copies_of_an_article_stay_whole(spark):
+    bodies = [f"<article><h1>Head</h1><p>First part</p><p>Second part</p><p>Part {i}</p></article>" for i in range(6)]
+    assert texts_of_host(spark, bodies) == [f"Head First part Second part Part {i}" for i in range(6)]
+
+
+def test_story_above_marked_teasers():
+    story = "What the page is about. " * 10
+    text = wrapper.main_text(f"<div>{story}</div><article class=card>Next</article><article class=card>Last</article>")
+    assert text.startswith(story.strip())
+
+
 def test_short_notice_beside_shorter_article():
     assert wrapper.main_text("<div class=ad>Buy one, get another one</div><article><p>Brief.</p></article>") == "Brief."
 
