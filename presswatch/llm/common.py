@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def pieces(text: str, end: re.Pattern, size: int = 1 << 20) -> Iterator[str]:
+    """``text`` in pieces of about ``size`` characters, each but the last ending where ``end`` matches.
+
+    Work on a piece at a time keeps the memory for a very long text small.
+    """
+    start = 0
+    while start < len(text):
+        found = end.search(text, start + size)
+        stop = found.end() if found else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that later steps read it back."""
     work_root(df.sparkSession)

@@ -1,17 +1,18 @@
 """The operators applied to the tables of a folder.
 
 Each function takes (spark, tables_dir) and reads ``documents``, ``pages``,
-``embeddings`` or ``labels`` there, whole.
+``embeddings``, ``benchmark`` or ``labels`` there, whole.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswatch.llm import language, mixing, packing, personal, quality, repeats, shingles, toxicity, vectors, wrapper
+from presswatch.llm import (grading, language, mixing, packing, personal, quality, repeats, resampling, shingles, toxicity,
+                            vectors, wrapper)
 from presswatch.sources.tables import read_table
 
 # Toxicity categories in chain order: text that is junk is seldom an insult.
@@ -20,6 +21,11 @@ CATEGORIES = {"junk": "quality = 0", "toxic": "toxic = 1"}
 TOXIC_FROM = 0.2
 
 
+def is_held_out() -> Column:
+    """Whether a document is kept from training, so that predictions can be tested on it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
@@ -36,7 +42,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned on two thirds of those whose language is known."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    held_out = is_held_out()
     found = language.detect_language(docs.select("doc_id", "text"), docs.where(~held_out))
     return (found.select("doc.doc_id", "lang_pred", "score").withColumn("held_out", held_out)
             .select("doc_id", "held_out", "lang_pred", "score"))
@@ -84,3 +90,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     return repeats.repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents that is drawn for its likeness to the benchmark texts."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return resampling.importance(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is good, learned on two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(~is_held_out())
+    return (grading.grade(docs, labels)
+            .select("doc.doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+            .select("doc_id", is_held_out().alias("held_out"), "score", "predicted"))
