@@ -46,15 +46,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Returns one row per row:
     ``doc`` (the row as it came), ``size``, ``source_size``, ``target`` and
-    ``taken``.  Texts without words have size 0 and give 0.  Texts in the last
+    ``taken``.  Texts without words have size 0 and give 0; a source of such texts alone keeps its turn among the weights.  Texts in the last
     hash bucket, usually one, are taken in part to meet the target to a word.
     Rows that repeat share one hash and are treated alike.
     """
     sized = docs.select(F.struct("*").alias("doc"), F.col("source").alias("mix_source"),
                         word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("spot"))
-    light = stored(sized.select("mix_source", "size", "spot").where("size > 0"))
+    light = stored(sized.select("mix_source", "size", "spot"))
     sizes = light.groupBy(F.col("mix_source").alias("source")).agg(F.sum("size").alias("source_size"))
-    whole = F.floor(F.col("target") / F.col("source_size"))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budgets = stored(source_targets(sizes, weights, most_copies)
                      .withColumn("whole", whole)
                      .withColumn("left", F.least(F.round(F.col("target") - whole * F.col("source_size")).cast("long"),
@@ -81,9 +81,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int
              .when(spot == F.col("bucket"), F.floor(F.col("size") * F.col("edge_left") / F.col("words")))
              .otherwise(0))
     return (sized.join(plan, F.col("mix_source").eqNullSafe(F.col("source")), "left")
-            .select("doc", "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
-                    F.coalesce("target", F.lit(0.0)).alias("target"),
-                    F.coalesce(F.col("size") * F.col("whole") + extra, F.lit(0)).cast("long").alias("taken")))
+            .select("doc", "size", "source_size",
+                    F.col("target"), (F.col("size") * F.col("whole") + extra).cast("long").alias("taken")))
 
 
 def mixed_texts(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
