@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ from presswatch.llm.common import stored
 # How the byte-level vocabulary splits a text before merging, and its one special token.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = {"<|endoftext|>": 50256}
+# The splitting pattern runs out of stack on white space of some hundred thousand characters.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SEPARATOR = 0
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -38,6 +41,18 @@ def read_ranks(tokenizer_dir: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text.  Very long white space is cut out by hand, where the splitting pattern would cut it."""
+    parts, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # The last character goes with what follows, if anything does.
+        end = space.end() - (space.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[start:space.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[space.start():end]), np.uint32))
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 def best_fit(room: dict[int, int], length: int) -> int | None:
     """The window with the least room that still takes ``length``; the oldest of equals."""
     return min((w for w in room if room[w] >= length), key=lambda w: (room[w], w), default=None)
@@ -87,7 +102,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = 1024, open_windows:
         for batch in batches:
             done = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), SEPARATOR).astype("<u4")
+                ids = np.append(token_ids(encoding, text or ""), SEPARATOR).astype("<u4")
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 for start, length, number, offset in place(len(ids), room, numbers, window, open_windows):
                     crc = zlib.crc32(ids[start:start + length].tobytes())
