@@ -35,13 +35,20 @@ NOTICES = frozenset("ad ads advert adverts advertisement advertisements advertis
                     "comment comments contentinfo complementary cookie cookies disqus footer form masthead menu nav "
                     "navbar navigation newsletter notice notices popup promo promos promotion related respond share "
                     "sharing sidebar social sponsor sponsored sponsors subscribe toolbar widget widgets".split())
-# What may stand beside such a word in a name, as in site-footer or comments-area.
-PLACES = frozenset("area bar block bottom box container inner item items link links list section site top wrap "
-                   "wrapper".split())
+# Words of those that name reader comments, which are never main text however long they are.
+COMMENTS = frozenset("comment comments disqus respond".split())
+# What may stand beside such a word in a name, as in site-footer, reader-comments or newsletter-signup.
+PLACES = frozenset("area article articles bar block body bottom box consent container content form header inner item items "
+                   "link links list main meta page policy post posts reader readers section signup site story thread "
+                   "threads top user users wrap wrapper".split())
 # Elements that frame the page or its text; their classes tell of the page, not of the element.
 FRAMES = frozenset("html body main article".split())
 # A notice of fewer characters may be longer than the article beside it.
 SHORT_NOTICE = 200
+# Boxes nested deeper than this lie side by side at this depth, as in browsers.
+DEEPEST = 150
+# Elements whose end tag may be left out before another of the same group, and the ones that hold such a group.
+SIBLINGS = [({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"tr"}, {"table"}), ({"td", "th"}, {"tr", "table"})]
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
                              "hr main menu nav ol p pre section table ul".split())
 
@@ -49,19 +56,20 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset f
 class Box:
     """An element with its own text blocks and inner boxes."""
 
-    __slots__ = ("name", "skipped", "notice", "article", "texts", "boxes")
+    __slots__ = ("name", "skipped", "notice", "comments", "article", "texts", "boxes")
 
-    def __init__(self, name: str, skipped: bool = False, notice: bool = False, article: bool = False) -> None:
-        self.name, self.skipped, self.notice, self.article = name, skipped, notice, article
+    def __init__(self, name: str, skipped: bool = False, notice: bool = False, comments: bool = False,
+                 article: bool = False) -> None:
+        self.name, self.skipped, self.notice, self.comments, self.article = name, skipped, notice, comments, article
         self.texts: list[tuple[int, str]] = []
         self.boxes: list[Box] = []
 
 
 @lru_cache(maxsize=10_000)
-def is_notice(name: str) -> bool:
-    """Whether a class, id or role as a whole names a notice: sidebar or sidebar-2, but not has-sidebar."""
+def names_any(words: frozenset[str], name: str) -> bool:
+    """Whether a class, id or role as a whole names a notice of ``words``: sidebar or sidebar-2, but not has-sidebar."""
     parts = [part for part in re.split("[-_]+", name.lower().rstrip("0123456789")) if part]
-    return not NOTICES.isdisjoint(parts) and all(part in NOTICES or part in PLACES for part in parts)
+    return not words.isdisjoint(parts) and all(part in NOTICES or part in PLACES for part in parts)
 
 
 class PageParser(HTMLParser):
@@ -88,17 +96,31 @@ class PageParser(HTMLParser):
         self.end_block()
         if tag in CLOSES_PARAGRAPH and self.open[-1].name.split(".")[0] == "p":
             self.open.pop()
+        self.end_sibling(tag)
         outer, named = self.open[-1], {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         article = outer.article or tag in ("article", "main")
         # A header within an article holds its headline.
         skipped = outer.skipped or tag in SKIPPED or tag == "header" and not outer.article
-        notice = tag not in FRAMES and any(is_notice(name) for names in named.values() for name in names.split())
+        words = [name for names in named.values() for name in names.split()]
+        notice = tag not in FRAMES and any(names_any(NOTICES, word) for word in words)
+        comments = tag not in ("html", "body", "main") and any(names_any(COMMENTS, word) for word in words)
         # Classes of a frame and those with a number differ from page to page.
         classes = [] if tag in FRAMES else [c for c in named.get("class", "").split() if not re.search("[0-9]", c)]
-        box = Box(".".join([tag, *classes]), skipped, notice, article)
-        outer.boxes.append(box)
+        box = Box(".".join([tag, *classes]), skipped, notice, comments, article)
+        self.open[:DEEPEST][-1].boxes.append(box)
         self.open.append(box)
 
+    def end_sibling(self, tag: str) -> None:
+        """End the list item, term or cell before ``tag`` if its own end tag was left out."""
+        for group, holders in SIBLINGS:
+            if tag in group:
+                for depth in range(len(self.open) - 1, 0, -1):
+                    name = self.open[depth].name.split(".")[0]
+                    if name in group:
+                        del self.open[depth:]
+                    if name in group or name in holders:
+                        break
+
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID or tag in INLINE:
             return
@@ -201,7 +223,8 @@ def size_of(texts: list[tuple[int, str]]) -> int:
 def without_notices(root: Box) -> list[Box]:
     """The boxes that neither their element nor their names rule out.
 
-    A name never rules out a box that holds most of the page's text, unless that is a line beside a marked article.
+    Reader comments always go.  Another name never rules out a box that holds most of the page's text, unless that is a
+    line beside a marked article.
     """
     boxes = [root]
     for box in boxes:
@@ -215,7 +238,7 @@ def without_notices(root: Box) -> list[Box]:
 
     def ruled_out(box: Box) -> bool:
         held, held_marked = size[id(box)]
-        return box.notice and (2 * held <= whole or held < SHORT_NOTICE and marked > held_marked)
+        return box.comments or box.notice and (2 * held <= whole or held < SHORT_NOTICE and marked > held_marked)
 
     kept = [root]
     for box in kept:
