@@ -2,7 +2,8 @@
 
 Each rule rejects texts whose measure lies above a cutoff.  Cutoffs are chosen per
 stratum (language) on labelled texts: a cutoff is accepted only if an exact
-binomial test shows that it rejects at most ``risk`` of the good texts.  The
+binomial test shows that it rejects at most its share of ``risk`` of the good texts; the rules
+share ``risk`` evenly, so all of them together reject no more than that.  The
 tests of a stratum walk from the loosest cutoff to tighter ones and stop at the
 first failure, so they need no correction along the way; across rules and
 strata the error level is divided by their number.
@@ -85,17 +86,17 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, erro
     """Cutoffs by stratum: columns ``stratum`` and ``cutoffs``, a map from rule to cutoff.
 
     ``measured`` has doc_id, stratum and the measures; ``labels`` has doc_id and
-    quality (1 good).  All labelled texts take part.
+    quality (1 good).  All labelled texts take part, each once.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     steps = F.explode(F.create_map(*[part for name, rule in RULES.items()
                                      for part in (F.lit(name), step_of(rule))])).alias("rule", "step")
-    counts = (measured.join(good, "doc_id", "left_semi").where("word_chars > 0")
+    counts = (measured.join(good, "doc_id", "left_semi").where("word_chars > 0").dropDuplicates(["doc_id"])
               .select("stratum", steps).groupBy("stratum", "rule", "step").count())
     strata = max(1, counts.select("stratum").distinct().count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        chosen = {rule: choose_cutoff(dict(zip(own["step"], own["count"])), risk, error / len(RULES) / strata)
+        chosen = {rule: choose_cutoff(dict(zip(own["step"], own["count"])), risk / len(RULES), error / len(RULES) / strata)
                   for rule, own in rows.groupby("rule")}
         return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]],
                              "cutoffs": [{rule: cutoff for rule, cutoff in chosen.items() if cutoff is not None}]})

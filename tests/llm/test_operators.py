@@ -97,6 +97,14 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.mixed_texts(docs).columns == docs.columns
 
 
+def test_a_source_without_words_keeps_its_turn(spark):
+    rows = [(1, None, "a"), (2, " ", "a")] + [(i, " ".join(["w"] * 10), "bcd"[i % 3]) for i in range(3, 33)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc.source: (r.source_size, round(r.target, 6)) for r in found} == {
+        "a": (0, 0.0), "b": (100, 75.0), "c": (100, 37.5), "d": (100, 187.5)}
+    assert all(r.taken == 0 for r in found if r.doc.source == "a")
+
+
 PAGE = ("<html><head><title>t</title><style>p{}</style><script>var a='</p>';</script></head><body>{menu}"
         "<div class=\"ad\">Buy {n}</div>{body}<footer>&copy; us</footer>")
 
@@ -105,6 +113,27 @@ def page(n: int, body: str, menu: str = "<nav><a href='/x'>Home</a></nav>") -> s
     return PAGE.replace("{n}", str(n)).replace("{body}", body).replace("{menu}", menu)
 
 
+@pytest.mark.parametrize("name", ["comments", "reader-comments", "user-comments", "comment-thread", "related-articles",
+                                  "newsletter-signup", "main-menu", "cookie-consent"])
+def test_notices_within_an_article_go(name):
+    long = "No! " * (200 if "comment" in name else 5)
+    assert wrapper.main_text(f"<body><article><p>{'The story. ' * 20}</p><div class='{name}'>{long}</div></article>") == (
+        "The story. " * 20).strip()
+
+
+def test_comments_longer_than_the_story_go():
+    page = "<div><p>A short story.</p></div><section id=comments><article class=comment>" + "I disagree. " * 90 + "</article></section>"
+    assert wrapper.main_text(page) == "A short story."
+
+
+def test_deep_and_unended_pages(spark):
+    items = "<ul>" + "".join(f"<li>Item {i}" for i in range(1500)) + "</ul>"
+    nested = "<div>" * 1100 + "Inside" + "</div>" * 1100
+    rows = [(i, f"http://deep.example/{i}", f"<body>{items}{nested}<p>Story {i}</p>") for i in range(6)]
+    found = wrapper.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Story {i}" for i in range(6)}
+
+
 def test_pages(spark):
     article = "<article><h1>Head &amp; more</h1><p><b>First\n  part.<br><p>Sec<i>ond</i></p><div id=comments>No!</div></article>"
     marked = [(i, f"http://a.example/{i}", page(i, article)) for i in range(6)]  # equal articles are no template
@@ -240,6 +269,23 @@ def test_quality_verdicts(docs, nothing, labels):
     assert quality.judge(nothing, labels).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 150_000 + "b", "a.\n" + "\n" * 120_000, "\u2003" * 50_000 + "1 x", "x" + " \n" * 40_000 + " "])
+def test_long_white_space_has_the_same_ids(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    encoding = packing.tiktoken.Encoding("test", pat_str=packing.SPLIT, mergeable_ranks=packing.read_ranks(folder),
+                                         special_tokens=packing.END_OF_TEXT)
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(encoding, text).tolist() == whole
+
+
+def test_five_million_characters_pack(spark):
+    rows = [(i, f"start{sign * 5_000_000}end") for i, sign in enumerate([" ", "\n", "a"])]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), os.environ["TOKENIZER_DIR"])
+    sizes = {r.doc_id: (r.tokens, r.given) for r in pieces.groupBy("doc_id").agg(
+        packing.F.max("doc_tokens").alias("tokens"), packing.F.sum("length").alias("given")).collect()}
+    assert len(sizes) == 3 and all(tokens == given > 1_000_000 for tokens, given in sizes.values())
+
+
 def test_packing(docs, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
