@@ -14,33 +14,38 @@ from pyspark.sql import functions as F
 
 from presswatch.llm import mixing, packing, personal, shingles, toxicity
 from presswatch.llm.queries import CATEGORIES, TOXIC_FROM
-from presswatch.session import scratch_path
+from presswatch.session import apply_runtime_settings, scratch_path
 from presswatch.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that do not count as toxic."""
+    """The documents that do not count as toxic; null and empty texts stay."""
+    apply_runtime_settings(spark)
     scored = toxicity.score_toxicity(docs, read_table(spark, tables_dir, "labels"), CATEGORIES)
     return scored.where(F.col("toxic") < TOXIC_FROM).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 percent of its five-word shingles."""
+    """The first document of each group that shares 80 percent of its five-word shingles; null and empty texts stay."""
+    apply_runtime_settings(spark)
     return shingles.first_of_each(docs, 5, 80)
 
 
 def masked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data replaced by its kind; null texts stay null."""
+    apply_runtime_settings(spark)
     return personal.without_personal_data(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as often as the mix of sources takes them."""
+    """The documents as often as the mix of sources takes them; texts without words give nothing and go."""
+    apply_runtime_settings(spark)
     return mixing.mixed_texts(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' tokens as pieces of sequences."""
+    apply_runtime_settings(spark)
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 
