@@ -6,16 +6,14 @@ the large side: edge weights are the off-diagonal entries of X^T X, where X has
 one row per document and one column per vocabulary actor, computed sparsely
 from each document's own vocabulary actors and folded by partial aggregation.
 
-Iterative measures (components, diameter, communities) loop over small
-DataFrames and cut lineage with reliable ``checkpoint()`` each round; only the
-per-round convergence count reaches the driver.
+Iterative measures (components, diameter, communities) write each step below the
+shared work folder; only counts and sums reach the driver.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import sys
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,7 +22,9 @@ from pyspark.sql.window import Window
 
 from presswatch.functions import actor_key, actor_label, items
 from presswatch.operators.actors import actor_counts, top_actors
-from presswatch.session import work_root
+from presswatch.operators.communities import graph_communities, louvain
+from presswatch.operators.components import connected
+from presswatch.session import work_root, written_once
 
 
 def chosen_keys(corpus: DataFrame, k: int = 25) -> DataFrame:
@@ -123,21 +123,8 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(actor, component): component = smallest actor reachable, by min-label propagation."""
-    work_root(edges.sparkSession)
-    adj = _directed(edges).select("a", "b").checkpoint()
-    labels = _nodes(edges).select("actor", F.col("actor").alias("component")).checkpoint()
-    while True:
-        offers = adj.join(labels.select(F.col("actor").alias("b"), F.col("component").alias("c")), "b").groupBy(
-            F.col("a").alias("actor")).agg(F.min("c").alias("offer"))
-        nxt = labels.join(offers, "actor", "left").select(
-            "actor", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce("offer", "component") < F.col("component")).alias("changed"))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("changed").count()
-        labels = nxt.select("actor", "component")
-        if changed == 0:
-            return labels
+    """(actor, component): component = smallest actor reachable."""
+    return connected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).toDF("actor", "component")
 
 
 def graph_diameter(edges: DataFrame) -> DataFrame:
@@ -177,166 +164,26 @@ def modularity(edges: DataFrame, assign: DataFrame, resolution: float, m: float)
     return float(inside) / m - resolution * tot / (4.0 * m * m)
 
 
-def _best_moves(adj: DataFrame, deg: DataFrame, assign: DataFrame, m: float, resolution: float) -> DataFrame:
-    """(actor, dst_c, gain): each actor's best positive-gain move to a neighbouring community."""
-    comm_deg = assign.join(deg, "actor").groupBy("comm").agg(F.sum("k").alias("dc"))
-    nb = adj.join(assign.select(F.col("actor").alias("b"), F.col("comm").alias("c")), "b").groupBy(
-        F.col("a").alias("actor"), "c").agg(F.sum("weight").alias("kic"))
-    own = (assign.join(deg, "actor")
-           .join(nb.withColumnRenamed("c", "comm").withColumnRenamed("kic", "kia"), ["actor", "comm"], "left")
-           .join(comm_deg.withColumnRenamed("dc", "da"), "comm")
-           .select("actor", "comm", "k", F.coalesce("kia", F.lit(0.0)).alias("kia"), "da"))
-    cand = nb.join(own, "actor").where(F.col("c") != F.col("comm")).join(
-        comm_deg.withColumnRenamed("comm", "c"), "c")
-    gain = ((F.col("kic") - F.col("kia")) / F.lit(m)
-            - F.lit(resolution) * F.col("k") * (F.col("dc") - F.col("da") + F.col("k")) / F.lit(2.0 * m * m))
-    moves = cand.select("actor", F.col("c").alias("dst_c"), gain.alias("gain")).where(F.col("gain") > 1e-12)
-    w = Window.partitionBy("actor").orderBy(F.desc("gain"), F.asc("dst_c"))
-    return moves.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
-
-
-def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
-    return assign.join(moves.select("actor", "dst_c"), "actor", "left").select(
-        "actor", F.coalesce("dst_c", "comm").alias("comm"))
-
-
-def _local_moves(edges: DataFrame, adj: DataFrame, deg: DataFrame, assign: DataFrame, m: float,
-                 resolution: float) -> DataFrame:
-    """Move actors to neighbouring communities while any single move raises modularity.
-
-    Each round every actor proposes its best positive-gain move.  A hash-chosen
-    half of the proposals is applied together and kept only if modularity rises;
-    otherwise only the single best proposal is applied, which always raises it
-    by exactly its gain.  So modularity rises every round and the loop ends at a
-    partition where no single move helps.
-    """
-    q = modularity(edges, assign, resolution, m)
-    for r in count():
-        best = _best_moves(adj, deg, assign, m, resolution).checkpoint()
-        if best.count() == 0:
-            break
-        half = best.where(F.pmod(F.xxhash64("actor", F.lit(r)), F.lit(2)) == 0)
-        trial = _apply(assign, half).checkpoint()
-        q_trial = modularity(edges, trial, resolution, m)
-        if q_trial > q + 1e-12:
-            assign, q = trial, q_trial
-            continue
-        top = best.orderBy(F.desc("gain"), F.asc("actor")).limit(1)
-        assign = _apply(assign, top).checkpoint()
-        q = modularity(edges, assign, resolution, m)
-    return assign
-
-
-def _component_local_moves(m: float, resolution: float):
-    """Per-component local moving (a pandas function for ``applyInPandas``)."""
-    import numpy as np
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = sorted(set(pdf["src"]) | set(pdf["dst"]))
-        pos = {a: i for i, a in enumerate(names)}
-        n = len(names)
-        w = np.zeros((n, n))
-        for s_, d_, x in zip(pdf["src"], pdf["dst"], pdf["weight"]):
-            w[pos[s_], pos[d_]] += float(x)
-            w[pos[d_], pos[s_]] += float(x)
-        k = w.sum(axis=1)
-        comm = np.arange(n)
-        while True:
-            moved = True
-            while moved:
-                moved = False
-                for i in range(n):
-                    tot = np.bincount(comm, weights=k, minlength=n)
-                    kin = np.bincount(comm, weights=w[i], minlength=n)
-                    a = comm[i]
-                    kia, da = kin[a] - w[i, i], tot[a]
-                    best, best_gain = a, 1e-12
-                    for c in np.unique(comm[w[i] > 0]):
-                        if c == a:
-                            continue
-                        g = (kin[c] - kia) / m - resolution * k[i] * (tot[c] - da + k[i]) / (2.0 * m * m)
-                        if g > best_gain or (abs(g - best_gain) <= 1e-15 and c < best):
-                            best, best_gain = c, g
-                    if best != a:
-                        comm[i] = best
-                        moved = True
-            split = False
-            label = -np.ones(n, dtype=int)
-            nxt = n
-            for i in range(n):
-                if label[i] >= 0:
-                    continue
-                stack, label[i] = [i], nxt
-                while stack:
-                    u = stack.pop()
-                    for v in np.nonzero((w[u] > 0) & (comm == comm[u]))[0]:
-                        if label[v] < 0:
-                            label[v] = nxt
-                            stack.append(v)
-                nxt += 1
-            for c in np.unique(comm):
-                if len(np.unique(label[comm == c])) > 1:
-                    split = True
-            if not split:
-                break
-            comm = label - n
-        first = {}
-        for i in range(n):
-            first.setdefault(comm[i], names[i])
-        return pd.DataFrame({"actor": names, "community": [first[c] for c in comm]})
-
-    return run
-
-
-def actor_communities(edges: DataFrame, resolution: float = 0.9, method: str = "components") -> DataFrame:
+def actor_communities(edges: DataFrame, resolution: float = 0.9, task_edges: int = 100_000) -> DataFrame:
     """(actor, community, modularity): a connected, locally modularity-optimal partition.
 
-    Local moving runs until no single actor can raise modularity; a community
-    that ends up disconnected is split into its connected parts (which only
-    raises modularity) and local moving resumes.  Communities are named by their
-    smallest actor.
-
-    method 'components' (default) labels connected components with DataFrame
-    label propagation, then runs the sequential local-moving sweep of each
-    component in its own ``applyInPandas`` group: communities never cross
-    components, and a component is bounded by the 2k-actor vocabulary.
-    method 'dataframe' keeps every round in DataFrame joins (many small jobs).
+    No single actor can raise modularity by moving to a neighbour's community.
+    Communities are named by their smallest actor.  A graph of at most
+    ``task_edges`` edges is solved in one task, any larger one in joins and
+    groupings (see ``communities.louvain``).
     """
     spark = edges.sparkSession
-    work_root(spark)
-    m = edges.agg(F.sum("weight").cast("double").alias("m")).first()["m"]
+    m, n = edges.agg(F.sum("weight").cast("double"), F.count("*")).first()
     if not m:
         return spark.createDataFrame([], "actor string, community string, modularity double")
-    if method == "dataframe":
-        assign = _dataframe_communities(edges, resolution, m)
+    if n <= task_edges:
+        found = edges.select("src", "dst", "weight").groupBy().applyInPandas(
+            lambda graph: graph_communities(graph, resolution), "actor string, community string")
     else:
-        comp = connected_components(edges)
-        tagged = edges.join(comp.select(F.col("actor").alias("src"), "component"), "src")
-        assign = (tagged.groupBy("component")
-                  .applyInPandas(_component_local_moves(m, resolution), "actor string, community string")
-                  .select("actor", F.col("community").alias("comm"))).checkpoint()
-    names = assign.groupBy("comm").agg(F.min("actor").alias("community"))
-    q = modularity(edges, assign, resolution, m)
-    return assign.join(names, "comm").select("actor", "community", F.lit(q).alias("modularity"))
-
-
-def _dataframe_communities(edges: DataFrame, resolution: float, m: float) -> DataFrame:
-    adj = _directed(edges).select("a", "b", F.col("weight").cast("double").alias("weight")).checkpoint()
-    deg = adj.groupBy(F.col("a").alias("actor")).agg(F.sum("weight").alias("k")).checkpoint()
-    assign = deg.select("actor", F.col("actor").alias("comm")).checkpoint()
-    while True:
-        assign = _local_moves(edges, adj, deg, assign, m, resolution)
-        a = assign.select(F.col("actor").alias("src"), F.col("comm").alias("cs"))
-        b = assign.select(F.col("actor").alias("dst"), F.col("comm").alias("cd"))
-        inner = edges.join(a, "src").join(b, "dst").where(F.col("cs") == F.col("cd")).select("src", "dst", "weight")
-        parts = connected_components(inner)
-        split = assign.join(parts, "actor", "left").select(
-            "actor", "comm", F.coalesce("component", "actor").alias("part"))
-        per = split.groupBy("comm").agg(F.count_distinct("part").alias("np"))
-        if per.where("np > 1").count() == 0:
-            return assign
-        assign = split.select("actor", F.col("part").alias("comm")).checkpoint()
+        found = louvain(edges, resolution).withColumnRenamed("node", "actor")
+    found = written_once(found)
+    q = modularity(edges, found.withColumnRenamed("community", "comm"), resolution, m)
+    return found.select("actor", "community", F.lit(q).alias("modularity"))
 
 
 def graph_snapshots(edges: DataFrame, resolution: float = 0.9) -> DataFrame:
@@ -346,7 +193,7 @@ def graph_snapshots(edges: DataFrame, resolution: float = 0.9) -> DataFrame:
     """
     def partition(month):
         total = float(month["weight"].sum())
-        found = _component_local_moves(total, resolution)(month).set_index("actor")["community"]
+        found = graph_communities(month, resolution).set_index("actor")["community"]
         month = month.assign(src_community=month["src"].map(found), dst_community=month["dst"].map(found))
         degree = month.groupby("src_community")["weight"].sum().add(
             month.groupby("dst_community")["weight"].sum(), fill_value=0)

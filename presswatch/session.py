@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day buckets, adaptive re-planning with skew
 # splitting, dynamic partition overwrite for the keyed/partitioned sinks, and
@@ -63,3 +63,14 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/presswatch/{name}-{uuid.uuid4().hex}"
+
+
+def written_once(rows: DataFrame) -> DataFrame:
+    """The same rows, written below the work folder and read back.
+
+    For steps that repeat: later steps neither compute earlier ones again, also
+    when executors are lost, nor plan with all that was inferred about them.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

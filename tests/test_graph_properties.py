@@ -1,11 +1,13 @@
 """Graph measures on a planted graph and community optimality on real edges."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from presswatch.operators import graph
+from presswatch.operators.components import connected
 from presswatch.plans import graph as graph_plans
 from tests.conftest import data_root
 
@@ -27,9 +29,28 @@ def test_density_components_diameter(two_triangles):
     assert (d["diameter"], d["components"]) == (3, 1)
 
 
-@pytest.mark.parametrize("method", ["components", "dataframe"])
-def test_communities_recover_triangles(two_triangles, method):
-    got = {r["actor"]: r["community"] for r in graph.actor_communities(two_triangles, 0.9, method=method).collect()}
+@pytest.mark.parametrize("length", [1, 2, 70])
+def test_components_of_chains_and_random_graphs(spark, length):
+    rng = random.Random(length)
+    chain = list(range(length + 1))
+    rng.shuffle(chain)
+    pairs = list(zip(chain, chain[1:])) + [(1000 + rng.randrange(60), 1000 + rng.randrange(60)) for _ in range(40)] + [(5000, 5000)]
+    reach = {i: i for pair in pairs for i in pair}
+    for _ in reach:
+        for a, b in pairs:
+            reach[a] = reach[b] = min(reach[a], reach[b])
+    linked = {i for a, b in pairs if a != b for i in (a, b)}
+    found = connected(spark.createDataFrame(pairs + pairs[:3], "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((i, reach[i]) for i in linked)
+
+
+def test_components_without_edges(spark):
+    assert connected(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+@pytest.mark.parametrize("task_edges", [100_000, 0])
+def test_communities_recover_triangles(two_triangles, task_edges):
+    got = {r["actor"]: r["community"] for r in graph.actor_communities(two_triangles, 0.9, task_edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"}
 
 
@@ -48,7 +69,8 @@ def _q(adj, comm, m, gamma=0.9):
     return q
 
 
-def test_communities_are_local_optimum(spark):
+@pytest.mark.parametrize("task_edges", [100_000, 0])
+def test_communities_are_local_optimum(spark, task_edges):
     tables = os.path.join(data_root(), "sf0.01")
     edges = graph_plans._stored_edges(spark, tables)
     rows = edges.collect()
@@ -57,7 +79,7 @@ def test_communities_are_local_optimum(spark):
         adj[(r["src"], r["dst"])] = r["weight"]
         adj[(r["dst"], r["src"])] = r["weight"]
     m = float(sum(r["weight"] for r in rows))
-    result = graph.actor_communities(edges).collect()
+    result = graph.actor_communities(edges, task_edges=task_edges).collect()
     comm = {r["actor"]: r["community"] for r in result}
     q0 = _q(adj, comm, m)
     assert result[0]["modularity"] == pytest.approx(q0)
