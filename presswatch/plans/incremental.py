@@ -27,13 +27,13 @@ def batch_labels(df: DataFrame, label: Column) -> list:
 
 
 def merge_records(batch: DataFrame, target: str) -> None:
-    """Add the documents that the table at ``target`` lacks; it is partitioned by their month."""
-    sinks.add_new(batch.select(*GKG_COLUMNS), target, "record_id", F.substring("record_id", 1, 6))
+    """Merge documents into the table at ``target``; it is partitioned by their month."""
+    sinks.merge_rows(batch.select(*GKG_COLUMNS), target, "record_id", F.substring("record_id", 1, 6), period_of_key=True)
 
 
 def merge_events(batch: DataFrame, target: str) -> None:
-    """Add the events that the table at ``target`` lacks; it is partitioned by the month they were added."""
-    sinks.add_new(batch.select(*EVENT_COLUMNS), target, "event_id", F.substring(F.col("date_added").cast("string"), 1, 6))
+    """Merge events into the table at ``target``; it is partitioned by the month they were added."""
+    sinks.merge_rows(batch.select(*EVENT_COLUMNS), target, "event_id", F.substring(F.col("date_added").cast("string"), 1, 6))
 
 
 def year_of(time: str) -> Column:

@@ -35,8 +35,8 @@ DECIMAL_FIELDS = {
     "export": (4, 30, 34, 40, 41, 48, 49, 56, 57),
     "mentions": (13,),
 }
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 JUDGED_COLUMNS = ("file_name", "line_no", "line", "kind", "fields", "reason")
 # Integer fields that the parsed tables keep, which must fit 64 bits.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from presswatch.session import work_root
+from presswatch.session import work_root, written_once
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -78,19 +78,36 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def add_new(rows: DataFrame, path: str, key: str, period: Column) -> None:
-    """Append the rows whose key is not in the table at ``path`` yet, one per key.
+def merge_rows(rows: DataFrame, path: str, key: str, period: Column, period_of_key: bool = False) -> None:
+    """Merge delivered rows into the table at ``path``, which holds each key once, as it was delivered last.
 
-    For records that are delivered again as copies.  ``period`` follows from the record (say, its
-    delivery month) and partitions the table, so only the batch's own periods are
-    read, and stored files never change.  Merging a batch again adds nothing.
+    ``period``, say the month of delivery, partitions the table; a key stays in the period that it was
+    first stored in.  New keys are appended.  Only periods with rows that differ from
+    their stored copy are rewritten, so merging a batch again changes nothing.  No key (null) counts as
+    one key.  Of several copies in one batch the greatest is kept.  ``period_of_key`` says that the period follows from
+    the key alone; then only the batch's own periods are read, else the keys of all.
     """
-    new = rows.withColumn("period", F.coalesce(period.cast("string"), F.lit("none"))).dropDuplicates([key])
-    stored = read_if_exists(rows.sparkSession, path, new.schema)
-    if stored is not None:
-        periods = [r["period"] for r in new.select("period").distinct().collect()]
-        new = new.join(stored.where(F.col("period").isin(periods)).select(key), key, "left_anti").select(new.columns)
-    new.write.mode("append").partitionBy("period").parquet(path)
+    spark, columns = rows.sparkSession, rows.columns
+    new = (rows.groupBy(F.col(key).alias("the_key")).agg(F.max(F.struct(*columns)).alias("row")).select("row.*")
+           .withColumn("period", F.coalesce(period.cast("string"), F.lit("none"))))
+    stored = read_if_exists(spark, path, new.schema)
+    if stored is None:
+        new.write.partitionBy("period").parquet(path)
+        return
+    held = new if period_of_key else stored.join(new.select(F.col(key).alias("k")), F.col(key).eqNullSafe(F.col("k")), "left_semi")
+    periods = [r["period"] for r in held.select("period").distinct().collect()]
+    known = stored.where(F.col("period").isin(periods)).select(
+        F.col(key).alias("known_key"), F.struct(*columns).alias("known"), F.col("period").alias("known_period"))
+    changed = written_once(
+        new.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left").where(~F.struct(*columns).eqNullSafe(F.col("known")))
+        .select(*columns, F.coalesce("known_period", "period").alias("period"), F.col("known_period").isNotNull().alias("again")))
+    stale = [r["period"] for r in changed.where("again").select("period").distinct().collect()]
+    if stale:
+        replaced = changed.where("again").select(F.col(key).alias("k"))
+        kept = stored.where(F.col("period").isin(stale)).join(replaced, F.col(key).eqNullSafe(F.col("k")), "left_anti")
+        merged = written_once(kept.unionByName(changed.where("again").drop("again")))
+        merged.write.mode("overwrite").options(**DYNAMIC).partitionBy("period").parquet(path)
+    changed.where("not again").drop("again").write.mode("append").partitionBy("period").parquet(path)
 
 
 def merge_newest(rows: DataFrame, path: str, key: str, version: list[str], day: str) -> None:

@@ -149,7 +149,7 @@ CORPUS_COLUMNS = ["record_id", "published_ts", "source", "doc_url", "tone", "top
 
 def merge_corpus(rows: DataFrame, table: str) -> None:
     """Add corpus rows that the table lacks; it is partitioned by the month of their record id."""
-    sinks.add_new(rows, table, "record_id", F.substring("record_id", 1, 6))
+    sinks.merge_rows(rows, table, "record_id", F.substring("record_id", 1, 6), period_of_key=True)
 
 
 def stream_corpus_upsert(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str,

@@ -22,6 +22,7 @@ def test_reasons_and_projection(spark):
         ("20150301101500.mentions.CSV", 5, _mention_line(tone="1e5")),
         ("20150301101500.mentions.CSV", 6, ""),
         ("20150301101500.mentions.CSV", 7, _mention_line() + "\r"),
+        ("20150301101500.mentions.CSV", 8, _mention_line(event="3\r")),
         ("20150301101500.other.txt", 1, "a\tb"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
@@ -30,6 +31,7 @@ def test_reasons_and_projection(spark):
     assert reasons[(".CSV", 1)] is None and reasons[(".CSV", 7)] is None
     assert reasons[(".CSV", 2)] == "field_count" and reasons[(".CSV", 3)] == "field_count"
     assert reasons[(".CSV", 4)] == "bad_number" and reasons[(".CSV", 5)] == "bad_number"
+    assert reasons[(".CSV", 8)] == "bad_number"
     assert reasons[(".CSV", 6)] == "blank"
     assert reasons[(".txt", 1)] == "unknown_feed"
     parsed = feeds.parse_mentions(judged)
@@ -37,7 +39,7 @@ def test_reasons_and_projection(spark):
     row = parsed.where("line_no = 1").first()
     assert row["source"] == '"quoted.example' and row["doc_tone"] == 1.5 and row["confidence"] == 90
     summary = {(r["reason"]): (r["n"], r["first_line"]) for r in feeds.quarantine_summary(judged).collect()}
-    assert summary["field_count"] == (2, 2) and summary["bad_number"] == (2, 4)
+    assert summary["field_count"] == (2, 2) and summary["bad_number"] == (3, 4)
 
 
 def test_read_feed_files_numbers_lines(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from presswatch.functions import feed_time
 from presswatch.plans import corpus as corpus_plans
-from presswatch.plans.incremental import merge_records
+from presswatch.plans.incremental import EVENT_COLUMNS, merge_events, merge_records
 from presswatch.streaming import jobs
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as cov_ops
@@ -16,11 +16,36 @@ from tests.compare import rows
 from tests.conftest import data_root
 
 
+EVENT_FIELDS = [(c, "double" if c in ("goldstein", "avg_tone") else "bigint" if c in ("event_id", "num_mentions", "date_added")
+                 else "string") for c in EVENT_COLUMNS]
+
+
 def _same(a, b):
     pa, pb = a.toPandas(), b.toPandas()
     return rows(pa, pa.columns) == rows(pb[pa.columns], pa.columns)
 
 
+def test_changed_events_replace_their_earlier_copy(spark):
+    table = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/events"
+
+    def merge(*events):
+        merge_events(spark.createDataFrame(
+            [(i, added, n) for i, added, n in events], "event_id long, date_added long, num_mentions long")
+            .select(*[F.col(c) if c in ("event_id", "date_added", "num_mentions") else F.lit(None).cast(kind).alias(c)
+                      for c, kind in EVENT_FIELDS]), table)
+        return sorted((tuple(r) for r in spark.read.parquet(table).select("event_id", "date_added", "num_mentions").collect()),
+                      key=str)
+
+    merge((1, 20150301000000, 5), (2, 20150301000000, 1), (None, None, 3))
+    want = [(1, 20150401000000, 9), (2, 20150301000000, 1), (3, 20150402000000, 2), (None, None, 3)]
+    again = (1, 20150401000000, 9), (3, 20150402000000, 2), (3, 20150402000000, 2), (None, None, 3)
+    assert merge(*again) == want
+    files = sorted(spark.read.parquet(table).inputFiles())
+    assert merge(*again) == want
+    assert sorted(spark.read.parquet(table).inputFiles()) == files  # nothing written
+    assert merge((None, None, 4)) == want[:3] + [(None, None, 4)]
+
+
 def test_upsert_twice_and_any_order(spark):
     tables = os.path.join(data_root(), "odd")
     gkg = spark.read.parquet(f"{tables}/gkg_records.parquet")
