@@ -26,6 +26,17 @@ def mention_tone(mentions: DataFrame, corpus: DataFrame, with_publisher_source:
     return out.select(*cols)
 
 
+def summed_tone(mentions: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(event_id, day, tones, records) per distinct mention: the summed tone of the strict records with its URL.
+
+    Enough for means; an article with many records and many mentions is never multiplied out.
+    """
+    m = distinct_mentions(mentions).select("event_id", "doc_url", mention_day().alias("day"))
+    per_url = corpus.where(F.col("tone").isNotNull() & F.col("doc_url").isNotNull()).groupBy("doc_url").agg(
+        F.sum("tone").alias("tones"), F.count("*").alias("records"))
+    return m.join(per_url, "doc_url").select("event_id", "day", "tones", "records")
+
+
 def daily_median_tone(tone_rows: DataFrame) -> DataFrame:
     """Exact median tone per mention day, rounded to 2 places with ties to even.
 
@@ -41,19 +52,19 @@ def daily_median_tone(tone_rows: DataFrame) -> DataFrame:
     return running.groupBy("day").agg(F.bround(low * 0.5 + high * 0.5, 2).alias("median_tone"))
 
 
-def daily_mean_tone(tone_rows: DataFrame) -> DataFrame:
-    return tone_rows.where(F.col("day").isNotNull()).groupBy("day").agg(
-        F.avg("tone").alias("mean_tone"), F.count("*").alias("n"))
+def daily_mean_tone(summed: DataFrame) -> DataFrame:
+    """Mean tone per mention day, from ``summed_tone`` rows; ``n`` counts pairs of a mention and a record."""
+    return summed.where(F.col("day").isNotNull()).groupBy("day").agg(
+        (F.sum("tones") / F.sum("records")).alias("mean_tone"), F.sum("records").alias("n"))
 
 
-def tone_by_actor_country(tone_rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Mean tone per actor country and mention day.
+def tone_by_actor_country(summed: DataFrame, events: DataFrame) -> DataFrame:
+    """Mean tone per actor country and mention day, from ``summed_tone`` rows.
 
     Tone is summed per (event_id, day) first, so a heavily mentioned event joins
     its countries as one row per day.
     """
-    per_event = tone_rows.groupBy("event_id", "day").agg(
-        F.sum("tone").alias("s"), F.count("*").alias("c"))
+    per_event = summed.groupBy("event_id", "day").agg(F.sum("tones").alias("s"), F.sum("records").alias("c"))
     joined = per_event.join(event_countries(events), "event_id", "inner")
     return joined.groupBy("fips", "day").agg(
         (F.sum("s") / F.sum("c")).alias("mean_tone"), F.sum("c").cast("bigint").alias("n"))

@@ -81,11 +81,12 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 def merge_rows(rows: DataFrame, path: str, key: str, period: Column, period_of_key: bool = False) -> None:
     """Merge delivered rows into the table at ``path``, which holds each key once, as it was delivered last.
 
-    ``period``, say the month of delivery, partitions the table; a key stays in the period that it was
-    first stored in.  New keys are appended.  Only periods with rows that differ from
-    their stored copy are rewritten, so merging a batch again changes nothing.  No key (null) counts as
-    one key.  Of several copies in one batch the greatest is kept.  ``period_of_key`` says that the period follows from
-    the key alone; then only the batch's own periods are read, else the keys of all.
+    ``period``, say the month of delivery, partitions the table; a key stays in the
+    period that it was first stored in.  New keys are appended.  Only periods with rows
+    that differ from their stored copy are rewritten, so merging a batch again changes
+    nothing.  No key (null) counts as one key.  Of several copies in one batch the
+    greatest is kept.  ``period_of_key`` says that the period follows from the key
+    alone; then only the batch's own periods are read, else the keys of all.
     """
     spark, columns = rows.sparkSession, rows.columns
     new = (rows.groupBy(F.col(key).alias("the_key")).agg(F.max(F.struct(*columns)).alias("row")).select("row.*")

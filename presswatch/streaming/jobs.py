@@ -137,7 +137,7 @@ def stream_daily_tone(spark: SparkSession, tables_dir: str, out_dir: str, checkp
         days = sinks.touched_days(rows)
         if days:
             stored = sinks.read_days(spark, store, days).drop("day")
-            daily = tone_ops.daily_mean_tone(tone_ops.mention_tone(stored, corpus))
+            daily = tone_ops.daily_mean_tone(tone_ops.summed_tone(stored, corpus))
             sinks.replace_days(daily, result)
 
     run_available(table_stream(spark, tables_dir, "mention_records", files_per_batch), handle, checkpoint)

@@ -84,8 +84,9 @@ def test_publisher_coverage(gkg, mentions, domains):
 
 def test_tone(gkg, mentions, events):
     rows = tone.mention_tone(mentions, corpus.strict_corpus(gkg, ENVIRONMENT))
+    summed = tone.summed_tone(mentions, corpus.strict_corpus(gkg, ENVIRONMENT))
     assert tone.daily_median_tone(rows).first()["median_tone"] == -2.0
-    got = {r["fips"]: r["mean_tone"] for r in tone.tone_by_actor_country(rows, events).collect()}
+    got = {r["fips"]: r["mean_tone"] for r in tone.tone_by_actor_country(summed, events).collect()}
     assert got == pytest.approx({"FR": -2.0, "GM": -1.0, None: 4.0})
 
 
