@@ -66,17 +66,21 @@ def with_share(df: DataFrame) -> DataFrame:
     return df.withColumn("share", share("topic_mentions", "total_mentions"))
 
 
+def coverage_of(counts: DataFrame, place: list[str]) -> DataFrame:
+    """Coverage per place and day from counts of smaller groups, with the share."""
+    summed = counts.groupBy(*place, "day").agg(
+        F.sum("total_mentions").cast("bigint").alias("total_mentions"),
+        F.sum("topic_mentions").cast("bigint").alias("topic_mentions"),
+    )
+    return with_share(summed).select(*place, "day", "total_mentions", "topic_mentions", "share")
+
+
 def coverage_by_actor_country(mentions: DataFrame, events: DataFrame, topic_urls: DataFrame,
                               day_col: str = "mention_time") -> DataFrame:
     """Total and topic mentions per actor country and mention day, with the share."""
     m = distinct_mentions(mentions).select("event_id", "doc_url", mention_day(day_col).alias("day"))
     per_event_day = topic_counts(flag_topic(m, topic_urls), ["event_id", "day"])
-    joined = per_event_day.join(event_countries(events), "event_id", "inner")
-    cov = joined.groupBy("fips", "day").agg(
-        F.sum("total_mentions").cast("bigint").alias("total_mentions"),
-        F.sum("topic_mentions").cast("bigint").alias("topic_mentions"),
-    )
-    return with_share(cov).select("fips", "day", "total_mentions", "topic_mentions", "share")
+    return coverage_of(per_event_day.join(event_countries(events), "event_id", "inner"), ["fips"])
 
 
 def coverage_by_publisher_country(mentions: DataFrame, domains: DataFrame,
@@ -87,14 +91,15 @@ def coverage_by_publisher_country(mentions: DataFrame, domains: DataFrame,
     single hot publisher collapses map-side whichever join strategy is chosen.
     """
     m = distinct_mentions(mentions).select("source", "doc_url", mention_day().alias("day"))
-    per_source_day = topic_counts(flag_topic(m, topic_urls), ["source", "day"])
+    return coverage_of_publishers(flag_topic(m, topic_urls), domains)
+
+
+def coverage_of_publishers(flagged: DataFrame, domains: DataFrame) -> DataFrame:
+    """Coverage per publisher country from mentions with ``source``, ``day`` and ``is_topic``."""
+    per_source_day = topic_counts(flagged, ["source", "day"])
     lookup = distinct_domains(domains)
     located = per_source_day.join(lookup, per_source_day["source"] == lookup["domain"], "left")
-    cov = located.groupBy("fips", "country", "day").agg(
-        F.sum("total_mentions").cast("bigint").alias("total_mentions"),
-        F.sum("topic_mentions").cast("bigint").alias("topic_mentions"),
-    )
-    return with_share(cov).select("fips", "country", "day", "total_mentions", "topic_mentions", "share")
+    return coverage_of(located, ["fips", "country"])
 
 
 def locate_mentions(mentions: DataFrame, domains: DataFrame) -> DataFrame:
@@ -105,8 +110,12 @@ def locate_mentions(mentions: DataFrame, domains: DataFrame) -> DataFrame:
 
 
 def overall_topic_share(mentions: DataFrame, topic_urls: DataFrame) -> DataFrame:
-    m = distinct_mentions(mentions).select("doc_url")
-    return with_share(flag_topic(m, topic_urls).agg(
+    return share_of_all(flag_topic(distinct_mentions(mentions).select("doc_url"), topic_urls))
+
+
+def share_of_all(flagged: DataFrame) -> DataFrame:
+    """One row: all mentions with a URL, those on the topic, and the share."""
+    return with_share(flagged.agg(
         F.count("doc_url").alias("total_mentions"),
         F.count_if(F.col("is_topic")).alias("topic_mentions"),
     ))

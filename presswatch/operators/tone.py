@@ -65,8 +65,12 @@ def tone_by_actor_country(summed: DataFrame, events: DataFrame) -> DataFrame:
     its countries as one row per day.
     """
     per_event = summed.groupBy("event_id", "day").agg(F.sum("tones").alias("s"), F.sum("records").alias("c"))
-    joined = per_event.join(event_countries(events), "event_id", "inner")
-    return joined.groupBy("fips", "day").agg(
+    return mean_tone_of(per_event.join(event_countries(events), "event_id", "inner"), ["fips"])
+
+
+def mean_tone_of(sums: DataFrame, place: list[str]) -> DataFrame:
+    """Mean tone per place and day from the sums ``s`` and counts ``c`` of smaller groups."""
+    return sums.groupBy(*place, "day").agg(
         (F.sum("s") / F.sum("c")).alias("mean_tone"), F.sum("c").cast("bigint").alias("n"))
 
 
@@ -76,8 +80,7 @@ def tone_by_publisher_country(tone_rows_with_source: DataFrame, domains: DataFra
         F.sum("tone").alias("s"), F.count("*").alias("c"))
     lookup = distinct_domains(domains)
     located = per_source.join(lookup, per_source["record_source"] == lookup["domain"], "left")
-    return located.groupBy("fips", "country", "day").agg(
-        (F.sum("s") / F.sum("c")).alias("mean_tone"), F.sum("c").cast("bigint").alias("n"))
+    return mean_tone_of(located, ["fips", "country"])
 
 
 def country_median_tone(country_tone_rows: DataFrame) -> DataFrame:

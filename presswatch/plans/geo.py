@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presswatch.operators import coverage as cov_ops
 from presswatch.operators import geo as ops
-from presswatch.plans.inputs import topic_urls
+from presswatch.plans.inputs import actor_coverage, publisher_coverage
 from presswatch.plans.sql_parts import (
     CROSSWALK_CTE, actor_ctes, both_ctes, publisher_ctes, trimmed_cte, with_ctes,
 )
@@ -22,11 +22,10 @@ def viewpoint_country_days(t: Tables, viewpoint: str = "actor", topic: AnyCorpus
                            iso2: list[str] | None = None, region: str | None = None,
                            exclude_region: str | None = None) -> DataFrame:
     """Coverage of one viewpoint ('actor': countries talked about; 'publisher': publishing)."""
-    urls = topic_urls(t, topic)
     if viewpoint == "actor":
-        cov = cov_ops.coverage_by_actor_country(t.mentions, t.events, urls)
+        cov = actor_coverage(t, topic)
     elif viewpoint == "publisher":
-        cov = ops.publisher_country_days(cov_ops.coverage_by_publisher_country(t.mentions, t.domains, urls))
+        cov = ops.publisher_country_days(publisher_coverage(t, topic))
     else:
         raise ValueError(f"viewpoint must be 'actor' or 'publisher', not {viewpoint!r}")
     return ops.enrich_country_days(cov, crosswalk(t), iso2, region, exclude_region)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presswatch.operators import tone as ops
 from presswatch.plans.geo import crosswalk, viewpoint_country_days
-from presswatch.plans.inputs import strict_corpus
+from presswatch.plans.inputs import actor_tone, strict_corpus, summed_tone
 from presswatch.plans.sql_parts import (
     CROSSWALK_CTE, DOMAINS_CTE, EVENT_COUNTRIES_CTE, MENTIONS_CTE, actor_ctes, sql_day, strict_cte,
     with_ctes,
@@ -21,13 +21,9 @@ def _tone_rows(t: Tables, topic: AnyCorpus, with_source: bool = False) -> DataFr
     return ops.mention_tone(t.mentions, strict_corpus(t, topic, TONE_COLUMNS), with_source)
 
 
-def _summed(t: Tables, topic: AnyCorpus) -> DataFrame:
-    return ops.summed_tone(t.mentions, strict_corpus(t, topic, TONE_COLUMNS))
-
-
 def country_tone_rows(t: Tables, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Actor-country daily mean tone joined to the crosswalk as country-days are."""
-    tone = ops.tone_by_actor_country(_summed(t, topic), t.events)
+    tone = actor_tone(t, topic)
     rows = tone.where(F.col("fips").isNotNull() & F.col("day").isNotNull())
     cw = crosswalk(t).select("fips", "iso2", "country", "region")
     return rows.join(cw, "fips", "inner")
@@ -45,13 +41,12 @@ def daily_median_tone(spark: SparkSession, tables_dir: str, topic: AnyCorpus = E
 
 def daily_mean_tone(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Worldwide mean tone of strict-topic mentions per mention day."""
-    return ops.daily_mean_tone(_summed(Tables(spark, tables_dir), topic))
+    return ops.daily_mean_tone(summed_tone(Tables(spark, tables_dir), topic))
 
 
 def tone_by_actor_country(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Mean tone per actor country and mention day."""
-    t = Tables(spark, tables_dir)
-    return ops.tone_by_actor_country(_summed(t, topic), t.events)
+    return actor_tone(Tables(spark, tables_dir), topic)
 
 
 def tone_by_publisher_country(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:

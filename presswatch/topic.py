@@ -39,10 +39,6 @@ class StoredCorpus:
     path: str
 
 
-# What the jobs take to know which articles are on the topic.
-AnyCorpus = Topic | StoredCorpus
-
-
 # The environment topic: the four broad theme patterns and the 24 exact theme keys
 # of the feed's environment taxonomy, judged on the first five themes.
 ENVIRONMENT = Topic(
@@ -85,6 +81,21 @@ ENVIRONMENT = Topic(
 TOPICS = {"environment": ENVIRONMENT}
 
 
+@dataclass(frozen=True)
+class StoredMentions:
+    """Mentions written before (by ``mention_store``) for a corpus, which jobs take in place of a topic and the mention feed.
+
+    Jobs that need more of the articles than topic flag and tone read ``corpus`` too.
+    """
+
+    path: str
+    corpus: Topic | StoredCorpus = ENVIRONMENT
+
+
+# What the jobs take to know which articles are on the topic.
+AnyCorpus = Topic | StoredCorpus | StoredMentions
+
+
 def resolve_topic(spec: str | None) -> Topic:
     """A topic by registered name, or from a JSON object / JSON file path."""
     if spec is None or spec in TOPICS:

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from presswatch.sources.tables import TABLE_NAMES
@@ -36,6 +37,8 @@ def _norm(v):
             return v
     if isinstance(v, (bool,)):
         return v
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
@@ -44,14 +47,16 @@ def _norm(v):
 def rows(df: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x)
+        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, np.ndarray)) and pd.isna(x)) else x)
                          for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, float_tol: float = 1e-9) -> int:
-    got = spark_df.toPandas()
-    want = duck(tables_dir, sql)
+    return assert_same_rows(spark_df.toPandas(), duck(tables_dir, sql), float_tol)
+
+
+def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, float_tol: float = 1e-9) -> int:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got, got.columns), rows(want, want.columns)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
