@@ -1,7 +1,7 @@
 """Command line for the batch jobs, for ``spark-submit``.
 
     spark-submit --py-files presswatch.zip bin/presswatch_job.py JOB \\
-        --input TABLES_DIR --output OUT_DIR [--topic environment|FILE.json|JSON] [--corpus DIR] [--param key=value ...]
+        --input TABLES_DIR --output OUT_DIR [--topic environment|FILE.json|JSON] [--corpus DIR] [--mentions DIR] [--param key=value ...]
 
 Each job reads the feed tables in TABLES_DIR (one ``<table>.parquet`` each) and
 writes its result under OUT_DIR.  Streaming jobs keep their tables and their
@@ -18,20 +18,24 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from presswatch.plans import actors, comparisons, corpus, coverage, feeds, geo, graph, incremental, stats, streams, study, tone
+from presswatch.plans import (
+    actors, comparisons, corpus, coverage, feeds, geo, graph, incremental, stats, stories, streams, study, summaries, tone,
+)
 from presswatch.session import build_session
 from presswatch.sources import feeds as feed_ops
 from presswatch.sources import sinks
 from presswatch.sources.tables import Tables
 from presswatch.streaming import jobs as stream_jobs
-from presswatch.topic import StoredCorpus, resolve_topic
+from presswatch.topic import StoredCorpus, StoredMentions, resolve_topic
 
 
 def _accepted(fn: Callable, params: dict) -> dict:
     """The parameters for ``fn``; an error if it does not take one, rather than a result that ignores it."""
     known = inspect.signature(fn).parameters
-    if isinstance(params.get("topic"), StoredCorpus) and ("topic" not in known or known["topic"].annotation == "Topic"):
-        raise ValueError(f"{fn.__name__} does not start from a stored corpus")
+    start = params.get("topic")
+    taken = known["topic"].annotation if "topic" in known else ""
+    if isinstance(start, (StoredCorpus, StoredMentions)) and taken != "AnyCorpus" and type(start).__name__ not in taken:
+        raise ValueError(f"{fn.__name__} does not start from a stored corpus or stored mentions")
     unknown = [k for k in params if k not in known and not (k == "topic" and params[k] == resolve_topic(None))]
     if unknown:
         raise ValueError(f"{fn.__name__} takes no parameter {', '.join(unknown)}")
@@ -136,6 +140,9 @@ JOBS = {
     "merge_gkg_records": _merge(incremental.merge_gkg_records),
     "merge_event_records": _merge(incremental.merge_event_records),
     "topic_study": _merge(study.topic_study),
+    "mention_store": _merge(coverage.mention_store),
+    "country_tone_spread": _merge(summaries.country_tone_spread),
+    "countries_covered_together": _merge(summaries.countries_covered_together),
     "refresh_coverage_incremental": _merge(incremental.refresh_coverage_incremental),
 }
 
@@ -146,7 +153,7 @@ for _name in ("ingest_feed_batches", "stream_coverage_by_actor_country", "stream
     JOBS[_name] = _stream(getattr(stream_jobs, _name))
 
 # Every other named job writes its result as Parquet.
-for _module in (comparisons, corpus, coverage, geo, tone, actors, graph, stats, feeds, incremental, streams):
+for _module in (comparisons, corpus, coverage, geo, tone, actors, graph, stats, stories, feeds, incremental, streams):
     for _name, _fn in inspect.getmembers(_module, inspect.isfunction):
         params_ = list(inspect.signature(_fn).parameters)
         if params_[:2] == ["spark", "tables_dir"] and not _name.startswith("_") and _name not in JOBS:
@@ -183,12 +190,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder to write the result under")
     parser.add_argument("--topic", default="environment", help="topic name, JSON object or JSON file")
     parser.add_argument("--corpus", help="a stored strict corpus to start from, in place of a topic")
+    parser.add_argument("--mentions", help="stored mentions of that topic or corpus, to start from in place of the feed's")
     parser.add_argument("--param", action="append", default=[], help="job parameter key=value")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"presswatch-{args.job}", args.master)
-    params = {"topic": StoredCorpus(args.corpus) if args.corpus else resolve_topic(args.topic), **parse_params(args.param)}
-    JOBS[args.job](spark, args.input, args.output, params)
+    topic = StoredCorpus(args.corpus) if args.corpus else resolve_topic(args.topic)
+    if args.mentions:
+        topic = StoredMentions(args.mentions, topic)
+    JOBS[args.job](spark, args.input, args.output, {"topic": topic, **parse_params(args.param)})
 
 
 if __name__ == "__main__":

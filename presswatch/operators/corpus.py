@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from presswatch.functions import doc_tone, feed_day, feed_time, items, lead_themes, matches_any
 from presswatch.operators.joins import locate_by_source
+from presswatch.session import written_once
 from presswatch.topic import Topic
 
 STRICT_COLUMNS = (
@@ -135,6 +136,25 @@ def theme_matrix(gkg: DataFrame, topic: Topic) -> DataFrame:
     return counted.select("record_id", *cols)
 
 
+def related_themes(gkg: DataFrame, topic: Topic) -> DataFrame:
+    """Per theme that is no key of the topic: how many documents have it, and how much more often the topic's do.
+
+    ``lift`` is the topic's share among the theme's documents over its share among all; null if no document is on the topic.
+    """
+    keys = list(topic.keys)
+    hit = F.exists(lead_themes("themes", topic.lead), lambda t: t.isin(keys))
+    records = distinct_records(gkg.select("record_id", "themes")).select(
+        F.array_distinct(items("themes")).alias("tokens"), F.coalesce(hit, F.lit(False)).alias("hit")).where(F.size("tokens") > 0)
+    # The null theme, which every document gets, counts them all.
+    every = F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("theme")
+    counts = written_once(records.select(every, "hit").groupBy("theme").agg(
+        F.count("*").alias("documents"), F.count_if("hit").alias("topic_documents")))
+    whole = counts.where("theme is null").first()
+    usual = whole["topic_documents"] / whole["documents"] if whole else 0.0
+    return counts.where(F.col("theme").isNotNull() & ~F.col("theme").isin(keys)).withColumn(
+        "lift", F.try_divide(F.col("topic_documents") / F.col("documents"), F.lit(usual)))
+
+
 def broad_topic_docs(gkg: DataFrame, topic: Topic) -> DataFrame:
     return distinct_records(broad_filter(gkg.select("record_id", "doc_url", "themes"), topic))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from presswatch.operators import actors as ops
 from presswatch.plans.corpus import TOPIC_EVENTS_SQL, topic_events
 from presswatch.plans.geo import share_peaks
+from presswatch.operators import name_search
 from presswatch.plans.inputs import strict_corpus
 from presswatch.plans.sql_parts import MENTIONS_CTE, sql_items, strict_cte, with_ctes
 from presswatch.plans.tone import TONE_ROWS_CTE, tone_peaks
@@ -87,6 +88,13 @@ def top_event_actors(spark: SparkSession, tables_dir: str, k: int = 20, topic: T
     return ops.top_event_actors(topic_events(spark, tables_dir, topic), k)
 
 
+def event_actors_in_articles(spark: SparkSession, tables_dir: str, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
+    """Every actor of the event feed looked up in the topic's articles, to connect the two feeds' notions of an actor."""
+    t = Tables(spark, tables_dir)
+    corpus = strict_corpus(t, topic, ("record_id", "doc_url", "persons", "organizations"))
+    return name_search.event_actors_in_articles(t.events, t.mentions, corpus)
+
+
 def watchlist_names(top: DataFrame, k: int = 50) -> list[str]:
     """The first k persons and first k organizations of a top-actor ranking (a bounded list)."""
     rows = top.where(F.col("kind").isin("person", "organization") & (F.col("rank") <= k)).select("actor").collect()
@@ -192,3 +200,14 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY day, kind ORDER BY n DESC,
            FROM dc WHERE day IN (SELECT day FROM peaks))
 SELECT r.day, p.label, r.kind, CAST(r.rank AS INTEGER) AS rank, r.actor, r.n
 FROM ranked r JOIN peaks p ON r.day = p.day WHERE r.rank <= 20"""
+
+# Compares every name with every article.
+EVENT_ACTORS_IN_ARTICLES_SQL = with_ctes(strict_cte()) + """,
+named AS (SELECT DISTINCT event_id, lower(unnest([actor1_name, actor2_name])) AS actor FROM event_records),
+names AS (SELECT actor, count(*) AS events FROM named WHERE actor <> '' GROUP BY actor),
+reported AS (SELECT DISTINCT actor, doc_url, true AS reports FROM named JOIN mention_records USING (event_id)),
+found AS (SELECT actor, record_id, doc_url FROM names JOIN strict
+          ON contains(lower(persons), actor) OR contains(lower(organizations), actor))
+SELECT n.actor, n.events, count(f.record_id) AS documents, count(r.reports) AS confirmed
+FROM names n LEFT JOIN found f ON n.actor = f.actor LEFT JOIN reported r ON f.actor = r.actor AND f.doc_url = r.doc_url
+GROUP BY ALL"""

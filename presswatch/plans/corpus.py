@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presswatch.operators import corpus as ops
 from presswatch.plans.sql_parts import (
-    DOMAINS_CTE, MENTIONS_CTE, sql_lead, sql_like_any, sql_list, sql_time, strict_cte,
+    DOMAINS_CTE, MENTIONS_CTE, sql_items, sql_lead, sql_like_any, sql_list, sql_time, strict_cte,
     with_ctes,
 )
 from presswatch.sources.tables import Tables
@@ -73,6 +73,11 @@ def publisher_topic_share(spark: SparkSession, tables_dir: str, topic: Topic = E
     return ops.publisher_topic_share(t.gkg, t.domains, topic)
 
 
+def related_themes(spark: SparkSession, tables_dir: str, topic: Topic = ENVIRONMENT) -> DataFrame:
+    """The themes that go with the topic more often than chance, to see which keys its definition lacks."""
+    return ops.related_themes(Tables(spark, tables_dir).gkg, topic)
+
+
 STRICT_TOPIC_CORPUS_SQL = with_ctes(strict_cte()) + "SELECT * FROM strict"
 
 THEME_SCORES_SQL = with_ctes(strict_cte()) + "SELECT record_id, topic_themes, lead_themes FROM strict"
@@ -145,3 +150,12 @@ PUBLISHER_TOPIC_SHARE_SQL = with_ctes(DOMAINS_CTE) + (
     + ", lambda t: list_contains(" + sql_list(ENVIRONMENT.keys) + ", t))) > 0, false) AS s FROM gkg_records) "
     "GROUP BY source) p LEFT JOIN dom d ON p.source = d.domain"
 )
+
+RELATED_THEMES_SQL = with_ctes(strict_cte()) + f""",
+records AS (SELECT record_id, list_distinct({sql_items('themes')}) AS tokens, record_id IN (SELECT record_id FROM strict) AS hit
+            FROM (SELECT DISTINCT record_id, themes FROM gkg_records) WHERE len({sql_items('themes')}) > 0),
+usual AS (SELECT count(*) FILTER (WHERE hit) / count(*) AS part FROM records)
+SELECT theme, count(*) AS documents, count(*) FILTER (WHERE hit) AS topic_documents,
+       count(*) FILTER (WHERE hit) / count(*) / nullif((SELECT part FROM usual), 0) AS lift
+FROM (SELECT unnest(tokens) AS theme, hit FROM records) WHERE NOT list_contains({sql_list(ENVIRONMENT.keys)}, theme)
+GROUP BY theme"""

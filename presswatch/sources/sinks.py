@@ -181,6 +181,11 @@ def replace_days(result: DataFrame, path: str) -> None:
     _period(result).write.mode("overwrite").options(**DYNAMIC).partitionBy("period").parquet(path)
 
 
+def replace_months(rows: DataFrame, path: str) -> None:
+    """Put ``rows``, partitioned by their ``month``, in place of the same months in the table at ``path``."""
+    rows.write.mode("overwrite").options(**DYNAMIC).partitionBy("month").parquet(path)
+
+
 def replace_rows_of_days(result: DataFrame, days: DataFrame, path: str) -> None:
     """Put ``result`` in place of the rows of ``days`` in the table at ``path``; months without such a day stay untouched."""
     work_root(result.sparkSession)

@@ -9,7 +9,7 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 MODULES = ["corpus", "coverage", "geo", "tone", "actors", "graph", "stats", "feeds", "incremental", "streams",
-           "comparisons", "study"]
+           "comparisons", "study", "summaries", "stories"]
 
 
 def _cases():
