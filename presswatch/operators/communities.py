@@ -140,42 +140,63 @@ def louvain(edges: DataFrame, resolution: float = 0.9) -> DataFrame:
     return found.join(names, "home").select("node", "community")
 
 
+def _settle(near: dict[str, dict[str, float]], degree: dict[str, float], home: dict[str, str], per_degree: float) -> None:
+    """Move one node at a time, in ``home``, until none can gain."""
+    size = dict.fromkeys(home.values(), 0.0)
+    for a in near:
+        size[home[a]] += degree[a]
+    moved = True
+    while moved:
+        moved = False
+        for a in near:
+            pull = {home[a]: 0.0}
+            for b, w in near[a].items():
+                pull[home[b]] = pull.get(home[b], 0.0) + w
+            size[home[a]] -= degree[a]
+            worth = {c: w - per_degree * degree[a] * size[c] for c, w in pull.items()}
+            best = max(sorted(worth), key=worth.get)
+            if worth[best] - worth[home[a]] > LEAST_GAIN * sum(pull.values()):
+                home[a], moved = best, True
+            size[home[a]] += degree[a]
+
+
 def graph_communities(edges: pd.DataFrame, resolution: float = 0.9) -> pd.DataFrame:
-    """(actor, community) of a graph in memory, moving one node at a time, with the same promises as ``louvain``."""
+    """(actor, community) of a graph in memory, with the same steps and promises as ``louvain``."""
     near: dict[str, dict[str, float]] = {}
     for a, b, w in zip(edges["src"], edges["dst"], edges["weight"].astype(float)):
         near.setdefault(a, {})[b] = w
         near.setdefault(b, {})[a] = w
-    names = sorted(near)
-    degree = {a: sum(near[a].values()) for a in names}
+    near = {a: near[a] for a in sorted(near)}
+    degree = {a: sum(links.values()) for a, links in near.items()}
     per_degree = resolution / sum(degree.values())
-    home = {a: a for a in names}
+    home = {a: a for a in near}
+    groups, group_degree = near, degree
     while True:
-        size = dict.fromkeys(names, 0.0)
-        for a in names:
-            size[home[a]] += degree[a]
-        moved = True
-        while moved:
-            moved = False
-            for a in names:
-                pull = {home[a]: 0.0}
-                for b, w in near[a].items():
-                    pull[home[b]] = pull.get(home[b], 0.0) + w
-                size[home[a]] -= degree[a]
-                worth = {c: w - per_degree * degree[a] * size[c] for c, w in pull.items()}
-                best = max(sorted(worth), key=worth.get)
-                if worth[best] - worth[home[a]] > LEAST_GAIN * sum(pull.values()):
-                    home[a], moved = best, True
-                size[home[a]] += degree[a]
+        joined = {group: group for group in groups}
+        _settle(groups, group_degree, joined, per_degree)
+        if len(set(joined.values())) == len(groups):
+            break
+        home = {a: joined[group] for a, group in home.items()}
+        merged: dict[str, dict[str, float]] = {group: {} for group in sorted(set(joined.values()))}
+        merged_degree = dict.fromkeys(merged, 0.0)
+        for group, links in groups.items():
+            own = joined[group]
+            merged_degree[own] += group_degree[group]
+            for other, w in links.items():
+                if joined[other] != own:
+                    merged[own][joined[other]] = merged[own].get(joined[other], 0.0) + w
+        groups, group_degree = merged, merged_degree
+    while True:
+        _settle(near, degree, home, per_degree)
         part: dict[str, str] = {}
-        for a in names:
+        for a in near:
             reached = [] if a in part else [a]
             while reached:
                 b = reached.pop()
                 part[b] = a
                 reached.extend(c for c in near[b] if c not in part and home[c] == home[a])
         if len(set(part.values())) == len(set(home.values())):
-            return pd.DataFrame({"actor": names, "community": [part[a] for a in names]})
+            return pd.DataFrame({"actor": list(near), "community": [part[a] for a in near]})
         home = part
 
 

@@ -93,6 +93,30 @@ def cooccurrence_edges(baskets: DataFrame, by: tuple[str, ...] = ()) -> DataFram
         F.sum("e.w").cast("bigint").alias("weight"))
 
 
+def shared_records(corpus: DataFrame) -> DataFrame:
+    """(src, dst, weight) with src < dst for all actors: the number of records that name both, repeats counted once."""
+    none = F.array().cast("array<string>")
+    named = F.concat(*[F.coalesce(F.transform(items(kind), lambda x: actor_key(x)), none) for kind in ("persons", "organizations")])
+    actors = corpus.select(F.array_distinct(named).alias("actors")).select("actors", F.explode("actors").alias("src"))
+    return (actors.select("src", F.explode(F.filter("actors", lambda other: other > F.col("src"))).alias("dst"))
+            .groupBy("src", "dst").agg(F.count("*").alias("weight")))
+
+
+def actor_network(edges: DataFrame, resolution: float = 0.9) -> DataFrame:
+    """Per linked actor: its links, their summed weight, its community and the part of the weight that stays within it.
+
+    An actor with many links and a small ``inside`` part joins separate circles.
+    """
+    found = actor_communities(edges, resolution)
+    home = found.select("actor", "community")
+    ends = (_directed(edges).join(home.toDF("a", "own"), "a").join(home.toDF("b", "other"), "b")
+            .groupBy(F.col("a").alias("actor")).agg(
+                F.count("*").alias("links"), F.sum("weight").alias("degree"),
+                F.sum(F.when(F.col("own") == F.col("other"), F.col("weight")).otherwise(0)).alias("within")))
+    return ends.join(found, "actor").select(
+        "actor", "links", "degree", "community", (F.col("within") / F.col("degree")).alias("inside"), "modularity")
+
+
 def _directed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), "weight").unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"), "weight"))

@@ -11,6 +11,7 @@ from presswatch.operators import graph as ops
 from presswatch.plans.inputs import strict_corpus
 from presswatch.plans.sql_parts import sql_items, strict_cte, with_ctes
 from presswatch.operators.corpus import GRAPH_COLUMNS
+from presswatch.session import written_once
 from presswatch.sources.tables import Tables
 from presswatch.topic import ENVIRONMENT, AnyCorpus
 
@@ -93,6 +94,12 @@ def actor_graph_nodes(spark: SparkSession, tables_dir: str, k: int = 25, resolut
     return ops.actor_graph_nodes(edges, g.vocabulary, ops.actor_communities(edges, resolution))
 
 
+def actor_network(spark: SparkSession, tables_dir: str, resolution: float = 0.9, topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
+    """The whole network of actors, not only the most cited: who belongs together, and who links separate circles."""
+    corpus = strict_corpus(Tables(spark, tables_dir), topic, GRAPH_COLUMNS)
+    return ops.actor_network(written_once(ops.shared_records(corpus)), resolution)
+
+
 def actor_graph_snapshot(spark: SparkSession, tables_dir: str, k: int = 25, resolution: float = 0.9,
                          topic: AnyCorpus = ENVIRONMENT) -> DataFrame:
     """Per month, the co-occurrence edges between the actors of the whole period, and their communities."""
