op9_similar_texts: hash and compare texts in fewer array steps

Symptom: Finding similar texts spent most of its CPU time in Python: 349 of 451 CPU seconds per GB, over 0.51 GB.
Evidence: Describing each text took 121 s of task time; it computed tables of powers and a hash-based unique for every text. Comparing groups took 54 s; it tried pairs one by one that 32 bins could not tell apart.
Fix: Tables of powers are made once for texts up to 64 KB, n-grams are sorted before repeats are dropped, and the tree of a group uses up to 256 bins, so far fewer pairs are tried. Codes of words and n-grams stay the same.
Effect: at 0.6 GB of input CPU 567 -> 514 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 8292 -> 4608 s, shuffle 25.35 -> 25.35 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 113 -> 36 s, peak JVM execution memory of a task 390 -> 390 MB; with hot keys, at 0.6 GB of input CPU 549 -> 488 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -18,19 +18,29 @@ from pyspark.sql import functions as F
 
 from presswatch.llm.common import by_group, connected, in_blocks, only_with, stored
 
-BINS, MOST_BINS = 32, 4096
+BINS, TREE_BINS, MOST_BINS = 32, 256, 4096
 LEAF = 16
 # Texts of one group that are compared in one go.
 BLOCK = 2048
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd
-BYTE_CODES = np.random.default_rng(7).integers(1, 2 ** 63, 256).astype(np.uint64)
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BYTE_CODES = np.random.default_rng(7).integers(1, 2 ** 63, 256).astype(np.uint64)
+BYTE_CODES[65:91] = BYTE_CODES[97:123]  # A-Z count as lower case
+BYTE_CODES[IS_SPACE] = 0
+
+
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the multiplier, and of its inverse."""
+    def of(base: int) -> np.ndarray:
+        factors = np.full(count, base, np.uint64)
+        factors[:1] = 1
+        return np.multiply.accumulate(factors)
+
+    return of(MULTIPLIER), of(pow(MULTIPLIER, -1, 2 ** 64))
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(max(0, count - 1), base, np.uint64)])
+# Enough for most texts; longer ones get their own.
+POWERS = powers(1 << 16)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -40,14 +50,16 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 def word_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit code for every word, A-Z lower-cased, and the words' lengths in bytes."""
-    data = LOWER[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
-    edges = np.flatnonzero(np.diff(np.r_[True, IS_SPACE[data], True].astype(np.int8)))
+    data = np.frombuffer(f" {text} ".encode("utf-8", "surrogatepass"), np.uint8)
+    space = IS_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     begin, end = edges[::2], edges[1::2]
     if not len(begin):
         return np.zeros(0, np.uint64), begin
-    up, down = powers(MULTIPLIER, len(data)), powers(pow(MULTIPLIER, -1, 2 ** 64), len(data))
-    sums = np.r_[np.uint64(0), np.cumsum(BYTE_CODES[data] * up, dtype=np.uint64)]
-    return scramble((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64)), end - begin
+    up, down = POWERS if len(data) <= len(POWERS[0]) else powers(len(data))
+    # White space counts as zero, so a sum up to the next word is the word's own.
+    sums = np.add.reduceat(BYTE_CODES[data] * up[:len(data)], begin)
+    return scramble(sums * down[begin] + (end - begin).astype(np.uint64)), end - begin
 
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:
@@ -64,7 +76,8 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
         grams = scramble(grams * np.uint64(MULTIPLIER) + words[place:place + len(grams)] + np.uint64(width))
         length = length + lengths[place:place + len(grams)]
     rank = (255 - np.minimum(length, 255)).astype(np.uint64)
-    return np.unique(((rank << np.uint64(55)) | (grams >> np.uint64(9))).view(np.int64))
+    codes = np.sort(((rank << np.uint64(55)) | (grams >> np.uint64(9))).view(np.int64))
+    return codes[np.append(True, codes[1:] != codes[:-1])]
 
 
 class CountTree:
@@ -108,7 +121,7 @@ def fine_point(own: np.ndarray) -> np.ndarray:
 
 def fold(point: np.ndarray, bins: int) -> np.ndarray:
     """The same counts in fewer bins."""
-    return point.reshape(-1, bins).sum(axis=0)
+    return point if len(point) == bins else point.reshape(-1, bins).sum(axis=0)
 
 
 def lowest_ids(ids: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
@@ -124,7 +137,9 @@ def join_alike(ids: np.ndarray, points: list[np.ndarray], sizes: np.ndarray, per
 
     The tree of points picks the pairs to try.  As only components are asked for, texts joined already are not tried again.
     """
-    label, coarse = np.arange(len(ids)), np.stack([fold(point, BINS) for point in points])
+    # As fine as the coarsest point, up to a limit that keeps the tree of a full block small.
+    bins = min(TREE_BINS, min(len(point) for point in points))
+    label, coarse = np.arange(len(ids)), np.stack([fold(point, bins) for point in points])
     tree = CountTree(coarse, sizes)
     for i in range(1, len(ids)):
         near = tree.search(coarse[i], sizes[i], percent / 100)

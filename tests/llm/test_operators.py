@@ -370,6 +370,24 @@ def test_count_tree_finds_all_near_points():
     assert links and dict(found) == {i: k for i, k in low.items() if i != k}
 
 
+def test_few_unlike_texts_are_compared():
+    rng = np.random.default_rng(9)
+    sets = [np.unique(rng.integers(0, 2 ** 60, 1000)) for _ in range(30)]
+    compared = []
+    linked = shingles.join_alike(np.arange(30), [shingles.fine_point(s) for s in sets], np.array([len(s) for s in sets]), 80,
+                                 lambda i, j: compared.append((i, j)) or 0)
+    assert not linked and len(compared) < 30
+
+
+def test_words_have_one_code_wherever_they_stand():
+    text = " Ab\tcd\x00 \n" * 12_000 + "aB é\x1f CD\x00"
+    codes, lengths = shingles.word_codes(text)
+    words = [word.lower() for word in WORD.findall(text)]
+    assert lengths.tolist() == [len(word.encode()) for word in words]
+    assert len(set(zip(words, codes.tolist()))) == len(set(words)) == len(set(codes.tolist())) == 3
+    assert [shingles.word_codes(word)[0][0] for word in words[-3:]] == codes[-3:].tolist()
+
+
 def without_repeats(texts: dict[int, str]) -> dict[int, tuple]:
     seen, out = set(), {}
     for i in sorted(texts):
