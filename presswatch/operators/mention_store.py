mention_store: store mentions without grouping them a second time

Symptom: Storing 0.10 GB of feeds shuffled 279 MB, nearly three times what it read.
Evidence: Mentions were made distinct, joined twice, then shuffled once more (89 MB) to look for copies that could no longer exist.
Fix: A batch that holds each key once is merged without that grouping. The join by URL now comes last, so the parts of a hot URL that Spark splits are also written apart. Nothing is broadcast on purpose.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 404 s, shuffle 2.34 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 494 -> 370 MB; at 6 GB of input CPU 1598 -> 1325 s, shuffle 17.72 -> 11.61 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.56 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 524 -> 437 MB; with hot keys, at 1 GB of input CPU 516 -> 434 s, shuffle 2.33 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.60 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 494 -> 370 MB.

@@ -36,9 +36,9 @@ def described_mentions(mentions: DataFrame, events: DataFrame, corpus: DataFrame
     countries = (event_countries(events).groupBy("event_id").agg(F.collect_set(F.struct("fips")).alias("found"))
                  .select("event_id", F.array_sort(F.transform("found", lambda c: c["fips"])).alias("actor_countries")))
     rows = distinct_mentions(mentions)
-    return (rows.select(F.struct(*rows.columns).alias("mention"), "event_id", "doc_url")
-            .join(articles, "doc_url", "left").join(countries, "event_id", "left")
-            .select("mention", feed_time("mention.mention_time").alias("mention_ts"),
+    # The join by URL comes last: where Spark splits a hot URL, the parts are also written apart.
+    return (rows.join(countries, "event_id", "left").join(articles, "doc_url", "left")
+            .select(F.struct(*rows.columns).alias("mention"), feed_time("mention_time").alias("mention_ts"),
                     F.coalesce("is_topic", F.lit(False)).alias("is_topic"),
                     F.coalesce("tone_count", F.lit(0)).cast("long").alias("tone_count"), "tone_sum", "actor_countries"))
 
@@ -50,7 +50,7 @@ def add_mentions(mentions: DataFrame, events: DataFrame, corpus: DataFrame, path
     stays as it is, or is replaced if its article or event is told differently now; so adding a batch again changes nothing.
     """
     merge_rows(described_mentions(mentions, events, corpus), path, "mention", F.date_format("mention_ts", "yyyy-MM"),
-               period_of_key=True)
+               period_of_key=True, one_per_key=True)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -78,7 +78,8 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def merge_rows(rows: DataFrame, path: str, key: str, period: Column, period_of_key: bool = False) -> None:
+def merge_rows(rows: DataFrame, path: str, key: str, period: Column, period_of_key: bool = False,
+               one_per_key: bool = False) -> None:
     """Merge delivered rows into the table at ``path``, which holds each key once, as it was delivered last.
 
     ``period``, say the month of delivery, partitions the table; a key stays in the
@@ -87,10 +88,12 @@ def merge_rows(rows: DataFrame, path: str, key: str, period: Column, period_of_k
     nothing.  No key (null) counts as one key.  Of several copies in one batch the
     greatest is kept.  ``period_of_key`` says that the period follows from the key
     alone; then only the batch's own periods are read, else the keys of all.
+    ``one_per_key`` says that the batch has no copies, which saves shuffling it to look for them.
     """
     spark, columns = rows.sparkSession, rows.columns
-    new = (rows.groupBy(F.col(key).alias("the_key")).agg(F.max(F.struct(*columns)).alias("row")).select("row.*")
-           .withColumn("period", F.coalesce(period.cast("string"), F.lit("none"))))
+    single = rows if one_per_key else (
+        rows.groupBy(F.col(key).alias("the_key")).agg(F.max(F.struct(*columns)).alias("row")).select("row.*"))
+    new = single.withColumn("period", F.coalesce(period.cast("string"), F.lit("none")))
     stored = read_if_exists(spark, path, new.schema)
     if stored is None:
         new.write.partitionBy("period").parquet(path)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from presswatch.operators import mention_store as store
 from presswatch.plans import coverage, geo, tone
@@ -54,3 +55,25 @@ def test_a_store_of_no_mentions_is_empty(spark, stored):
     t, path = Tables(spark, stored[0]), scratch_path(spark, "mentions")
     store.add_mentions(t.mentions.limit(0), t.events, t.gkg.selectExpr("doc_url", "0D AS tone"), path)
     assert store.coverage_by_actor_country(store.read_store(spark, path)).count() == 0
+
+
+def test_copies_and_mentions_without_event_or_url_are_stored_once_in_one_grouping(spark, stored, monkeypatch):
+    t, path, plans = Tables(spark, stored[0]), scratch_path(spark, "mentions"), []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: plans.append(_plan(self._df)) or parquet(self, *args))
+    # Invented mentions: (event, time, URL), two of them delivered twice.
+    told = [(1, "20160105101500", "a.org/1"), (1, "20160105101500", "a.org/1"), (1, "20160105101500", None), (None, "x", "a.org/1"),
+            (None, None, None), (None, None, None), (2, "20160205101500", "b.org/2")]
+    mentions = spark.createDataFrame(told, "event_id long, mention_time string, doc_url string").selectExpr(
+        *[c if c in ("event_id", "mention_time", "doc_url") else f"CAST(NULL AS {t.mentions.schema[c].dataType.simpleString()}) AS {c}"
+          for c in t.mentions.columns])
+    events = spark.createDataFrame([(1, "US", None), (1, "US", "FR"), (None, "US", "US")],
+                                   "event_id long, actor1_geo_country string, actor2_geo_country string")
+    corpus = spark.createDataFrame([("a.org/1", 1.5), ("a.org/1", None), ("a.org/1", 2.0), (None, 9.0)], "doc_url string, tone double")
+    store.add_mentions(mentions, events, corpus, path)
+    found = store.read_store(spark, path).select("event_id", "doc_url", "is_topic", "tone_count", "tone_sum", "actor_countries")
+    usual = ["FR", "US", None]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, "a.org/1", True, 2, 3.5, usual), (1, None, False, 0, None, usual), (None, "a.org/1", True, 2, 3.5, None),
+         (None, None, False, 0, None, None), (2, "b.org/2", False, 0, None, None)], key=str)
+    assert len(plans) == 1 and "max(struct(" not in plans[0]
