merge_gkg_records: work out each delivered batch once

Symptom: Merging 0.06 GB of documents in three batches shuffled 234 MB and read 1,167,267 rows for 150,000 stored.
Evidence: To learn which months a batch touches, all its columns were read, shuffled and grouped, then the same was done again for the merge. New rows were also written to a step of their own before they were added to the table.
Fix: The months, or keys, are asked of the delivered rows, which reads only the columns behind them. If the table holds none of those months or keys, the batch is added directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 372 -> 289 s, shuffle 2.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.99 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 136 -> 138 MB; at 6 GB of input CPU 1199 -> 906 s, shuffle 14.16 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 29.88 -> 17.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 325 -> 286 s, shuffle 2.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.99 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 136 -> 138 MB.

@@ -93,15 +93,21 @@ def merge_rows(rows: DataFrame, path: str, key: str, period: Column, period_of_k
     spark, columns = rows.sparkSession, rows.columns
     single = rows if one_per_key else (
         rows.groupBy(F.col(key).alias("the_key")).agg(F.max(F.struct(*columns)).alias("row")).select("row.*"))
-    new = single.withColumn("period", F.coalesce(period.cast("string"), F.lit("none")))
+    own_period = F.coalesce(period.cast("string"), F.lit("none"))
+    new = single.withColumn("period", own_period)
     stored = read_if_exists(spark, path, new.schema)
     if stored is None:
         new.write.partitionBy("period").parquet(path)
         return
-    held = new if period_of_key else stored.join(new.select(F.col(key).alias("k")), F.col(key).eqNullSafe(F.col("k")), "left_semi")
+    # Asked of the delivered rows, this reads only the columns behind the key or period.
+    held = rows.select(own_period.alias("period")) if period_of_key else stored.join(
+        rows.select(F.col(key).alias("k")), F.col(key).eqNullSafe(F.col("k")), "left_semi")
     periods = [r["period"] for r in held.select("period").distinct().collect()]
     known = stored.where(F.col("period").isin(periods)).select(
         F.col(key).alias("known_key"), F.struct(*columns).alias("known"), F.col("period").alias("known_period"))
+    if known.isEmpty():  # all keys are new
+        new.write.mode("append").partitionBy("period").parquet(path)
+        return
     changed = written_once(
         new.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left").where(~F.struct(*columns).eqNullSafe(F.col("known")))
         .select(*columns, F.coalesce("known_period", "period").alias("period"), F.col("known_period").isNotNull().alias("again")))

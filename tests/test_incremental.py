@@ -5,15 +5,18 @@ import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from presswatch.functions import feed_time
 from presswatch.plans import corpus as corpus_plans
 from presswatch.plans.incremental import EVENT_COLUMNS, merge_events, merge_records
+from presswatch.sources.sinks import merge_rows
 from presswatch.streaming import jobs
 from presswatch.operators import corpus as corpus_ops
 from presswatch.operators import coverage as cov_ops
 from tests.compare import rows
 from tests.conftest import data_root
+from tests.test_plans import _plan
 
 
 EVENT_FIELDS = [(c, "double" if c in ("goldstein", "avg_tone") else "bigint" if c in ("event_id", "num_mentions", "date_added")
@@ -46,6 +49,34 @@ def test_changed_events_replace_their_earlier_copy(spark):
     assert merge((None, None, 4)) == want[:3] + [(None, None, 4)]
 
 
+def test_merge_works_a_batch_out_once(spark, monkeypatch):
+    table, read, written = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t", [], []
+    frame, parquet = type(spark.range(1)), DataFrameWriter.parquet
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: read.append(_plan(self)) or collect(self))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(path) or parquet(self, path))
+
+    def merge(*rows, **options):
+        read.clear(), written.clear()
+        batch = spark.createDataFrame(rows, "id string, text string")
+        merge_rows(batch, table, "id", F.substring("id", 1, 6), **options)
+        assert not any("max(struct(" in plan for plan in read)
+        return sorted((tuple(r) for r in collect(spark.read.parquet(table).select("id", "text"))), key=str)
+
+    want = [("201501-a", "x"), ("201501-b", None)]
+    assert merge(*want, want[0], period_of_key=True) == want
+    for options in ({"period_of_key": True}, {}):
+        month = "201502" if options else "201503"
+        more = [(f"{month}-a", "y"), (f"{month}-b", "z")]
+        want += more
+        assert merge(*more, more[1], **options) == want and written == [table]  # no step between
+        assert merge(*more, **options) == want
+    want = [*want[:-1], ("201503-b", "zz"), (None, "n")]
+    assert merge((None, "m"), (None, "n"), ("201503-b", "zz"), ("201503-b", None), period_of_key=True) == sorted(want, key=str)
+    assert merge((None, "n"), period_of_key=True) == sorted(want, key=str)
+    assert merge(period_of_key=True) == sorted(want, key=str)
+
+
 def test_upsert_twice_and_any_order(spark):
     tables = os.path.join(data_root(), "odd")
     gkg = spark.read.parquet(f"{tables}/gkg_records.parquet")
